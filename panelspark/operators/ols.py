@@ -44,6 +44,11 @@ def _nz(c: Column) -> Column:
     return F.when(c != 0, c)
 
 
+def _floor0(c: Column) -> Column:
+    """Clamp tiny negative rounding residue to zero; NULL stays NULL."""
+    return F.when(c < 0, F.lit(0.0)).otherwise(c)
+
+
 def coefficient_columns(stats: DataFrame) -> DataFrame:
     """Add slope, intercept and their errors (NULL per the small-group rules) to a stats table."""
     n = F.col("n").cast("double")
@@ -51,9 +56,10 @@ def coefficient_columns(stats: DataFrame) -> DataFrame:
     slope = F.when(sxx > 0, sxy / _nz(sxx))
     intercept = F.when(sxx > 0, F.col("y_bar") - slope * F.col("x_bar")).otherwise(F.col("y_bar"))
     s2 = F.when((sxx > 0) & (n > 2), (syy - sxy * sxy / _nz(sxx)) / (n - 2))
-    se_slope = F.sqrt(F.greatest(s2, F.lit(0.0)) / _nz(sxx))
-    se_icpt_fit = F.sqrt(F.greatest(s2, F.lit(0.0)) * (1.0 / n + F.col("x_bar") * F.col("x_bar") / _nz(sxx)))
-    se_icpt_mean = F.when(n > 1, F.sqrt(F.greatest(syy, F.lit(0.0)) / (n * (n - 1))))
+    s2 = _floor0(s2)
+    se_slope = F.sqrt(s2 / _nz(sxx))
+    se_icpt_fit = F.sqrt(s2 * (1.0 / n + F.col("x_bar") * F.col("x_bar") / _nz(sxx)))
+    se_icpt_mean = F.when(n > 1, F.sqrt(_floor0(syy) / (n * (n - 1))))
     dof_fit = F.when(n > 2, n - 2)
     dof_mean = F.when(n > 1, n - 1)
     return stats.select(
