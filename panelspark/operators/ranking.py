@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 
 POS = "_pos"
 
+#: Inputs up to this many rows take the single-task path (Spark's exact ``percentile`` aggregate or an
+#: unpartitioned window): one task holds at most this many values, a bounded few megabytes. Larger
+#: inputs take the range-partitioned path, whose work spreads over all tasks.
+SINGLE_TASK_LIMIT = 1_000_000
+
 
 def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -64,6 +69,14 @@ def global_positions(
     )
 
 
+def _positions_by_size(df: DataFrame, col: str, num_partitions: int | None = None) -> DataFrame:
+    """Positions by ``col``: an unpartitioned ``row_number`` window when the input is at most
+    :data:`SINGLE_TASK_LIMIT` rows (checked with a count), else :func:`global_positions`."""
+    if df.count() <= SINGLE_TASK_LIMIT:
+        return df.withColumn(POS, F.row_number().over(Window.orderBy(F.col(col))).cast("long"))
+    return global_positions(df, [col], num_partitions)
+
+
 def quantile_positions(n: Column, p: float) -> tuple[Column, Column, Column]:
     """Lower and upper order-statistic positions and the interpolation weight for ``1 + p (n - 1)``."""
     h = F.lit(1.0) + F.lit(float(p)) * (n - F.lit(1))
@@ -84,6 +97,9 @@ def exact_quantiles(
     """
     names = list(names) if names else [f"q{p}" for p in probs]
     values = df.select(F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    if values.count() <= SINGLE_TASK_LIMIT:
+        agg = values.agg(F.count(F.lit(1)).alias("n"), type7_percentile("_v", probs).alias("_q"))
+        return agg.select("n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
     n = values.select(F.count(F.lit(1))).scalar()
     pos = global_positions(values, ["_v"], num_partitions)
     wanted = []
@@ -112,7 +128,7 @@ def average_rank(df: DataFrame, col: str, name: str = "rank", num_partitions: in
     which combines partially before shuffling, so a heavily repeated value costs one small row.
     """
     base = df.where(F.col(col).isNotNull())
-    pos = global_positions(base.select(F.col(col).alias("_v")), ["_v"], num_partitions)
+    pos = _positions_by_size(base.select(F.col(col).alias("_v")), "_v", num_partitions)
     blocks = pos.groupBy("_v").agg(((F.min(POS) + F.max(POS)) / 2.0).alias(name))
     return df.join(blocks, df[col].eqNullSafe(blocks["_v"]) & df[col].isNotNull(), "left").drop("_v")
 
@@ -120,7 +136,7 @@ def average_rank(df: DataFrame, col: str, name: str = "rank", num_partitions: in
 def count_at_or_below(df: DataFrame, col: str, name: str = "c", num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the number of rows whose ``col`` is less than or equal to the row's own value."""
     base = df.where(F.col(col).isNotNull())
-    pos = global_positions(base.select(F.col(col).alias("_v")), ["_v"], num_partitions)
+    pos = _positions_by_size(base.select(F.col(col).alias("_v")), "_v", num_partitions)
     blocks = pos.groupBy("_v").agg(F.max(POS).alias(name))
     return df.join(blocks, df[col] == blocks["_v"], "left").drop("_v")
 
@@ -132,7 +148,7 @@ def dense_ids(df: DataFrame, key: str, name: str = "id", num_partitions: int | N
     and joined back on the key.
     """
     keys = df.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    ids = global_positions(keys, ["_k"], num_partitions).select("_k", F.col(POS).cast("int").alias(name))
+    ids = _positions_by_size(keys, "_k", num_partitions).select("_k", F.col(POS).cast("int").alias(name))
     return df.join(ids, df[key] == ids["_k"], "left").drop("_k")
 
 
