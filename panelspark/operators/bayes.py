@@ -252,7 +252,9 @@ def _group_terms(st: dict, theta: np.ndarray):
     m12 = l22 * (sx * l11 + sxx * l21)
     m22 = l22 * l22 * sxx
     a11, a12, a22 = 1.0 + m11 / s2, m12 / s2, 1.0 + m22 / s2
-    det = a11 * a22 - a12 * a12
+    # |I + M/s2| = 1 + tr(M)/s2 + |M|/s2^2 with |M| = (L11 L22)^2 |G|: a sum of non-negative terms.
+    det_g = np.maximum(n * sxx - sx * sx, 0.0)
+    det = 1.0 + (m11 + m22) / s2 + (l11 * l22) ** 2 * det_g / (s2 * s2)
     i11, i12, i22 = a22 / det, -a12 / det, a11 / det
     b11 = l11 * l11 * i11
     b12 = l11 * (i11 * l21 + i12 * l22)
@@ -360,6 +362,43 @@ def _mvt_logpdf(x, mean, cov, df=5.0):
             - 0.5 * logdet - 0.5 * (df + d) * np.log1p(maha / df))
 
 
+def next_proposal(z: np.ndarray, lw: np.ndarray, target: float, inflate: float = 1.44):
+    """Mean and covariance for the next proposal from log importance weights ``lw``.
+
+    When the weights are degenerate they are tempered (``w^beta``, beta found by bisection so the
+    tempered effective sample size reaches ``target``): the moments then describe a distribution
+    wider than the current posterior estimate, so the next proposal covers its tails.
+    """
+    finite = np.isfinite(lw)
+    lw = np.where(finite, lw, -np.inf)
+
+    def weights(beta: float) -> np.ndarray:
+        v = beta * lw
+        v = v - v[finite].max()
+        w = np.where(finite, np.exp(v), 0.0)
+        return w / w.sum()
+
+    def ess_of(w: np.ndarray) -> float:
+        return 1.0 / np.sum(w * w)
+
+    beta = 1.0
+    if ess_of(weights(1.0)) < target:
+        lo, hi = 0.0, 1.0
+        for _ in range(50):
+            mid = 0.5 * (lo + hi)
+            if ess_of(weights(mid)) >= target:
+                lo = mid
+            else:
+                hi = mid
+        beta = max(lo, 1e-6)
+    w = weights(beta)
+    mean = (w[:, None] * z).sum(axis=0)
+    d = z - mean
+    cov = (w[:, None, None] * np.einsum("ni,nj->nij", d, d)).sum(axis=0) * inflate
+    cov = 0.5 * (cov + cov.T) + np.eye(z.shape[1]) * 1e-10
+    return mean, cov
+
+
 @dataclass
 class ImportanceFit:
     """Weighted hyperparameter candidates and, per candidate, the Gaussian of mu."""
@@ -394,10 +433,9 @@ def fit_hyperparameters(stats: DataFrame, prior: HierPrior = HierPrior(), seed:
                         per_round: int = 1024, max_rounds: int = 16, target_ess: float = 1500.0) -> ImportanceFit:
     """Adaptive importance sampling for (tau1, tau2, r, sigma); mu integrated analytically.
 
-    Round t draws from a multivariate t proposal. While the weights are degenerate the proposal
-    follows the best tenth of all candidates (cross-entropy style); afterwards it follows the
-    weighted mean and covariance. Weights use the deterministic-mixture rule over all proposals
-    used so far, which keeps every candidate and stays unbiased.
+    Round t draws from a multivariate t proposal whose mean and covariance match the (tempered, while
+    the weights are degenerate) importance weights of all candidates so far. Weights use the
+    deterministic-mixture rule over all proposals used so far, which keeps every candidate.
     """
     rng = np.random.default_rng(seed)
     tot = stats.agg(*[F.sum(c).alias(c) for c in ("n", "sy", "syy")]).collect()[0]
@@ -433,14 +471,7 @@ def fit_hyperparameters(stats: DataFrame, prior: HierPrior = HierPrior(), seed:
         fit = ImportanceFit(allz, to_theta(allz), w, alllp, np.vstack(mus), np.concatenate(covs), ess, t + 1)
         if ess >= target_ess and t >= 3:
             break
-        if ess < 30:
-            elite = allz[np.argsort(alllp)[-max(per_round // 10, 20):]]
-            mean = elite.mean(axis=0)
-            cov = np.cov(elite.T) * 1.5 + np.eye(4) * 1e-8
-        else:
-            mean = (w[:, None] * allz).sum(axis=0)
-            d = allz - mean
-            cov = (w[:, None, None] * np.einsum("ni,nj->nij", d, d)).sum(axis=0) * 1.44 + np.eye(4) * 1e-10
+        mean, cov = next_proposal(allz, lw, per_round / 4.0)
     return fit
 
 

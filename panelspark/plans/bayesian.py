@@ -309,3 +309,66 @@ def cv_model_metrics(spark: SparkSession, path: str) -> DataFrame:
     folded = panel_with_folds(_sample(spark, path).panel)
     bayes = materialize(hierarchical_cv(folded), "cv_bayes")
     return model_metrics(bayes, firm_ols_predictions(folded))
+
+
+# ------------------------------------------------------------------------------------------------
+# Yearly autoregressive slope path
+# ------------------------------------------------------------------------------------------------
+
+class PathModelFit:
+    """The yearly-path model fitted to the estimation panel (y = AbEvRet, x = earn_surp, g = firm_id,
+    t = year_id; years without events stay in the path)."""
+
+    def __init__(self, panel: DataFrame, prior: "P.PathPrior | None" = None, seed: int = 4321):
+        from panelspark.operators import bayes_ar1 as P
+
+        self.panel = panel
+        self.prior = prior or P.PathPrior()
+        self.stats = materialize(P.period_statistics(panel, "firm_id", "year_id", "AbEvRet", "earn_surp"), "firm_year_stats")
+        bounds = panel.agg(F.max("year_id").alias("m"), F.min("EAYear").alias("y0")).collect()[0]
+        self.m = int(bounds["m"])
+        self.first_year = int(bounds["y0"])
+        self.fit = P.fit_path_model(self.stats, self.m, self.prior, seed)
+
+    def summary(self) -> DataFrame:
+        from panelspark.operators import bayes_ar1 as P
+
+        return _summary_frame(self.panel.sparkSession, P.path_summary(self.fit), SUMMARY_COLUMNS)
+
+    def effects(self) -> DataFrame:
+        from panelspark.operators import bayes_ar1 as P
+
+        eff = P.firm_effects(self.stats, self.fit)
+        firms = self.panel.select(F.col("firm_id").cast("long").alias("g"), "ticker").distinct()
+        return eff.join(firms, "g").select(
+            F.format_string("b_i[%d,%d]", F.col("g"), F.col("k")).alias("variable"),
+            F.col("g").cast("int").alias("firm_id"), "ticker", "k",
+            "posterior_mean", "posterior_sd", "q5", "q25", "q75", "q95",
+        )
+
+
+def year_path(summary: DataFrame, yearly_ols: DataFrame, first_year: int) -> DataFrame:
+    """The yearly slope path beside the yearly least-squares slopes, joined on the calendar year."""
+    path = summary.where(F.col("variable").startswith("b_t[")).select(
+        F.regexp_extract("variable", r"\[(\d+)\]", 1).cast("int").alias("t"),
+        F.col("mean").alias("posterior_mean"), F.col("sd").alias("posterior_sd"), "q5", "q25", "q75", "q95",
+    ).withColumn("Year", (F.col("t") + F.lit(first_year - 1)).cast("int"))
+    ols = yearly_ols.where(F.col("term") == "earn_surp_dm").select(F.col("EAYear").alias("Year"), F.col("estimate").alias("OLS"))
+    return path.join(ols, "Year", "left").select(
+        "t", "Year", "posterior_mean", "posterior_sd", "q5", "q25", "q75", "q95", "OLS").orderBy("t")
+
+
+def hierarchical_ar1_erc_posterior(spark: SparkSession, path: str) -> DataFrame:
+    return PathModelFit(_sample(spark, path).panel).summary()
+
+
+def year_erc_path(spark: SparkSession, path: str) -> DataFrame:
+    from panelspark.plans.estimation import year_fits
+
+    panel = _sample(spark, path).panel
+    fit = PathModelFit(panel)
+    return year_path(fit.summary(), year_fits(panel), fit.first_year)
+
+
+def firm_erc_ar1_posteriors(spark: SparkSession, path: str) -> DataFrame:
+    return PathModelFit(_sample(spark, path).panel).effects()
