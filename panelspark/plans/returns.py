@@ -33,10 +33,10 @@ WINDOW_ROWS = 5
 def distinct_daily(stock_daily: DataFrame) -> DataFrame:
     """Daily rows with exact copies removed, hash-partitioned by security for the steps that follow.
 
-    Rows equal on (permno, date) are copies, so one row per key is kept; the aggregate runs on the
-    permno partitioning, so no second shuffle is needed.
+    Exact repeated rows count once. The de-duplication runs on the permno partitioning (hashing on
+    permno keeps equal rows together), so no second shuffle is needed.
     """
-    return stock_daily.repartition("permno").dropDuplicates(["permno", "date"])
+    return stock_daily.repartition("permno").dropDuplicates()
 
 
 def adjust_delistings(daily: DataFrame, delistings: DataFrame, default: float = MISSING_DELISTING_RETURN) -> DataFrame:
