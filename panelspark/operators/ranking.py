@@ -126,6 +126,8 @@ def average_rank(df: DataFrame, col: str, name: str = "rank", num_partitions: in
 
     Rows with NULL ``col`` get a NULL rank. The tie blocks are found with an aggregate by value,
     which combines partially before shuffling, so a heavily repeated value costs one small row.
+    Ranks join back on the value itself, so ``df`` should be deterministic (read from storage, not a
+    floating aggregate that could be recomputed with different rounding).
     """
     base = df.where(F.col(col).isNotNull())
     pos = _positions_by_size(base.select(F.col(col).alias("_v")), "_v", num_partitions)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.calendar import add_business_days
 from panelspark.operators.ranking import grouped_exact_quantiles
-from panelspark.plans.links import LinkTables
-from panelspark.plans.returns import SAMPLE_END, SAMPLE_START, DailyTables
+from panelspark.plans.links import LINK_CTES, LinkTables
+from panelspark.plans.sqltext import add_business_days_sql, with_ctes
+from panelspark.plans.returns import DAILY_CTES, SAMPLE_END, SAMPLE_START, DailyTables
 from panelspark.sources.tables import VendorTables
 
 #: Forecast period indicator of one-quarter-ahead forecasts.
@@ -232,16 +233,21 @@ def analyst_accuracy(fresh: DataFrame) -> DataFrame:
     """Per analyst: events, tickers, mean and mean absolute forecast error, and a competition rank
     of the mean absolute error (1 = most accurate)."""
     from panelspark.operators.ranking import global_positions
+    from panelspark.session import materialize
 
     e = fresh.where(F.col("forecast").isNotNull()).withColumn("_e", F.col("forecast") - F.col("actual_eps"))
     per = e.groupBy("analyst").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("ticker").alias("tickers"),
         F.avg("_e").alias("mean_error"), F.avg(F.abs("_e")).alias("mean_abs_error"),
     )
-    # Competition rank = 1 + number of analysts with a strictly smaller value = lowest position in the tie.
-    pos = global_positions(per.select(F.col("mean_abs_error").alias("_m")), ["_m"])
+    # Written once, so the value joined back is the value ranked (a recomputed floating average could
+    # differ in its last bits). Competition rank = lowest position in the tie.
+    per = materialize(per, "analyst_errors")
+    # Means that are equal in exact arithmetic can differ in their last bits with the summation
+    # order, so the rank compares them rounded to 12 decimals.
+    pos = global_positions(per.select(F.round("mean_abs_error", 12).alias("_m")), ["_m"])
     lowest = pos.groupBy("_m").agg(F.min("_pos").cast("int").alias("accuracy_rank"))
-    return per.join(lowest, per["mean_abs_error"].eqNullSafe(lowest["_m"]), "left").select(
+    return per.join(lowest, F.round(per["mean_abs_error"], 12).eqNullSafe(lowest["_m"]), "left").select(
         "analyst", "events", "tickers", "mean_error", "mean_abs_error", "accuracy_rank"
     )
 
@@ -312,3 +318,111 @@ def analyst_coverage_by_year(spark: SparkSession, path: str) -> DataFrame:
 
 def analyst_forecast_errors(spark: SparkSession, path: str) -> DataFrame:
     return analyst_accuracy(EventTables(VendorTables(spark, path)).fresh)
+
+
+# ------------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+# ------------------------------------------------------------------------------------------------
+
+_SPAN_MATCH_SQL = """(s.linkdt IS NULL OR (s.linkdt <= {d} AND {d} <= s.linkenddt))
+    AND NOT (s.linkenddt < s.fdate_c) AND NOT (s.ldate_c < s.linkdt)
+    AND s.fdate_c <= {d} AND {d} <= s.ldate_c AND s.fdate_i <= {d} AND {d} <= s.ldate_i"""
+
+#: Actuals, report dates, latest forecasts, freshness screens and consensus as SQL CTEs.
+EVENT_CTES = f"""
+link_tickers AS (SELECT DISTINCT ticker FROM chained_links),
+fund_quarters AS (
+  SELECT DISTINCT gvkey, conm, rdq, datadate, ceqq FROM fundamentals
+  WHERE indfmt = 'INDL' AND datafmt = 'STD' AND popsrc = 'D' AND consol = 'C'
+    AND datadate BETWEEN DATE '1990-01-01' AND DATE '2020-12-31'),
+fund_matched AS (
+  SELECT f.gvkey, f.rdq, f.datadate, f.ceqq, s.ticker, s.liid FROM fund_quarters f JOIN chained_links s ON f.gvkey = s.gvkey
+  WHERE {_SPAN_MATCH_SQL.format(d='f.datadate')}),
+fund_primary AS (
+  SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY gvkey, datadate) AS k FROM fund_matched) WHERE k = 1 OR liid = '01'),
+report_dates AS (
+  SELECT DISTINCT ticker, datadate AS pends, rdq, ceqq FROM (
+    SELECT *, count(*) OVER (PARTITION BY gvkey, datadate) AS k2 FROM fund_primary) WHERE k2 = 1),
+dated_actuals AS (
+  SELECT a.ticker, a.cname, a.pends AS fpend_date, coalesce(r.rdq, a.anndats) AS ea_date, a.value AS actual_eps, r.ceqq
+  FROM actuals a LEFT JOIN report_dates r ON a.ticker = r.ticker AND a.pends = r.pends
+  WHERE a.measure = 'EPS' AND a.pdicity = 'QTR' AND a.curr_act = 'USD'
+    AND a.pends BETWEEN DATE '1990-01-01' AND DATE '2020-12-31'
+    AND a.ticker IN (SELECT ticker FROM link_tickers) AND a.value IS NOT NULL),
+link_spans AS (SELECT DISTINCT ticker, permno, fdate_i, ldate_i, fdate_c, ldate_c, linkdt, linkenddt FROM chained_links),
+actuals_sec AS (
+  SELECT DISTINCT a.ticker, s.permno, a.fpend_date, a.ea_date, a.actual_eps
+  FROM dated_actuals a JOIN link_spans s ON a.ticker = s.ticker
+  WHERE {_SPAN_MATCH_SQL.format(d='a.fpend_date')}),
+forecast_rows AS (
+  SELECT * FROM forecasts
+  WHERE fpi = '6' AND measure = 'EPS' AND usfirm = 1 AND report_curr = 'USD' AND anndats < fpedats
+    AND fpedats BETWEEN DATE '1990-01-01' AND DATE '2020-12-31' AND ticker IN (SELECT ticker FROM link_tickers)),
+forecast_last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, fpedats, estimator
+                                 ORDER BY anndats DESC, anntims DESC, value DESC NULLS LAST, pdf DESC NULLS LAST) AS rn
+    FROM forecast_rows) WHERE rn = 1),
+latest AS (
+  SELECT ticker, fpedats AS fpend_date, estimator AS analyst, anndats AS forecast_date, value AS forecast, pdf, num_forecasts
+  FROM (SELECT *, count(*) OVER (PARTITION BY ticker, fpedats) AS num_forecasts FROM forecast_last) WHERE num_forecasts >= 3),
+fresh AS (
+  SELECT * FROM (
+    SELECT a.ticker, a.permno, a.fpend_date, a.ea_date, a.actual_eps, l.analyst, l.forecast_date, l.forecast,
+           count(*) OVER (PARTITION BY a.ticker, a.fpend_date) AS num_forecasts
+    FROM actuals_sec a JOIN latest l ON a.ticker = l.ticker AND a.fpend_date = l.fpend_date
+    WHERE datediff('day', l.forecast_date, a.ea_date) < 180 AND datediff('day', a.fpend_date, a.ea_date) < 180)
+  WHERE num_forecasts >= 3),
+consensus_events AS (
+  SELECT ticker, permno, fpend_date, ea_date, actual_eps,
+         CASE WHEN count(forecast) = count(*) THEN median(forecast) END AS median_fcast_eps, count(*) AS num_forecasts
+  FROM fresh GROUP BY ticker, permno, fpend_date, ea_date, actual_eps),
+panel_prices AS (SELECT DISTINCT permno, date, price FROM screened),
+consensus_dated AS (SELECT *, {add_business_days_sql('ea_date', -2)} AS two_days_bef_ea FROM consensus_events),
+surprises AS (
+  SELECT * FROM (
+    SELECT c.ticker, c.permno, c.fpend_date, c.ea_date, c.actual_eps, c.median_fcast_eps, c.num_forecasts,
+           c.two_days_bef_ea, p.price, (c.actual_eps - c.median_fcast_eps) / nullif(p.price, 0) AS earn_surp
+    FROM consensus_dated c JOIN panel_prices p ON c.permno = p.permno AND c.two_days_bef_ea = p.date)
+  WHERE earn_surp IS NOT NULL)
+"""
+
+QUARTER_REPORT_DATES_SQL = with_ctes([LINK_CTES, EVENT_CTES], "SELECT * FROM report_dates")
+QUARTERLY_ACTUALS_SQL = with_ctes([LINK_CTES, EVENT_CTES], "SELECT * FROM dated_actuals")
+ACTUALS_NULL_COUNTS_SQL = with_ctes([LINK_CTES, EVENT_CTES], """
+SELECT c AS "column", n AS nulls, r AS rows FROM (
+  SELECT 'ticker' AS c, count(*) FILTER (WHERE ticker IS NULL) AS n, count(*) AS r FROM dated_actuals
+  UNION ALL SELECT 'cname', count(*) FILTER (WHERE cname IS NULL), count(*) FROM dated_actuals
+  UNION ALL SELECT 'fpend_date', count(*) FILTER (WHERE fpend_date IS NULL), count(*) FROM dated_actuals
+  UNION ALL SELECT 'ea_date', count(*) FILTER (WHERE ea_date IS NULL), count(*) FROM dated_actuals
+  UNION ALL SELECT 'actual_eps', count(*) FILTER (WHERE actual_eps IS NULL OR isnan(actual_eps)), count(*) FROM dated_actuals
+  UNION ALL SELECT 'ceqq', count(*) FILTER (WHERE ceqq IS NULL OR isnan(ceqq)), count(*) FROM dated_actuals)""")
+ACTUALS_WITH_SECURITY_SQL = with_ctes([LINK_CTES, EVENT_CTES], "SELECT * FROM actuals_sec")
+LATEST_ANALYST_FORECASTS_SQL = with_ctes([LINK_CTES, EVENT_CTES], "SELECT * FROM latest")
+FRESH_FORECASTS_SQL = with_ctes([LINK_CTES, EVENT_CTES], "SELECT * FROM fresh")
+SPLIT_ADJUSTED_FORECASTS_SQL = with_ctes([LINK_CTES, DAILY_CTES, EVENT_CTES], """
+SELECT f.ticker, f.permno, f.fpend_date, f.ea_date, f.actual_eps, f.analyst, f.forecast_date, f.forecast,
+       e.cfacshr / nullif(c.cfacshr, 0) AS adj_factor,
+       CASE WHEN e.cfacshr / nullif(c.cfacshr, 0) IS NULL THEN f.forecast ELSE f.forecast * e.cfacshr / nullif(c.cfacshr, 0) END AS forecast_adj
+FROM fresh f
+LEFT JOIN (SELECT DISTINCT permno, date, cfacshr FROM screened) e ON f.permno = e.permno AND f.ea_date = e.date
+LEFT JOIN (SELECT DISTINCT permno, date, cfacshr FROM screened) c ON f.permno = c.permno AND f.forecast_date = c.date""")
+CONSENSUS_FORECASTS_SQL = with_ctes([LINK_CTES, EVENT_CTES], "SELECT * FROM consensus_events")
+EARNINGS_SURPRISES_SQL = with_ctes([LINK_CTES, DAILY_CTES, EVENT_CTES], "SELECT * FROM surprises")
+SURPRISE_SUMMARY_SQL = with_ctes([LINK_CTES, DAILY_CTES, EVENT_CTES], """
+SELECT count(*) AS n, count(*) FILTER (WHERE d IS NULL) AS n_missing, min(d) AS min, quantile_cont(d, 0.25) AS q25,
+       median(d) AS median, avg(d) AS mean, quantile_cont(d, 0.75) AS q75, max(d) AS max
+FROM (SELECT actual_eps - median_fcast_eps AS d FROM surprises)""")
+ANALYST_COVERAGE_BY_YEAR_SQL = """
+WITH f AS (SELECT DISTINCT * FROM forecasts WHERE fpi = '6' AND measure = 'EPS'),
+tq AS (SELECT year(fpedats) AS y, ticker, fpedats, count(DISTINCT estimator) AS k FROM f GROUP BY ALL)
+SELECT CAST(a.y AS INTEGER) AS year, a.tickers, a.analysts, a.forecasts, b.ticker_quarters, b.median_analysts
+FROM (SELECT year(fpedats) AS y, count(DISTINCT ticker) AS tickers, count(DISTINCT estimator) AS analysts, count(*) AS forecasts
+      FROM f GROUP BY ALL) a
+JOIN (SELECT y, count(*) AS ticker_quarters, CAST(median(k) AS DOUBLE) AS median_analysts FROM tq GROUP BY y) b USING (y)"""
+ANALYST_FORECAST_ERRORS_SQL = with_ctes([LINK_CTES, EVENT_CTES], """
+SELECT analyst, events, tickers, mean_error, mean_abs_error,
+       CAST(rank() OVER (ORDER BY round(mean_abs_error, 12)) AS INTEGER) AS accuracy_rank
+FROM (SELECT analyst, count(*) AS events, count(DISTINCT ticker) AS tickers, avg(forecast - actual_eps) AS mean_error,
+             avg(abs(forecast - actual_eps)) AS mean_abs_error
+      FROM fresh WHERE forecast IS NOT NULL GROUP BY analyst)""")

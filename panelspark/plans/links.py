@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelspark.plans.sqltext import with_ctes
 from panelspark.session import materialize
 from panelspark.sources.tables import VendorTables
 
@@ -204,3 +205,62 @@ def link_match_summary(spark: SparkSession, path: str) -> DataFrame:
 def reused_ticker_report(spark: SparkSession, path: str) -> DataFrame:
     """Tickers mapped to more than one security over time."""
     return reused_tickers(LinkTables(VendorTables(spark, path)).clean)
+
+
+# ------------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their names)
+# ------------------------------------------------------------------------------------------------
+
+#: The linking stages as SQL common table expressions.
+LINK_CTES = """
+ticker_spans AS (
+  SELECT ticker, cusip, min(sdates) AS fdate_i, max(sdates) AS ldate_i, max(cname) AS lname_i
+  FROM ticker_names WHERE usfirm = 1 AND cusip IS NOT NULL GROUP BY ticker, cusip),
+security_spans AS (
+  SELECT permno, ncusip, min(namedt) AS fdate_c, max(nameenddt) AS ldate_c, max(comnam) AS lname_c
+  FROM security_names WHERE ncusip IS NOT NULL GROUP BY permno, ncusip),
+scored_pairs AS (
+  SELECT t.ticker, t.cusip, s.permno, t.fdate_i, t.ldate_i, t.lname_i, s.fdate_c, s.ldate_c, s.lname_c,
+         CAST(CASE WHEN t.ldate_i >= s.fdate_c AND s.ldate_c >= t.fdate_i THEN 0
+                   WHEN t.lname_i = s.lname_c THEN 1 ELSE 2 END AS INTEGER) AS score
+  FROM ticker_spans t JOIN security_spans s ON t.cusip = s.ncusip),
+cusip_links AS (SELECT * FROM scored_pairs WHERE score <= 1),
+collapsed_links AS (
+  SELECT ticker, permno, min(fdate_i) AS fdate_i, max(ldate_i) AS ldate_i, min(fdate_c) AS fdate_c,
+         max(ldate_c) AS ldate_c, max(lname_i) AS lname_i, max(lname_c) AS lname_c
+  FROM cusip_links WHERE NOT regexp_matches(ticker, '/[0-9]') GROUP BY ticker, permno),
+clean_links AS (
+  SELECT ticker, permno, fdate_i, ldate_i, fdate_c, ldate_c, lname_i, lname_c FROM (
+    SELECT *, lag(fdate_i) OVER w AS prev_f, lag(ldate_i) OVER w AS prev_l FROM collapsed_links
+    WINDOW w AS (PARTITION BY ticker ORDER BY permno, fdate_i, fdate_c, ldate_i, ldate_c))
+  WHERE prev_f IS NULL OR NOT (fdate_i >= prev_f AND ldate_i <= prev_l)),
+usable_links AS (
+  SELECT gvkey, lpermno AS permno, liid, linktype, linkprim, usedflag, linkdt,
+         coalesce(linkenddt, DATE '2030-06-30') AS linkenddt
+  FROM company_links WHERE usedflag IN (0, 1) AND linktype IN ('LU', 'LC') AND linkprim IN ('P', 'C')),
+chained_links AS (
+  SELECT l.gvkey, l.permno, l.liid, l.linktype, l.linkprim, l.usedflag, l.linkdt, l.linkenddt,
+         c.ticker, c.fdate_i, c.ldate_i, c.fdate_c, c.ldate_c
+  FROM usable_links l JOIN clean_links c ON l.permno = c.permno
+  WHERE l.linkdt IS NULL OR (l.linkdt <= c.ldate_i AND c.ldate_i <= l.linkenddt)
+     OR (l.linkdt <= c.ldate_c AND c.ldate_c <= l.linkenddt))
+"""
+
+CUSIP_TICKER_LINKS_SQL = with_ctes([LINK_CTES], "SELECT * FROM cusip_links")
+CLEAN_TICKER_LINKS_SQL = with_ctes([LINK_CTES], "SELECT * FROM clean_links")
+TICKER_PERMNO_GVKEY_LINKS_SQL = with_ctes([LINK_CTES], "SELECT * FROM chained_links")
+LINK_MATCH_SUMMARY_SQL = with_ctes([LINK_CTES], """
+SELECT stage, pairs, tickers FROM (
+  SELECT 0 AS o, 'score_0' AS stage, count(*) AS pairs, count(DISTINCT ticker) AS tickers FROM scored_pairs WHERE score = 0
+  UNION ALL SELECT 1, 'score_1', count(*), count(DISTINCT ticker) FROM scored_pairs WHERE score = 1
+  UNION ALL SELECT 2, 'score_2', count(*), count(DISTINCT ticker) FROM scored_pairs WHERE score = 2
+  UNION ALL SELECT 3, 'special_ticker', count(*), count(DISTINCT ticker) FROM cusip_links WHERE regexp_matches(ticker, '/[0-9]')
+  UNION ALL SELECT 4, 'clean', count(*), count(DISTINCT ticker) FROM clean_links
+  UNION ALL SELECT 5, 'chained', count(*), count(DISTINCT ticker) FROM chained_links
+  UNION ALL SELECT 6, 'reused_ticker', n, n FROM (
+    SELECT count(*) AS n FROM (SELECT ticker FROM clean_links GROUP BY ticker HAVING count(DISTINCT permno) >= 2))
+) ORDER BY o""")
+REUSED_TICKER_REPORT_SQL = with_ctes([LINK_CTES], """
+SELECT ticker, permno, fdate_i, ldate_i, fdate_c, ldate_c, n_securities,
+       CAST(row_number() OVER (PARTITION BY ticker ORDER BY fdate_i, permno) AS INTEGER) AS seq
+FROM (SELECT *, count(*) OVER (PARTITION BY ticker) AS n_securities FROM clean_links) WHERE n_securities >= 2""")

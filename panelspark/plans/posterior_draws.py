@@ -50,3 +50,44 @@ def draws_histogram(spark: SparkSession, path: str) -> DataFrame:
 
 def chain_mixing_report(spark: SparkSession, path: str) -> DataFrame:
     return d.chain_mixing(_draws(spark, path))
+
+
+# ------------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+# ------------------------------------------------------------------------------------------------
+
+TIDY_DRAWS_SQL = r"""
+SELECT chain, iteration, CAST((chain - 1) * (SELECT max(iteration) FROM sampler_draws) + iteration AS BIGINT) AS draw,
+       variable, regexp_extract(variable, '^([^\[]*)', 1) AS name,
+       CAST(nullif(regexp_extract(variable, '\[([0-9]+)', 1), '') AS INTEGER) AS i1,
+       CAST(nullif(regexp_extract(variable, '\[[0-9]+,([0-9]+)\]', 1), '') AS INTEGER) AS i2, value
+FROM sampler_draws WHERE iteration > 0"""
+SUMMARISE_DRAWS_SQL = """
+WITH m AS (SELECT variable, median(value) AS med FROM sampler_draws GROUP BY variable)
+SELECT d.variable, avg(value) AS mean, any_value(m.med) AS median, stddev_samp(value) AS sd,
+       1.4826 * median(abs(value - m.med)) AS mad, quantile_cont(value, 0.05) AS q5, quantile_cont(value, 0.95) AS q95,
+       count(*) AS n_draws
+FROM sampler_draws d JOIN m USING (variable) GROUP BY d.variable"""
+CREDIBLE_INTERVALS_SQL = """
+SELECT variable, quantile_cont(value, 0.05) AS q5, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.75) AS q75,
+       quantile_cont(value, 0.95) AS q95, quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS width50,
+       quantile_cont(value, 0.95) - quantile_cont(value, 0.05) AS width90,
+       avg(CASE WHEN value <= 0 THEN 1.0 ELSE 0.0 END) AS prob_le_zero, count(*) AS n_draws
+FROM sampler_draws GROUP BY variable"""
+CHAIN_MIXING_REPORT_SQL = """
+WITH per AS (SELECT variable, chain, count(*) AS n_draws, avg(value) AS chain_mean, stddev_samp(value) AS chain_sd
+             FROM sampler_draws GROUP BY variable, chain),
+pooled AS (SELECT variable, avg(value) AS pm, stddev_samp(value) AS psd FROM sampler_draws GROUP BY variable)
+SELECT p.variable, p.chain, p.n_draws, p.chain_mean, p.chain_sd,
+       CASE WHEN o.psd > 0 THEN max(abs(p.chain_mean - o.pm)) OVER (PARTITION BY p.variable) / o.psd END AS max_offset
+FROM per p JOIN pooled o USING (variable)"""
+DRAWS_HISTOGRAM_SQL = """
+WITH r AS (SELECT variable, min(value) AS lo, (max(value) - min(value)) / 30 AS w FROM sampler_draws GROUP BY variable),
+b AS (SELECT d.variable, CASE WHEN r.w = 0 THEN 1 ELSE least(greatest(
+        CASE WHEN d.value < r.lo + (b0 - 1) * r.w THEN b0 - 1 WHEN d.value >= r.lo + b0 * r.w THEN b0 + 1 ELSE b0 END, 1), 30) END AS bin
+      FROM sampler_draws d JOIN r USING (variable),
+      LATERAL (SELECT CAST(floor((d.value - r.lo) / nullif(r.w, 0)) AS INTEGER) + 1 AS b0)),
+g AS (SELECT variable, lo, w, unnest(CASE WHEN w = 0 THEN [1] ELSE range(1, 31) END) AS bin FROM r)
+SELECT g.variable, CAST(g.bin AS INTEGER) AS bin, g.lo + (g.bin - 1) * g.w AS lower, g.lo + g.bin * g.w AS upper,
+       coalesce(c.n, 0) AS count
+FROM g LEFT JOIN (SELECT variable, bin, count(*) AS n FROM b GROUP BY variable, bin) c USING (variable, bin)"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.calendar import add_business_days, business_index, iso_weekday, next_business_day
+from panelspark.plans.sqltext import add_business_days_sql, next_business_day_sql, with_ctes
 from panelspark.sources.tables import VendorTables
 
 SAMPLE_START = "1990-01-01"
@@ -229,3 +230,64 @@ def daily_panel_gaps(spark: SparkSession, path: str) -> DataFrame:
 def universe_by_year(spark: SparkSession, path: str) -> DataFrame:
     """Size of the screened universe per calendar year."""
     return universe_counts(DailyTables(VendorTables(spark, path)).panel)
+
+
+# ------------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+# ------------------------------------------------------------------------------------------------
+
+#: The daily panel and window returns as SQL common table expressions.
+DAILY_CTES = f"""
+daily_distinct AS (SELECT DISTINCT permno, date, prc, ret, shrout, cfacshr FROM stock_daily),
+adjusted AS (
+  SELECT d.permno, d.date, d.prc,
+         coalesce(d.ret, CASE WHEN dl.permno IS NOT NULL THEN coalesce(dl.dlret, -1.0) END) AS ret,
+         d.shrout, d.cfacshr
+  FROM daily_distinct d LEFT JOIN delistings dl ON d.permno = dl.permno AND d.date = dl.dlstdt),
+priced AS (
+  SELECT *, abs(prc) AS price, abs(prc) * shrout AS mve, min(abs(prc)) OVER (PARTITION BY permno) AS min_price
+  FROM adjusted),
+eligible_listings AS (
+  SELECT permno, namedt, nameendt FROM listings
+  WHERE shrcd IN (10, 11) AND exchcd IN (1, 2, 3) AND primexch IN ('N', 'A', 'Q')
+    AND NOT (siccd BETWEEN 4400 AND 5500 OR siccd BETWEEN 6000 AND 6500)),
+screened AS (
+  SELECT p.permno, p.date, p.ret, p.price, p.mve, p.cfacshr, m.vwretd AS mkt_ret
+  FROM priced p JOIN market_index m ON p.date = m.date
+  JOIN eligible_listings l ON p.permno = l.permno AND p.date BETWEEN l.namedt AND l.nameendt
+  WHERE p.date BETWEEN DATE '1990-01-01' AND DATE '2020-12-31' AND p.min_price > 1),
+windows AS (
+  SELECT permno, date, {add_business_days_sql('date', -3)} AS ea_match_date,
+         CASE WHEN count(*) OVER w = 5 AND count(ret) OVER w = 5 AND count(mkt_ret) OVER w = 5
+              THEN product(1 + ret) OVER w - product(1 + mkt_ret) OVER w END AS ab_ret
+  FROM screened WINDOW w AS (PARTITION BY permno ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))
+"""
+
+DELISTING_ADJUSTED_RETURNS_SQL = with_ctes([DAILY_CTES], "SELECT * FROM adjusted")
+SCREENED_DAILY_PANEL_SQL = with_ctes([DAILY_CTES], "SELECT * FROM screened")
+EVENT_WINDOW_RETURNS_SQL = with_ctes([DAILY_CTES], "SELECT * FROM windows")
+BUSINESS_DAY_OFFSETS_SQL = f"""
+SELECT rdq, CAST(isodow(rdq) AS INTEGER) AS iso_weekday, {next_business_day_sql('rdq')} AS match_date,
+       {add_business_days_sql('rdq', -2)} AS two_days_before,
+       {add_business_days_sql(next_business_day_sql('rdq'), -1)} AS window_start,
+       {add_business_days_sql(next_business_day_sql('rdq'), 3)} AS window_end
+FROM (SELECT DISTINCT rdq FROM fundamentals WHERE rdq IS NOT NULL)"""
+DAILY_PANEL_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT permno, date, prc, ret, shrout, cfacshr FROM stock_daily),
+dates AS (SELECT DISTINCT permno, date FROM d),
+gaps AS (SELECT permno, max(g) AS max_gap, sum(CASE WHEN isodow(date) <= 5 THEN 1 ELSE 0 END) AS wk_present FROM (
+  SELECT permno, date, datediff('day', lag(date) OVER (PARTITION BY permno ORDER BY date), date) AS g FROM dates) GROUP BY permno),
+r AS (SELECT permno, count(*) AS rows FROM stock_daily GROUP BY permno),
+s AS (SELECT permno, count(*) AS distinct_rows, min(date) AS first_date, max(date) AS last_date,
+        count(DISTINCT date) AS trading_days, count(*) FILTER (WHERE ret IS NULL) AS null_ret,
+        count(*) FILTER (WHERE prc < 0) AS negative_prc FROM d GROUP BY permno),
+cal AS (SELECT s.permno, count(*) AS weekdays FROM s, generate_series(s.first_date, s.last_date, INTERVAL 1 DAY) AS t(day)
+        WHERE isodow(t.day) <= 5 GROUP BY s.permno)
+SELECT s.permno, r.rows, r.rows - s.distinct_rows AS repeated_rows, s.first_date, s.last_date, s.trading_days,
+       coalesce(cal.weekdays, 0) - g.wk_present AS missing_weekdays, s.null_ret, s.negative_prc,
+       CAST(coalesce(g.max_gap, 0) AS INTEGER) AS max_gap_days
+FROM s JOIN r USING (permno) JOIN gaps g USING (permno) LEFT JOIN cal USING (permno)"""
+UNIVERSE_BY_YEAR_SQL = with_ctes([DAILY_CTES], """
+SELECT CAST(year(date) AS INTEGER) AS year, count(DISTINCT permno) AS securities, count(*) AS rows,
+       count(*) FILTER (WHERE ret IS NULL) AS null_ret_rows, avg(mve) AS mean_mve, median(price) AS median_price
+FROM screened GROUP BY year(date)""")

@@ -15,7 +15,10 @@ from panelspark.functions.calendar import next_business_day
 from panelspark.operators.ranking import (
     count_at_or_below, dense_ids, exact_quantiles, with_scalar_row,
 )
-from panelspark.plans.forecasts import EventTables
+from panelspark.plans.forecasts import EVENT_CTES, EventTables
+from panelspark.plans.links import LINK_CTES
+from panelspark.plans.returns import DAILY_CTES
+from panelspark.plans.sqltext import next_business_day_sql, with_ctes
 from panelspark.session import materialize
 from panelspark.sources.tables import VendorTables
 
@@ -224,3 +227,57 @@ def approx_event_quantiles(spark: SparkSession, path: str) -> DataFrame:
 
 def surprise_decile_returns(spark: SparkSession, path: str) -> DataFrame:
     return surprise_deciles(SampleTables(VendorTables(spark, path)).panel)
+
+
+# ------------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+# ------------------------------------------------------------------------------------------------
+
+#: Alignment, trimming, firm ids and estimation columns as SQL CTEs.
+SAMPLE_CTES = f"""
+aligned AS (
+  SELECT s.*, w.ea_match_date, w.ab_ret AS AbEvRet
+  FROM (SELECT *, {next_business_day_sql('ea_date')} AS match_day FROM surprises) s
+  JOIN windows w ON s.permno = w.permno AND s.match_day = w.ea_match_date),
+pretrim AS (SELECT * FROM aligned WHERE AbEvRet IS NOT NULL AND earn_surp IS NOT NULL),
+trim_bounds AS (
+  SELECT quantile_cont(earn_surp, 0.01) AS s_lo, quantile_cont(earn_surp, 0.99) AS s_hi,
+         quantile_cont(AbEvRet, 0.01) AS r_lo, quantile_cont(AbEvRet, 0.99) AS r_hi FROM pretrim),
+trimmed AS (
+  SELECT p.* FROM pretrim p, trim_bounds b
+  WHERE p.earn_surp BETWEEN b.s_lo AND b.s_hi AND p.AbEvRet BETWEEN b.r_lo AND b.r_hi),
+event_sample AS (
+  SELECT ticker, permno, fpend_date, ea_date, actual_eps, median_fcast_eps, num_forecasts, two_days_bef_ea,
+         price AS Price, earn_surp, ea_match_date, AbEvRet, CAST(dense_rank() OVER (ORDER BY ticker) AS INTEGER) AS firm_id
+  FROM trimmed),
+est_panel AS (
+  SELECT *, AbEvRet - avg(AbEvRet) OVER () AS ret_dm, earn_surp - avg(earn_surp) OVER () AS earn_surp_dm,
+         CAST(year(ea_date) AS INTEGER) AS EAYear, CAST(year(ea_date) - min(year(ea_date)) OVER () + 1 AS INTEGER) AS year_id
+  FROM event_sample)
+"""
+_ALL = [LINK_CTES, DAILY_CTES, EVENT_CTES, SAMPLE_CTES]
+_ALIGNED_COLS = ("ticker, permno, fpend_date, ea_date, actual_eps, median_fcast_eps, num_forecasts, two_days_bef_ea, "
+                 "price, earn_surp, ea_match_date, AbEvRet")
+
+ALIGNED_EVENT_RETURNS_SQL = with_ctes(_ALL, f"SELECT {_ALIGNED_COLS} FROM aligned")
+TRIM_EVENT_TAILS_SQL = with_ctes(_ALL, f"SELECT {_ALIGNED_COLS} FROM trimmed")
+BUILD_EVENT_SAMPLE_SQL = with_ctes(_ALL, "SELECT * FROM event_sample")
+ESTIMATION_PANEL_SQL = with_ctes(_ALL, "SELECT * FROM est_panel")
+DESCRIBE_EVENT_SAMPLE_SQL = with_ctes(_ALL, """
+SELECT 'Ret' AS var, avg(AbEvRet) AS mean, stddev_samp(AbEvRet) AS sd, quantile_cont(AbEvRet, 0.05) AS q5,
+       quantile_cont(AbEvRet, 0.25) AS q25, quantile_cont(AbEvRet, 0.5) AS q50, quantile_cont(AbEvRet, 0.75) AS q75,
+       quantile_cont(AbEvRet, 0.95) AS q95, count(*) AS N, CAST(max(firm_id) AS BIGINT) AS Firms FROM event_sample
+UNION ALL
+SELECT 'X', avg(earn_surp), stddev_samp(earn_surp), quantile_cont(earn_surp, 0.05), quantile_cont(earn_surp, 0.25),
+       quantile_cont(earn_surp, 0.5), quantile_cont(earn_surp, 0.75), quantile_cont(earn_surp, 0.95), count(*),
+       CAST(max(firm_id) AS BIGINT) FROM event_sample""")
+FIRM_SERIES_LENGTH_COUNTS_SQL = with_ctes(_ALL, """
+SELECT n_EAs, count(*) AS firms FROM (SELECT ticker, count(*) AS n_EAs FROM event_sample GROUP BY ticker) GROUP BY n_EAs""")
+EVENTS_BY_YEAR_SQL = with_ctes(_ALL, """
+SELECT EAYear, year_id, count(*) AS events, count(DISTINCT ticker) AS firms, avg(earn_surp) AS mean_surp,
+       avg(AbEvRet) AS mean_ret, avg(num_forecasts) AS mean_analysts FROM est_panel GROUP BY EAYear, year_id""")
+SURPRISE_DECILE_RETURNS_SQL = with_ctes(_ALL, """
+SELECT decile, count(*) AS events, avg(earn_surp) AS mean_surp, avg(AbEvRet) AS mean_ret, stddev_samp(AbEvRet) AS sd_ret
+FROM (SELECT *, CAST(ceil(10.0 * count(*) OVER (ORDER BY earn_surp RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                          / count(*) OVER ()) AS INTEGER) AS decile FROM est_panel)
+GROUP BY decile""")

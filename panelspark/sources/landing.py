@@ -136,3 +136,25 @@ def snapshot_source_tables(spark: SparkSession, path: str) -> DataFrame:
 def validate_source_tables(spark: SparkSession, path: str) -> DataFrame:
     """Violation counts of the vendor tables in a folder, read as stored (NaN counted as missing)."""
     return validate_tables(lambda name: conform(spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet"), SCHEMAS[name]))
+
+
+def _validate_sql() -> str:
+    """Reference SQL (DuckDB) for the violation counts, built from the declared schemas."""
+    parts = []
+    for name in VENDOR_TABLES:
+        fields = SCHEMAS[name].fields
+        checks = [("rows", "count(*)"), ("repeated_rows", f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name}))")]
+        for f in fields:
+            cond = f"{f.name} IS NULL" + (f" OR isnan({f.name})" if isinstance(f.dataType, T.DoubleType) else "")
+            checks.append((f"null:{f.name}", f"count(*) FILTER (WHERE {cond})"))
+        if name in SPANS:
+            a, b = SPANS[name]
+            checks.append(("bad_span", f"count(*) FILTER (WHERE {b} < {a})"))
+        if name in ("stock_daily", "delistings"):
+            checks.append(("unknown_permno", f"count(*) FILTER (WHERE permno NOT IN (SELECT permno FROM security_names WHERE permno IS NOT NULL))"))
+        for check, expr in checks:
+            parts.append(f"SELECT '{name}' AS \"table\", '{check}' AS \"check\", CAST({expr} AS BIGINT) AS violations FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+VALIDATE_SOURCE_TABLES_SQL = _validate_sql()
