@@ -106,11 +106,22 @@ class VendorTables:
     Catalyst pushes filters and column pruning into the reader.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | None, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.path = path
+        self.frames = dict(frames or {})
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame], fallback: str | None = None) -> "VendorTables":
+        """Tables given as DataFrames (conformed to the declared schemas); others read from ``fallback``."""
+        return cls(spark, fallback, frames)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.frames:
+            df = self.frames[name]
+            return nan_to_null(conform(df, SCHEMAS[name])) if name in SCHEMAS else df
+        if self.path is None:
+            raise KeyError(f"no table {name}")
         return read_table(self.spark, self.path, name)
 
     @cached_property
