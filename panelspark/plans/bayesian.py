@@ -16,6 +16,7 @@ from panelspark.operators.ols import regression_stats
 from panelspark.operators.ranking import grouped_exact_quantiles
 from panelspark.plans.crossval import ROW_KEY, firm_ols_predictions, panel_with_folds
 from panelspark.plans.estimation import firm_fits
+from panelspark.plans.report import publish, resumable_folds
 from panelspark.plans.sample import SampleTables
 from panelspark.session import materialize
 from panelspark.sources.tables import VendorTables
@@ -276,16 +277,17 @@ def prior_likelihood_posterior_curves(spark: SparkSession, path: str) -> DataFra
 
 
 def hierarchical_erc_posterior(spark: SparkSession, path: str) -> DataFrame:
-    return HierarchicalFit(_sample(spark, path).sample).summary()
+    return publish(spark, path, "hierarchical_erc_posterior", HierarchicalFit(_sample(spark, path).sample).summary())
 
 
 def firm_erc_posteriors(spark: SparkSession, path: str) -> DataFrame:
-    return HierarchicalFit(_sample(spark, path).sample).effects()
+    return publish(spark, path, "firm_erc_posteriors", HierarchicalFit(_sample(spark, path).sample).effects())
 
 
 def compare_bayes_ols_estimates(spark: SparkSession, path: str) -> DataFrame:
     st = _sample(spark, path)
-    return compare_estimates(HierarchicalFit(st.sample).effects(), firm_fits(st.panel))
+    return publish(spark, path, "compare_bayes_ols_estimates",
+                   compare_estimates(HierarchicalFit(st.sample).effects(), firm_fits(st.panel)))
 
 
 def firm_estimates_side_by_side(spark: SparkSession, path: str) -> DataFrame:
@@ -298,17 +300,23 @@ def empirical_bayes_erc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def prior_predictive_summary(spark: SparkSession, path: str) -> DataFrame:
-    return prior_predictive(_sample(spark, path).sample)
+    return publish(spark, path, "prior_predictive_summary", prior_predictive(_sample(spark, path).sample))
 
 
 def cv_hierarchical_predictions(spark: SparkSession, path: str) -> DataFrame:
-    return hierarchical_cv(panel_with_folds(_sample(spark, path).panel))
+    """Out-of-fold posterior predictions, written fold by fold; a restart skips finished folds."""
+    folded = panel_with_folds(_sample(spark, path).panel)
+    out = resumable_folds(spark, path, "cv_hierarchical_predictions", range(1, 11),
+                          lambda f: hierarchical_fold_predictions(folded, f))
+    return out.select(*ROW_KEY, "firm_id", "fold", "ret_dm", "posterior_mean", "posterior_median", "posterior_sd",
+                      "q5", "q25", "q75", "q95")
 
 
 def cv_model_metrics(spark: SparkSession, path: str) -> DataFrame:
     folded = panel_with_folds(_sample(spark, path).panel)
-    bayes = materialize(hierarchical_cv(folded), "cv_bayes")
-    return model_metrics(bayes, firm_ols_predictions(folded))
+    bayes = resumable_folds(spark, path, "cv_hierarchical_predictions", range(1, 11),
+                            lambda f: hierarchical_fold_predictions(folded, f))
+    return publish(spark, path, "cv_model_metrics", model_metrics(bayes, firm_ols_predictions(folded)))
 
 
 # ------------------------------------------------------------------------------------------------
@@ -359,7 +367,7 @@ def year_path(summary: DataFrame, yearly_ols: DataFrame, first_year: int) -> Dat
 
 
 def hierarchical_ar1_erc_posterior(spark: SparkSession, path: str) -> DataFrame:
-    return PathModelFit(_sample(spark, path).panel).summary()
+    return publish(spark, path, "hierarchical_ar1_erc_posterior", PathModelFit(_sample(spark, path).panel).summary())
 
 
 def year_erc_path(spark: SparkSession, path: str) -> DataFrame:
@@ -367,8 +375,8 @@ def year_erc_path(spark: SparkSession, path: str) -> DataFrame:
 
     panel = _sample(spark, path).panel
     fit = PathModelFit(panel)
-    return year_path(fit.summary(), year_fits(panel), fit.first_year)
+    return publish(spark, path, "year_erc_path", year_path(fit.summary(), year_fits(panel), fit.first_year))
 
 
 def firm_erc_ar1_posteriors(spark: SparkSession, path: str) -> DataFrame:
-    return PathModelFit(_sample(spark, path).panel).effects()
+    return publish(spark, path, "firm_erc_ar1_posteriors", PathModelFit(_sample(spark, path).panel).effects())

@@ -38,4 +38,10 @@ def cv_fold_assignment(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cv_firm_ols_predictions(spark: SparkSession, path: str) -> DataFrame:
-    return firm_ols_predictions(_folded(spark, path))
+    """Out-of-fold least-squares predictions, written fold by fold; a restart skips finished folds."""
+    from panelspark.plans.report import resumable_folds
+
+    preds = firm_ols_predictions(_folded(spark, path))
+    out = resumable_folds(spark, path, "cv_firm_ols_predictions", range(1, FOLDS + 1),
+                          lambda f: preds.where(F.col("fold") == f))
+    return out.select(*ROW_KEY, "firm_id", "fold", "ret_dm", "ols_pred")

@@ -17,7 +17,9 @@ def tidy_draws(spark: SparkSession, path: str) -> DataFrame:
 
 
 def summarise_draws(spark: SparkSession, path: str) -> DataFrame:
-    return d.summarise(_draws(spark, path))
+    from panelspark.plans.report import publish
+
+    return publish(spark, path, "summarise_draws", d.summarise(_draws(spark, path)))
 
 
 def credible_intervals(spark: SparkSession, path: str) -> DataFrame:

@@ -67,8 +67,27 @@ def input_fingerprint(path: str) -> str:
     return h.hexdigest()[:16]
 
 
+_CODE_HASH: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """A short hash of this package's source, so outputs written by other code are never reused."""
+    if not _CODE_HASH:
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        h = hashlib.sha1()
+        for base, _dirs, files in sorted(os.walk(root)):
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    with open(os.path.join(base, name), "rb") as fh:
+                        h.update(name.encode())
+                        h.update(fh.read())
+        _CODE_HASH.append(h.hexdigest()[:10])
+    return _CODE_HASH[0]
+
+
 def report_dir(spark: SparkSession, path: str) -> str:
-    return f"{output_root(spark).rstrip('/')}/erc-report-{input_fingerprint(path)}"
+    """The run folder of an input folder: stable across restarts of the same code on the same input."""
+    return f"{output_root(spark).rstrip('/')}/erc-report-{input_fingerprint(path)}-{code_fingerprint()}"
 
 
 class _Lazy:
@@ -222,3 +241,34 @@ def results_table_panels(spark: SparkSession, path: str) -> DataFrame:
     names = tuple(n for n, _ in REPORT_RESULTS) + ("tab1-panB",)
     run_estimation_report(spark, path, out_dir, names)
     return stack_panels(spark, f"{out_dir}/results")
+
+
+def publish(spark: SparkSession, tables_path: str, name: str, df: DataFrame) -> DataFrame:
+    """Write a job's result as CSV with a header row under the run folder of ``tables_path`` and return
+    it. The result is computed once and stored as Parquet, then the CSV is written from that copy; a
+    restart of the same code on the same input finds both complete and does not recompute."""
+    from panelspark.session import materialize
+
+    target = f"{report_dir(spark, tables_path)}/results/{name}"
+    stored = f"{report_dir(spark, tables_path)}/parquet/{name}"
+    if not is_complete(spark, stored):
+        df.write.mode("overwrite").parquet(stored)
+    out = spark.read.parquet(stored)
+    if not is_complete(spark, target):
+        write_csv(out, target)
+    return out
+
+
+def resumable_folds(spark: SparkSession, tables_path: str, name: str, folds, build) -> DataFrame:
+    """Per-fold results written as CSV with a header row (and Parquet for reading back), one folder per
+    fold; folds already written are skipped when the job is restarted. ``build(f)`` returns fold f."""
+    base = f"{report_dir(spark, tables_path)}"
+    for f in folds:
+        stored = f"{base}/parquet/{name}/fold={f}"
+        if not is_complete(spark, stored):
+            build(f).drop("fold").write.mode("overwrite").parquet(stored)
+        target = f"{base}/results/{name}/fold={f}"
+        if not is_complete(spark, target):
+            write_csv(spark.read.parquet(stored), target)
+    return spark.read.option("basePath", f"{base}/parquet/{name}").parquet(
+        *[f"{base}/parquet/{name}/fold={f}" for f in folds])

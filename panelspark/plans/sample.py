@@ -202,7 +202,14 @@ def trim_event_tails(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_event_sample(spark: SparkSession, path: str) -> DataFrame:
-    return SampleTables(VendorTables(spark, path)).sample
+    """The event sample, also written as gzip Parquet under the run folder of ``path``."""
+    from panelspark.plans.report import is_complete, report_dir, write_sample
+
+    sample = SampleTables(VendorTables(spark, path)).sample
+    target = f"{report_dir(spark, path)}/event_sample"
+    if not is_complete(spark, target):
+        write_sample(sample, target)
+    return sample
 
 
 def estimation_panel(spark: SparkSession, path: str) -> DataFrame:
@@ -210,7 +217,9 @@ def estimation_panel(spark: SparkSession, path: str) -> DataFrame:
 
 
 def describe_event_sample(spark: SparkSession, path: str) -> DataFrame:
-    return describe_sample(SampleTables(VendorTables(spark, path)).sample)
+    from panelspark.plans.report import publish
+
+    return publish(spark, path, "describe_event_sample", describe_sample(SampleTables(VendorTables(spark, path)).sample))
 
 
 def firm_series_length_counts(spark: SparkSession, path: str) -> DataFrame:
