@@ -1,9 +1,9 @@
 """Daily return panel and five-row event-window abnormal returns.
 
-The daily table is the largest input. Every step after the de-duplication is keyed by security
-(``permno``): the delisting lookup, the whole-history price floor, the listing-period join and the
-ordered return window. The panel is hash-partitioned by ``permno`` once, and the window functions
-and joins reuse that partitioning. A security has at most one row per trading day, so the
+The daily table is the largest input. It is de-duplicated by an aggregate that combines copies on
+the map side; every later step is keyed by security (``permno``): the delisting lookup, the
+whole-history price floor, the listing-period join and the ordered return window. The distinct rows
+are hash-partitioned by ``permno`` once, and the window functions and joins reuse that partitioning. A security has at most one row per trading day, so the
 per-security window is bounded by the calendar (about 9,400 rows for 1985-2021), not by the data.
 The market index is one row per trading day, also bounded by the calendar, so it is broadcast.
 """
@@ -32,12 +32,13 @@ WINDOW_ROWS = 5
 
 
 def distinct_daily(stock_daily: DataFrame) -> DataFrame:
-    """Daily rows with exact copies removed, hash-partitioned by security for the steps that follow.
+    """Daily rows with exact copies removed.
 
-    Exact repeated rows count once. The de-duplication runs on the permno partitioning (hashing on
-    permno keeps equal rows together), so no second shuffle is needed.
+    The de-duplication is an aggregate, so copies collapse on the map side before anything is
+    shuffled (however many copies one row has); the distinct rows are then hash-partitioned by
+    security once, and every later per-security step reuses that partitioning.
     """
-    return stock_daily.repartition("permno").dropDuplicates()
+    return stock_daily.dropDuplicates()
 
 
 def adjust_delistings(daily: DataFrame, delistings: DataFrame, default: float = MISSING_DELISTING_RETURN) -> DataFrame:
