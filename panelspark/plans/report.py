@@ -169,7 +169,9 @@ def run_estimation_report(spark: SparkSession, tables_path: str, out_dir: str,
 
     sample_path = f"{out_dir.rstrip('/')}/event_sample"
     if not is_complete(spark, sample_path):
-        write_sample(SampleTables(VendorTables(spark, tables_path)).sample, sample_path)
+        built = SampleTables(VendorTables(spark, tables_path)).sample
+        if not is_complete(spark, sample_path):
+            write_sample(built, sample_path)
     sample = spark.read.parquet(sample_path)
     lazy = _Lazy(spark, sample)
     counts = []

@@ -8,6 +8,8 @@ quantiles and ids come from range-partitioned positions, so no step funnels rows
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,16 +171,44 @@ def surprise_deciles(panel: DataFrame) -> DataFrame:
 
 
 class SampleTables:
-    """Event-sample stages over one set of vendor tables (lazy)."""
+    """Event-sample stages over one set of vendor tables.
+
+    The aligned (pre-trim) events are read several times by the trim, and the sample by every
+    estimation step; both are small next to the daily panel, so they are written once. For tables
+    read from a folder they are written to the folder's run folder (keyed by the input files and this
+    code) and later jobs on the same input read them instead of rebuilding them, as the estimation
+    stage reads the written sample.
+    """
 
     def __init__(self, tables: VendorTables):
+        from panelspark.plans.report import is_complete, report_dir, write_sample
+
         self.tables = tables
-        self.events = EventTables(tables)
-        # The aligned events are read several times by the trim (bounds and filter), and the sample
-        # by every estimation step; both are small next to the daily panel, so they are written.
-        self.aligned = materialize(align_events(self.events.surprises, self.events.daily.windows), "aligned_events")
+        spark = tables.spark
+        run = report_dir(spark, tables.path) if tables.path and not tables.frames else None
+        aligned_path = f"{run}/aligned_events" if run else None
+        sample_path = f"{run}/event_sample" if run else None
+        if run and is_complete(spark, aligned_path):
+            self.aligned = spark.read.parquet(aligned_path)
+        else:
+            aligned = align_events(self.events.surprises, self.events.daily.windows)
+            if run:
+                aligned.write.mode("overwrite").parquet(aligned_path)
+                self.aligned = spark.read.parquet(aligned_path)
+            else:
+                self.aligned = materialize(aligned, "aligned_events")
         self.trimmed = trim_tails(self.aligned)
-        self.sample = materialize(number_firms(self.trimmed), "event_sample")
+        if run and is_complete(spark, sample_path):
+            self.sample = spark.read.parquet(sample_path)
+        elif run:
+            write_sample(number_firms(self.trimmed), sample_path)
+            self.sample = spark.read.parquet(sample_path)
+        else:
+            self.sample = materialize(number_firms(self.trimmed), "event_sample")
+
+    @cached_property
+    def events(self) -> EventTables:
+        return EventTables(self.tables)
 
     @property
     def panel(self) -> DataFrame:
@@ -202,14 +232,8 @@ def trim_event_tails(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_event_sample(spark: SparkSession, path: str) -> DataFrame:
-    """The event sample, also written as gzip Parquet under the run folder of ``path``."""
-    from panelspark.plans.report import is_complete, report_dir, write_sample
-
-    sample = SampleTables(VendorTables(spark, path)).sample
-    target = f"{report_dir(spark, path)}/event_sample"
-    if not is_complete(spark, target):
-        write_sample(sample, target)
-    return sample
+    """The event sample, written as gzip Parquet under the run folder of ``path``."""
+    return SampleTables(VendorTables(spark, path)).sample
 
 
 def estimation_panel(spark: SparkSession, path: str) -> DataFrame:
