@@ -302,6 +302,111 @@ def candidate_totals(stats: DataFrame, theta: np.ndarray) -> np.ndarray:
     return out
 
 
+KEYED_TOTALS_SCHEMA = "key long, cid long, c double, q11 double, q12 double, q22 double, l1 double, l2 double"
+
+
+def _keyed_totals_batches(batches, thetas: dict, chunk: int = 256):
+    acc = {k: np.zeros((len(th), 6)) for k, th in thetas.items()}
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        for key, part in pdf.groupby("key"):
+            key = int(key)
+            if key not in thetas:
+                continue
+            st = {c: part[c].to_numpy(dtype=float) for c in GROUP_STATS[1:]}
+            theta = thetas[key]
+            for s in range(0, len(theta), chunk):
+                parts = _group_terms(st, theta[s:s + chunk])
+                for j in range(6):
+                    acc[key][s:s + chunk, j] += parts[j].sum(axis=0)
+    frames = []
+    for key, a in acc.items():
+        frames.append(pd.DataFrame({"key": np.int64(key), "cid": np.arange(len(a), dtype=np.int64), "c": a[:, 0],
+                                    "q11": a[:, 1], "q12": a[:, 2], "q22": a[:, 3], "l1": a[:, 4], "l2": a[:, 5]}))
+    if frames:
+        yield pd.concat(frames, ignore_index=True)
+
+
+def keyed_candidate_totals(stats: DataFrame, thetas: dict) -> dict:
+    """One Spark job for several independent fits: ``stats`` carries a ``key`` column (for example a
+    cross-validation fold) and ``thetas`` maps each key to its candidates. Returns key -> (C, 6)."""
+    part = stats.select("key", *GROUP_STATS).mapInPandas(lambda it: _keyed_totals_batches(it, thetas), KEYED_TOTALS_SCHEMA)
+    rows = part.groupBy("key", "cid").agg(*[F.sum(c).alias(c) for c in ("c", "q11", "q12", "q22", "l1", "l2")]).collect()
+    out = {k: np.zeros((len(th), 6)) for k, th in thetas.items()}
+    for r in rows:
+        out[int(r["key"])][r["cid"]] = [r["c"], r["q11"], r["q12"], r["q22"], r["l1"], r["l2"]]
+    return out
+
+
+def fit_hyperparameters_by_key(stats: DataFrame, keys, prior: HierPrior = HierPrior(), seed: int = 1234,
+                               per_round: int = 1024, max_rounds: int = 16, target_ess: float = 1500.0,
+                               start: tuple[np.ndarray, np.ndarray] | None = None) -> dict:
+    """Independent adaptive importance samplers, one per key, advanced in lockstep: every round is a
+    single Spark job evaluating the candidates of all keys that have not converged yet."""
+    keys = [int(k) for k in keys]
+    tot = {int(r["key"]): r for r in stats.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "sy", "syy")]).collect()}
+    state = {}
+    for k in keys:
+        r = tot.get(k)
+        n_all = max(float(r["n"] or 0.0), 1.0) if r else 1.0
+        y_var = max(float(r["syy"] or 0.0) / n_all - (float(r["sy"] or 0.0) / n_all) ** 2, 1e-12) if r else 1e-4
+        mean = np.array([math.log(0.05), math.log(2.0), 0.0, math.log(math.sqrt(y_var))])
+        cov = np.diag([1.5, 2.0, 0.8, 0.7]) ** 2
+        if start is not None:
+            mean, cov = np.asarray(start[0], dtype=float), np.asarray(start[1], dtype=float) * 4.0
+        state[k] = {"rng": np.random.default_rng(seed + k), "mean": mean, "cov": cov, "zs": [], "lps": [], "mus": [],
+                    "covs": [], "props": [], "fit": None, "done": False}
+    for t in range(max_rounds):
+        active = [k for k in keys if not state[k]["done"]]
+        if not active:
+            break
+        zs = {}
+        for k in active:
+            z = _mvt_sample(state[k]["rng"], state[k]["mean"], state[k]["cov"], per_round)
+            z[:, 2] = np.clip(z[:, 2], -6.0, 6.0)
+            zs[k] = z
+        totals = keyed_candidate_totals(stats, {k: to_theta(z) for k, z in zs.items()})
+        for k in active:
+            st = state[k]
+            z = zs[k]
+            ll, mm, mc = mu_posterior(totals[k], prior)
+            lp = ll + log_prior_z(z, prior)
+            lp = np.where(np.isfinite(lp), lp, -np.inf)
+            st["zs"].append(z)
+            st["lps"].append(lp)
+            st["mus"].append(mm)
+            st["covs"].append(mc)
+            st["props"].append((st["mean"].copy(), st["cov"].copy()))
+            allz, alllp = np.vstack(st["zs"]), np.concatenate(st["lps"])
+            logq = np.logaddexp.reduce(np.stack([_mvt_logpdf(allz, m, c) for m, c in st["props"]]), axis=0) - math.log(len(st["props"]))
+            lw = np.where(np.isfinite(alllp), alllp - logq, -np.inf)
+            w = np.exp(lw - lw.max())
+            w /= w.sum()
+            ess = 1.0 / np.sum(w * w)
+            st["fit"] = ImportanceFit(allz, to_theta(allz), w, alllp, np.vstack(st["mus"]), np.concatenate(st["covs"]), ess, t + 1)
+            if ess >= target_ess and (t >= 3 or (start is not None and t >= 1)):
+                st["done"] = True
+            else:
+                st["mean"], st["cov"] = next_proposal(allz, lw, per_round / 4.0)
+    return {k: state[k]["fit"] for k in keys}
+
+
+def _keyed_prediction_batches(batches, comps: dict):
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        for key, part in pdf.groupby("key"):
+            yield from _prediction_batches(iter([part.drop(columns=["key"])]), comps[int(key)])
+
+
+def predict_means_by_key(rows: DataFrame, fits: dict, limit: int = 1500) -> DataFrame:
+    """:func:`predict_means` for rows of several fits at once (``rows`` carries ``key``)."""
+    comps = {k: f.components(limit) for k, f in fits.items()}
+    return rows.select("key", "rid", "x", *GROUP_STATS[1:]).mapInPandas(
+        lambda it: _keyed_prediction_batches(it, comps), PRED_SCHEMA)
+
+
 def mu_posterior(totals: np.ndarray, prior: HierPrior | None):
     """Marginal log-likelihood (mu integrated under its prior, or profiled out when ``prior`` is
     None) and the Gaussian of mu given each candidate: (loglik, mean (C, 2), cov (C, 2, 2))."""
@@ -430,7 +535,8 @@ class ImportanceFit:
 
 
 def fit_hyperparameters(stats: DataFrame, prior: HierPrior = HierPrior(), seed: int = 1234,
-                        per_round: int = 1024, max_rounds: int = 16, target_ess: float = 1500.0) -> ImportanceFit:
+                        per_round: int = 1024, max_rounds: int = 16, target_ess: float = 1500.0,
+                        start: tuple[np.ndarray, np.ndarray] | None = None) -> ImportanceFit:
     """Adaptive importance sampling for (tau1, tau2, r, sigma); mu integrated analytically.
 
     Round t draws from a multivariate t proposal whose mean and covariance match the (tempered, while
@@ -443,6 +549,9 @@ def fit_hyperparameters(stats: DataFrame, prior: HierPrior = HierPrior(), seed:
     y_var = max(float(tot["syy"] or 0.0) / n_all - (float(tot["sy"] or 0.0) / n_all) ** 2, 1e-12)
     mean = np.array([math.log(0.05), math.log(2.0), 0.0, math.log(math.sqrt(y_var))])
     cov = np.diag([1.5, 2.0, 0.8, 0.7]) ** 2
+    if start is not None:
+        # a related fit (the same model on most of the same rows): start from its posterior, widened
+        mean, cov = np.asarray(start[0], dtype=float), np.asarray(start[1], dtype=float) * 4.0
     zs, lps, mus, covs, props, counts = [], [], [], [], [], []
     fit = None
     for t in range(max_rounds):
@@ -469,12 +578,20 @@ def fit_hyperparameters(stats: DataFrame, prior: HierPrior = HierPrior(), seed:
         w /= w.sum()
         ess = 1.0 / np.sum(w * w)
         fit = ImportanceFit(allz, to_theta(allz), w, alllp, np.vstack(mus), np.concatenate(covs), ess, t + 1)
-        if ess >= target_ess and t >= 3:
+        if ess >= target_ess and (t >= 3 or (start is not None and t >= 1)):
             break
         mean, cov = next_proposal(allz, lw, per_round / 4.0)
     return fit
 
 
+def posterior_moments(fit: ImportanceFit) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted mean and covariance of the unconstrained hyperparameters of a fit."""
+    mean = (fit.weights[:, None] * fit.z).sum(axis=0)
+    d = fit.z - mean
+    cov = (fit.weights[:, None, None] * np.einsum("ni,nj->nij", d, d)).sum(axis=0)
+    return mean, 0.5 * (cov + cov.T) + np.eye(fit.z.shape[1]) * 1e-10
+
+
 def _mixture_rows(means: np.ndarray, sds: np.ndarray, w: np.ndarray, probs=(0.05, 0.25, 0.5, 0.75, 0.95)):
     return mixture_normal_summary(means, sds, w, probs)
 

@@ -159,14 +159,29 @@ def _finish_candidate(pdf: pd.DataFrame, theta: np.ndarray, fixed: dict, m: int,
     return pd.DataFrame({"cid": [cid], "loglik": [float(ll)], "beta": [mean], "cov": [cov.ravel()]})
 
 
-def candidate_paths(stats: DataFrame, theta: np.ndarray, fixed: dict, m: int, prior: PathPrior):
+#: Firm-year statistics tables up to this many rows are evaluated in one task per round (a checked
+#: bound of a few megabytes); larger ones are split by firm and reduced per candidate.
+ONE_TASK_ROWS = 200_000
+
+
+def _one_task_batches(batches, theta: np.ndarray, fixed: dict, m: int, prior: PathPrior):
+    parts = next(_partial_batches(batches, theta, m))
+    for cid in range(len(theta)):
+        yield _finish_candidate(parts.iloc[[cid]], theta, fixed, m, prior)
+
+
+def candidate_paths(stats: DataFrame, theta: np.ndarray, fixed: dict, m: int, prior: PathPrior,
+                    rows: int | None = None):
     """One Spark job: per candidate the marginal log-likelihood and the Gaussian of beta."""
-    # A firm's effect block depends non-linearly on all its years, so whole firms go to one task.
-    parts = stats.select(*PERIOD_STATS).repartition("g").mapInPandas(
-        lambda it: _partial_batches(it, theta, m), "cid long, part array<double>")
-    done = parts.groupBy("cid").applyInPandas(
-        lambda pdf: _finish_candidate(pdf, theta, fixed, m, prior),
-        "cid long, loglik double, beta array<double>, cov array<double>")
+    schema = "cid long, loglik double, beta array<double>, cov array<double>"
+    if rows is not None and rows <= ONE_TASK_ROWS:
+        done = stats.select(*PERIOD_STATS).coalesce(1).mapInPandas(
+            lambda it: _one_task_batches(it, theta, fixed, m, prior), schema)
+    else:
+        # A firm's effect block depends non-linearly on all its years, so whole firms go to one task.
+        parts = stats.select(*PERIOD_STATS).repartition("g").mapInPandas(
+            lambda it: _partial_batches(it, theta, m), "cid long, part array<double>")
+        done = parts.groupBy("cid").applyInPandas(lambda pdf: _finish_candidate(pdf, theta, fixed, m, prior), schema)
     rows = done.collect()
     ll = np.full(len(theta), -np.inf)
     beta = np.zeros((len(theta), m + 1))
@@ -237,6 +252,7 @@ def fit_path_model(stats: DataFrame, m: int, prior: PathPrior = PathPrior(), see
     """Adaptive importance sampling over the six hyperparameters (see the module docstring)."""
     rng = np.random.default_rng(seed)
     fixed = fixed_sums(stats, m)
+    rows = stats.count()
     y_var = max(fixed["syy"] / max(fixed["n"], 1.0), 1e-12)
     mean = np.array([math.log(0.05), math.log(2.0), 0.0, math.log(math.sqrt(y_var)), 0.3, math.log(2.0)])
     cov = np.diag([1.5, 2.0, 0.8, 0.7, 0.8, 2.0]) ** 2
@@ -247,7 +263,7 @@ def fit_path_model(stats: DataFrame, m: int, prior: PathPrior = PathPrior(), see
         z[:, 2] = np.clip(z[:, 2], -6.0, 6.0)
         z[:, 4] = np.clip(z[:, 4], -6.0, 6.0)
         theta = to_theta6(z)
-        ll, beta, bcov = candidate_paths(stats, theta, fixed, m, prior)
+        ll, beta, bcov = candidate_paths(stats, theta, fixed, m, prior, rows)
         lp = ll + log_prior6(z, prior)
         lp = np.where(np.isfinite(lp), lp, -np.inf)
         zs.append(z)

@@ -16,7 +16,7 @@ from panelspark.operators.ols import regression_stats
 from panelspark.operators.ranking import grouped_exact_quantiles
 from panelspark.plans.crossval import ROW_KEY, firm_ols_predictions, panel_with_folds
 from panelspark.plans.estimation import firm_fits
-from panelspark.plans.report import publish, resumable_folds
+from panelspark.plans.report import publish, resumable_fold_batch
 from panelspark.plans.sample import SampleTables
 from panelspark.session import materialize
 from panelspark.sources.tables import VendorTables
@@ -215,13 +215,14 @@ def _erfinv(y: float) -> float:
 # ------------------------------------------------------------------------------------------------
 
 def hierarchical_fold_predictions(folded: DataFrame, fold: int, prior: B.HierPrior = B.HierPrior(),
-                                  seed: int = 1234) -> DataFrame:
+                                  seed: int = 1234, start=None) -> DataFrame:
     """Refit on the rows outside ``fold`` (every firm id of the sample kept) and describe each held-out
-    row's expected return."""
+    row's expected return. ``start`` (mean and covariance of the hyperparameters from a fit on all
+    rows) only places the first proposal; the fold's posterior is still sampled afresh."""
     train = folded.where(F.col("fold") != fold)
     test = folded.where(F.col("fold") == fold)
     stats = materialize(B.group_statistics(train, "firm_id", "AbEvRet", "earn_surp"), f"firm_stats_fold{fold}")
-    fit = B.fit_hyperparameters(stats, prior, seed + fold)
+    fit = B.fit_hyperparameters(stats, prior, seed + fold, start=start)
     rid = F.monotonically_increasing_id()
     rows = materialize(test.withColumn("rid", rid), f"fold{fold}_rows")
     st = stats.withColumnRenamed("g", "_g")
@@ -233,10 +234,55 @@ def hierarchical_fold_predictions(folded: DataFrame, fold: int, prior: B.HierPri
         "q5", "q25", "q75", "q95")
 
 
+def full_sample_start(folded: DataFrame, prior: B.HierPrior = B.HierPrior()):
+    """Posterior moments of the hyperparameters on all rows, to place the folds' first proposals."""
+    stats = materialize(B.group_statistics(folded, "firm_id", "AbEvRet", "earn_surp"), "firm_stats_all")
+    return B.posterior_moments(B.fit_hyperparameters(stats, prior))
+
+
+def fold_training_statistics(folded: DataFrame, folds) -> DataFrame:
+    """Per (fold, firm): statistics of the firm's rows outside the fold, as the firm's totals minus the
+    fold's share (one aggregation by firm and fold, no per-fold rescan). Rows with no training rows are
+    left out."""
+    cols = B.GROUP_STATS[1:]
+    part = B.group_statistics(folded.withColumn("_g2", F.struct(F.col("firm_id").cast("long").alias("g"), F.col("fold").alias("k"))),
+                              "_g2", "AbEvRet", "earn_surp").select(F.col("g.g").alias("g"), F.col("g.k").alias("key"), *cols)
+    total = part.groupBy("g").agg(*[F.sum(c).alias(c) for c in cols])
+    grid = total.select("g", F.explode(F.array(*[F.lit(int(f)) for f in folds])).alias("key"), *cols)
+    joined = grid.join(part.select("g", "key", *[F.col(c).alias(f"_p_{c}") for c in cols]), ["g", "key"], "left")
+    train = joined.select("key", "g", *[(F.col(c) - F.coalesce(F.col(f"_p_{c}"), F.lit(0.0))).alias(c) for c in cols])
+    return train.where(F.col("n") > 0)
+
+
+def hierarchical_cv_folds(folded: DataFrame, folds, prior: B.HierPrior = B.HierPrior(), seed: int = 1234) -> DataFrame:
+    """Out-of-fold predictions for the given folds, all fitted together: every importance round is one
+    Spark job over all folds, and one pass predicts every held-out row."""
+    folds = [int(f) for f in folds]
+    start = full_sample_start(folded, prior)
+    stats = materialize(fold_training_statistics(folded, folds), "fold_firm_stats")
+    fits = B.fit_hyperparameters_by_key(stats, folds, prior, seed, start=start)
+    rows = materialize(folded.where(F.col("fold").isin(*folds)).withColumn("rid", F.monotonically_increasing_id()), "fold_rows")
+    st = stats.select(F.col("key").alias("_k"), F.col("g").alias("_g"), *B.GROUP_STATS[1:])
+    joined = rows.join(st, (rows["fold"] == st["_k"]) & (rows["firm_id"].cast("long") == st["_g"]), "left").select(
+        F.col("fold").cast("long").alias("key"), "rid", F.col("earn_surp").alias("x"), *B.GROUP_STATS[1:])
+    pred = B.predict_means_by_key(joined, fits)
+    return rows.join(pred, "rid").select(
+        *ROW_KEY, "firm_id", "fold", "ret_dm", "posterior_mean", "posterior_median", "posterior_sd",
+        "q5", "q25", "q75", "q95")
+
+
 def hierarchical_cv(folded: DataFrame, folds: int = 10) -> DataFrame:
+    """Out-of-fold predictions for all folds (see :func:`hierarchical_cv_folds`)."""
+    return hierarchical_cv_folds(folded, range(1, folds + 1))
+
+
+def hierarchical_cv_one_by_one(folded: DataFrame, folds: int = 10) -> DataFrame:
+    """The same predictions with one refit per fold in turn (rows outside the fold rescanned each
+    time); slower, kept as an independent route to the same posterior."""
+    start = full_sample_start(folded)
     out = None
     for f in range(1, folds + 1):
-        part = hierarchical_fold_predictions(folded, f)
+        part = hierarchical_fold_predictions(folded, f, start=start)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -306,16 +352,16 @@ def prior_predictive_summary(spark: SparkSession, path: str) -> DataFrame:
 def cv_hierarchical_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Out-of-fold posterior predictions, written fold by fold; a restart skips finished folds."""
     folded = panel_with_folds(_sample(spark, path).panel)
-    out = resumable_folds(spark, path, "cv_hierarchical_predictions", range(1, 11),
-                          lambda f: hierarchical_fold_predictions(folded, f))
+    out = resumable_fold_batch(spark, path, "cv_hierarchical_predictions", range(1, 11),
+                               lambda missing: hierarchical_cv_folds(folded, missing))
     return out.select(*ROW_KEY, "firm_id", "fold", "ret_dm", "posterior_mean", "posterior_median", "posterior_sd",
                       "q5", "q25", "q75", "q95")
 
 
 def cv_model_metrics(spark: SparkSession, path: str) -> DataFrame:
     folded = panel_with_folds(_sample(spark, path).panel)
-    bayes = resumable_folds(spark, path, "cv_hierarchical_predictions", range(1, 11),
-                            lambda f: hierarchical_fold_predictions(folded, f))
+    bayes = resumable_fold_batch(spark, path, "cv_hierarchical_predictions", range(1, 11),
+                                 lambda missing: hierarchical_cv_folds(folded, missing))
     return publish(spark, path, "cv_model_metrics", model_metrics(bayes, firm_ols_predictions(folded)))
 
 

@@ -274,3 +274,24 @@ def resumable_folds(spark: SparkSession, tables_path: str, name: str, folds, bui
             write_csv(spark.read.parquet(stored), target)
     return spark.read.option("basePath", f"{base}/parquet/{name}").parquet(
         *[f"{base}/parquet/{name}/fold={f}" for f in folds])
+
+
+def resumable_fold_batch(spark: SparkSession, tables_path: str, name: str, folds, build_many) -> DataFrame:
+    """Like :func:`resumable_folds`, but the folds still missing are built together:
+    ``build_many(missing)`` returns their rows with a ``fold`` column, and each fold is then written
+    to its own folder. A restart builds only the folds whose folders are not complete."""
+    base = f"{report_dir(spark, tables_path)}"
+    folds = list(folds)
+    missing = [f for f in folds if not is_complete(spark, f"{base}/parquet/{name}/fold={f}")]
+    if missing:
+        from panelspark.session import materialize
+
+        built = materialize(build_many(missing), f"{name}-folds")
+        for f in missing:
+            built.where(F.col("fold") == f).drop("fold").write.mode("overwrite").parquet(f"{base}/parquet/{name}/fold={f}")
+    for f in folds:
+        target = f"{base}/results/{name}/fold={f}"
+        if not is_complete(spark, target):
+            write_csv(spark.read.parquet(f"{base}/parquet/{name}/fold={f}"), target)
+    return spark.read.option("basePath", f"{base}/parquet/{name}").parquet(
+        *[f"{base}/parquet/{name}/fold={f}" for f in folds])

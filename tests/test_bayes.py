@@ -191,3 +191,23 @@ def test_hyperparameter_fit_recovers_planted_values(spark):
     assert summary["sigma"]["q5"] < 0.05 < summary["sigma"]["q95"]
     assert summary["mu_b[2]"]["q5"] < 3.0 < summary["mu_b[2]"]["q95"]
     assert summary["tau[2]"]["q5"] < 2.0 < summary["tau[2]"]["q95"]
+
+
+def test_fold_training_statistics_equal_direct_sums(spark):
+    from panelspark.plans.bayesian import fold_training_statistics
+
+    rng = np.random.default_rng(8)
+    rows = [(int(g), int(f), float(rng.normal()), float(rng.normal()))
+            for g in range(1, 6) for f in range(1, 4) for _ in range(int(rng.integers(0, 3)))]
+    df = spark.createDataFrame(rows, "firm_id int, fold int, earn_surp double, AbEvRet double")
+    got = {(r["key"], r["g"]): r for r in fold_training_statistics(df, [1, 2, 3]).collect()}
+    for f in (1, 2, 3):
+        for g in range(1, 6):
+            sel = [(x, y) for gg, ff, x, y in rows if gg == g and ff != f]
+            if not sel:
+                assert (f, g) not in got
+                continue
+            r = got[(f, g)]
+            assert r["n"] == len(sel)
+            assert r["sxy"] == pytest.approx(sum(x * y for x, y in sel), abs=1e-12)
+            assert r["syy"] == pytest.approx(sum(y * y for _, y in sel), abs=1e-12)
