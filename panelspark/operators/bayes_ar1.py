@@ -129,34 +129,11 @@ def path_precision(rho: float, s: float, m: int) -> np.ndarray:
 
 
 def _finish_candidate(pdf: pd.DataFrame, theta: np.ndarray, fixed: dict, m: int, prior: PathPrior) -> pd.DataFrame:
-    """Sum a candidate's partials, add the prior precision, solve for beta; loglik and beta moments."""
+    """Sum one candidate's partials over partitions and finish it (see :func:`finish_candidates`)."""
     cid = int(pdf["cid"].iloc[0])
-    tot = np.sum(np.stack(pdf["part"].to_list()), axis=0)
-    d = m + 1
-    s1 = tot[: d * d].reshape(d, d)
-    s2 = tot[d * d: d * d + d]
-    s3, sum_logdet = tot[-2], tot[-1]
-    th = theta[cid]
-    sig2 = th[3] ** 2
-    p_data = fixed["ztz"] / sig2 - s1
-    b_data = fixed["zty"] / sig2 - s2
-    q = fixed["syy"] / sig2 - s3
-    logdet_v = fixed["n"] * math.log(sig2) + sum_logdet
-    p0 = np.zeros((d, d))
-    p0[0, 0] = 1.0 / prior.mu0_sd ** 2
-    p0[1:, 1:] = path_precision(th[4], th[5], m)
-    post = p0 + p_data
-    post = 0.5 * (post + post.T)
-    try:
-        chol = np.linalg.cholesky(post)
-    except np.linalg.LinAlgError:
-        return pd.DataFrame({"cid": [cid], "loglik": [-np.inf], "beta": [np.zeros(d)], "cov": [np.zeros(d * d)]})
-    mean = np.linalg.solve(post, b_data)
-    cov = np.linalg.inv(post)
-    logdet_post = 2.0 * np.log(np.diag(chol)).sum()
-    sign0, logdet_p0 = np.linalg.slogdet(p0)
-    ll = -0.5 * (fixed["n"] * LOG_2PI + logdet_v + q - b_data @ mean + logdet_post - logdet_p0)
-    return pd.DataFrame({"cid": [cid], "loglik": [float(ll)], "beta": [mean], "cov": [cov.ravel()]})
+    acc = np.sum(np.stack(pdf["part"].to_list()), axis=0)[None, :]
+    ll, beta, cov = finish_candidates(acc, theta[cid:cid + 1], fixed, m, prior)
+    return pd.DataFrame({"cid": [cid], "loglik": [float(ll[0])], "beta": [beta[0]], "cov": [cov[0].ravel()]})
 
 
 #: Firm-year statistics tables up to this many rows are evaluated in one task per round (a checked
@@ -164,10 +141,59 @@ def _finish_candidate(pdf: pd.DataFrame, theta: np.ndarray, fixed: dict, m: int,
 ONE_TASK_ROWS = 200_000
 
 
+def finish_candidates(acc: np.ndarray, theta: np.ndarray, fixed: dict, m: int, prior: PathPrior):
+    """Vectorised over candidates: from the summed partials (C, size), the marginal log-likelihood
+    and the Gaussian (mean, covariance) of beta. Candidates whose precision is not positive definite
+    get a log-likelihood of minus infinity."""
+    c = len(theta)
+    d = m + 1
+    s1 = acc[:, : d * d].reshape(c, d, d)
+    s2 = acc[:, d * d: d * d + d]
+    s3, sum_logdet = acc[:, -2], acc[:, -1]
+    sig2 = theta[:, 3] ** 2
+    rho, sd_t = theta[:, 4], theta[:, 5]
+    p_data = fixed["ztz"][None] / sig2[:, None, None] - s1
+    b_data = fixed["zty"][None] / sig2[:, None] - s2
+    q = fixed["syy"] / sig2 - s3
+    logdet_v = fixed["n"] * np.log(sig2) + sum_logdet
+    p0 = np.zeros((c, d, d))
+    p0[:, 0, 0] = 1.0 / prior.mu0_sd ** 2
+    inv_s2 = 1.0 / (sd_t * sd_t)
+    if m == 1:
+        p0[:, 1, 1] = (1.0 - rho * rho) * inv_s2
+    else:
+        idx = np.arange(1, d)
+        p0[:, idx, idx] = ((1.0 + rho * rho) * inv_s2)[:, None]
+        p0[:, 1, 1] = inv_s2
+        p0[:, d - 1, d - 1] = inv_s2
+        p0[:, idx[:-1], idx[:-1] + 1] = (-rho * inv_s2)[:, None]
+        p0[:, idx[:-1] + 1, idx[:-1]] = (-rho * inv_s2)[:, None]
+    # |AR(1) precision| = (1 - rho^2) / s^(2m)
+    logdet_p0 = math.log(1.0 / prior.mu0_sd ** 2) + np.log(1.0 - rho * rho) - 2.0 * m * np.log(sd_t)
+    post = p0 + p_data
+    post = 0.5 * (post + np.swapaxes(post, 1, 2))
+    ll = np.full(c, -np.inf)
+    beta = np.zeros((c, d))
+    cov = np.zeros((c, d, d))
+    eig_ok = np.all(np.linalg.eigvalsh(post) > 0, axis=1) & np.isfinite(post).all(axis=(1, 2))
+    ok = np.nonzero(eig_ok)[0]
+    if len(ok):
+        chol = np.linalg.cholesky(post[ok])
+        mean = np.linalg.solve(post[ok], b_data[ok][..., None])[..., 0]
+        cov[ok] = np.linalg.inv(post[ok])
+        beta[ok] = mean
+        logdet_post = 2.0 * np.log(np.diagonal(chol, axis1=1, axis2=2)).sum(axis=1)
+        quad = np.einsum("ci,ci->c", b_data[ok], mean)
+        ll[ok] = -0.5 * (fixed["n"] * LOG_2PI + logdet_v[ok] + q[ok] - quad + logdet_post - logdet_p0[ok])
+    return ll, beta, cov
+
+
 def _one_task_batches(batches, theta: np.ndarray, fixed: dict, m: int, prior: PathPrior):
     parts = next(_partial_batches(batches, theta, m))
-    for cid in range(len(theta)):
-        yield _finish_candidate(parts.iloc[[cid]], theta, fixed, m, prior)
+    acc = np.stack(parts["part"].to_list())
+    ll, beta, cov = finish_candidates(acc, theta, fixed, m, prior)
+    yield pd.DataFrame({"cid": np.arange(len(theta), dtype=np.int64), "loglik": ll,
+                        "beta": list(beta), "cov": list(cov.reshape(len(theta), -1))})
 
 
 def candidate_paths(stats: DataFrame, theta: np.ndarray, fixed: dict, m: int, prior: PathPrior,
@@ -182,14 +208,14 @@ def candidate_paths(stats: DataFrame, theta: np.ndarray, fixed: dict, m: int, pr
         parts = stats.select(*PERIOD_STATS).repartition("g").mapInPandas(
             lambda it: _partial_batches(it, theta, m), "cid long, part array<double>")
         done = parts.groupBy("cid").applyInPandas(lambda pdf: _finish_candidate(pdf, theta, fixed, m, prior), schema)
-    rows = done.collect()
+    table = done.toArrow()
     ll = np.full(len(theta), -np.inf)
     beta = np.zeros((len(theta), m + 1))
     cov = np.zeros((len(theta), m + 1, m + 1))
-    for r in rows:
-        ll[r["cid"]] = r["loglik"]
-        beta[r["cid"]] = r["beta"]
-        cov[r["cid"]] = np.asarray(r["cov"]).reshape(m + 1, m + 1)
+    cid = table.column("cid").to_numpy()
+    ll[cid] = table.column("loglik").to_numpy()
+    beta[cid] = np.asarray(table.column("beta").combine_chunks().flatten().to_numpy()).reshape(len(cid), m + 1)
+    cov[cid] = np.asarray(table.column("cov").combine_chunks().flatten().to_numpy()).reshape(len(cid), m + 1, m + 1)
     return ll, beta, cov
 
 
