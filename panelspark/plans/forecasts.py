@@ -321,7 +321,7 @@ def analyst_forecast_errors(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected-result SQL (DuckDB)
 # ------------------------------------------------------------------------------------------------
 
 _SPAN_MATCH_SQL = """(s.linkdt IS NULL OR (s.linkdt <= {d} AND {d} <= s.linkenddt))

@@ -208,7 +208,7 @@ def reused_ticker_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the tables registered as views under their names)
+# Expected-result SQL (DuckDB, over the tables registered as views under their names)
 # ------------------------------------------------------------------------------------------------
 
 #: The linking stages as SQL common table expressions.

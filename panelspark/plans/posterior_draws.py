@@ -55,7 +55,7 @@ def chain_mixing_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected-result SQL (DuckDB)
 # ------------------------------------------------------------------------------------------------
 
 TIDY_DRAWS_SQL = r"""

@@ -234,7 +234,7 @@ def universe_by_year(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected-result SQL (DuckDB)
 # ------------------------------------------------------------------------------------------------
 
 #: The daily panel and window returns as SQL common table expressions.

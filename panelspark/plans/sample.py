@@ -263,7 +263,7 @@ def surprise_decile_returns(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected-result SQL (DuckDB)
 # ------------------------------------------------------------------------------------------------
 
 #: Alignment, trimming, firm ids and estimation columns as SQL CTEs.

@@ -1,4 +1,4 @@
-"""Helpers that build DuckDB SQL text for the reference queries kept beside each job."""
+"""Helpers that build DuckDB SQL text for the expected-result queries kept beside each job."""
 
 from __future__ import annotations
 

@@ -139,7 +139,7 @@ def validate_source_tables(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _validate_sql() -> str:
-    """Reference SQL (DuckDB) for the violation counts, built from the declared schemas."""
+    """Expected-result SQL (DuckDB) for the violation counts, built from the declared schemas."""
     parts = []
     for name in VENDOR_TABLES:
         fields = SCHEMAS[name].fields
