@@ -39,9 +39,9 @@ def cv_fold_assignment(spark: SparkSession, path: str) -> DataFrame:
 
 def cv_firm_ols_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Out-of-fold least-squares predictions, written fold by fold; a restart skips finished folds."""
-    from panelspark.plans.report import resumable_folds
+    from panelspark.plans.report import resumable_fold_batch
 
     preds = firm_ols_predictions(_folded(spark, path))
-    out = resumable_folds(spark, path, "cv_firm_ols_predictions", range(1, FOLDS + 1),
-                          lambda f: preds.where(F.col("fold") == f))
+    out = resumable_fold_batch(spark, path, "cv_firm_ols_predictions", range(1, FOLDS + 1),
+                               lambda missing: preds.where(F.col("fold").isin(*missing)))
     return out.select(*ROW_KEY, "firm_id", "fold", "ret_dm", "ols_pred")
