@@ -311,41 +311,50 @@ def _sample(spark: SparkSession, path: str) -> SampleTables:
 
 
 def bayes_firm_regression(spark: SparkSession, path: str) -> DataFrame:
+    """Exact per-firm posterior of intercept, slope and sigma."""
     return firm_bayes(_sample(spark, path).panel)
 
 
 def slope_loglik_curve(spark: SparkSession, path: str) -> DataFrame:
+    """Slope likelihood on a grid; prior, likelihood and posterior curves."""
     return slope_curves(_sample(spark, path).panel).select("ticker", "i", "a1", "loglik")
 
 
 def prior_likelihood_posterior_curves(spark: SparkSession, path: str) -> DataFrame:
+    """Slope likelihood on a grid; prior, likelihood and posterior curves."""
     return slope_curves(_sample(spark, path).panel).select("ticker", "i", "a1", "prior", "likelihood", "posterior")
 
 
 def hierarchical_erc_posterior(spark: SparkSession, path: str) -> DataFrame:
+    """Partially pooled model: population parameters; shrunken firm coefficients."""
     return publish(spark, path, "hierarchical_erc_posterior", HierarchicalFit(_sample(spark, path).sample).summary())
 
 
 def firm_erc_posteriors(spark: SparkSession, path: str) -> DataFrame:
+    """Partially pooled model: population parameters; shrunken firm coefficients."""
     return publish(spark, path, "firm_erc_posteriors", HierarchicalFit(_sample(spark, path).sample).effects())
 
 
 def compare_bayes_ols_estimates(spark: SparkSession, path: str) -> DataFrame:
+    """Pooled posterior against per-firm least squares."""
     st = _sample(spark, path)
     return publish(spark, path, "compare_bayes_ols_estimates",
                    compare_estimates(HierarchicalFit(st.sample).effects(), firm_fits(st.panel)))
 
 
 def firm_estimates_side_by_side(spark: SparkSession, path: str) -> DataFrame:
+    """Pooled posterior against per-firm least squares."""
     st = _sample(spark, path)
     return side_by_side(HierarchicalFit(st.sample).effects(), firm_fits(st.panel))
 
 
 def empirical_bayes_erc(spark: SparkSession, path: str) -> DataFrame:
+    """Maximum marginal likelihood estimates of the population parameters."""
     return empirical_bayes(_sample(spark, path).sample)
 
 
 def prior_predictive_summary(spark: SparkSession, path: str) -> DataFrame:
+    """What the priors imply for slopes and returns on the sample's surprises."""
     return publish(spark, path, "prior_predictive_summary", prior_predictive(_sample(spark, path).sample))
 
 
@@ -359,6 +368,7 @@ def cv_hierarchical_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cv_model_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """Out-of-fold posterior predictions; accuracy of both models."""
     folded = panel_with_folds(_sample(spark, path).panel)
     bayes = resumable_fold_batch(spark, path, "cv_hierarchical_predictions", range(1, 11),
                                  lambda missing: hierarchical_cv_folds(folded, missing))
@@ -413,10 +423,12 @@ def year_path(summary: DataFrame, yearly_ols: DataFrame, first_year: int) -> Dat
 
 
 def hierarchical_ar1_erc_posterior(spark: SparkSession, path: str) -> DataFrame:
+    """Yearly-path model: parameters, the yearly path beside yearly OLS, firm effects."""
     return publish(spark, path, "hierarchical_ar1_erc_posterior", PathModelFit(_sample(spark, path).panel).summary())
 
 
 def year_erc_path(spark: SparkSession, path: str) -> DataFrame:
+    """Yearly-path model: parameters, the yearly path beside yearly OLS, firm effects."""
     from panelspark.plans.estimation import year_fits
 
     panel = _sample(spark, path).panel
@@ -425,4 +437,5 @@ def year_erc_path(spark: SparkSession, path: str) -> DataFrame:
 
 
 def firm_erc_ar1_posteriors(spark: SparkSession, path: str) -> DataFrame:
+    """Yearly-path model: parameters, the yearly path beside yearly OLS, firm effects."""
     return publish(spark, path, "firm_erc_ar1_posteriors", PathModelFit(_sample(spark, path).panel).effects())

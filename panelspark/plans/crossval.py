@@ -34,6 +34,7 @@ def _folded(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cv_fold_assignment(spark: SparkSession, path: str) -> DataFrame:
+    """Balanced seeded folds; out-of-fold per-firm least-squares predictions."""
     return _folded(spark, path).select(*ROW_KEY, "firm_id", "fold")
 
 

@@ -270,53 +270,65 @@ def surprise_moments(surprises: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------------------------------------
 
 def quarter_report_dates(spark: SparkSession, path: str) -> DataFrame:
+    """Report date and book equity per linked ticker-quarter."""
     t = VendorTables(spark, path)
     return match_report_dates(t.fundamentals, LinkTables(t).chained)
 
 
 def quarterly_actuals(spark: SparkSession, path: str) -> DataFrame:
+    """Quarterly US-dollar EPS actuals with their event dates."""
     return EventTables(VendorTables(spark, path)).actuals
 
 
 def actuals_null_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Missing values per column of the dated actuals."""
     acts = EventTables(VendorTables(spark, path)).actuals
     return null_counts(acts, ["ticker", "cname", "fpend_date", "ea_date", "actual_eps", "ceqq"])
 
 
 def actuals_with_security(spark: SparkSession, path: str) -> DataFrame:
+    """Actuals mapped to the security valid at the period end."""
     return EventTables(VendorTables(spark, path)).actuals_sec
 
 
 def latest_analyst_forecasts(spark: SparkSession, path: str) -> DataFrame:
+    """Each analyst's last forecast per ticker-quarter, three-analyst quarters."""
     return EventTables(VendorTables(spark, path)).latest
 
 
 def fresh_forecasts(spark: SparkSession, path: str) -> DataFrame:
+    """Forecasts paired with actuals after staleness and delay screens."""
     return EventTables(VendorTables(spark, path)).fresh
 
 
 def split_adjusted_forecasts(spark: SparkSession, path: str) -> DataFrame:
+    """Fresh forecasts restated on the announcement-date share basis."""
     ev = EventTables(VendorTables(spark, path))
     return split_adjust(ev.fresh, ev.daily.panel)
 
 
 def consensus_forecasts(spark: SparkSession, path: str) -> DataFrame:
+    """Median forecast and analyst count per event."""
     return EventTables(VendorTables(spark, path)).consensus
 
 
 def earnings_surprises(spark: SparkSession, path: str) -> DataFrame:
+    """Forecast error scaled by the price two business days before."""
     return EventTables(VendorTables(spark, path)).surprises
 
 
 def surprise_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Quartiles and range of the unscaled forecast error."""
     return surprise_moments(EventTables(VendorTables(spark, path)).surprises)
 
 
 def analyst_coverage_by_year(spark: SparkSession, path: str) -> DataFrame:
+    """Tickers, analysts and typical coverage per year."""
     return coverage_by_year(VendorTables(spark, path).forecasts)
 
 
 def analyst_forecast_errors(spark: SparkSession, path: str) -> DataFrame:
+    """Analysts ranked by mean absolute forecast error."""
     return analyst_accuracy(EventTables(VendorTables(spark, path)).fresh)
 
 

@@ -13,44 +13,54 @@ def _draws(spark: SparkSession, path: str) -> DataFrame:
 
 
 def tidy_draws(spark: SparkSession, path: str) -> DataFrame:
+    """Long draws with parsed indexes; summaries; intervals."""
     return d.tidy_draws(_draws(spark, path))
 
 
 def summarise_draws(spark: SparkSession, path: str) -> DataFrame:
+    """Long draws with parsed indexes; summaries; intervals."""
     from panelspark.plans.report import publish
 
     return publish(spark, path, "summarise_draws", d.summarise(_draws(spark, path)))
 
 
 def credible_intervals(spark: SparkSession, path: str) -> DataFrame:
+    """Long draws with parsed indexes; summaries; intervals."""
     return d.credible_intervals(_draws(spark, path))
 
 
 def draws_rhat(spark: SparkSession, path: str) -> DataFrame:
+    """Convergence diagnostics per variable and chain."""
     return d.rhat(_draws(spark, path))
 
 
 def draws_ess(spark: SparkSession, path: str) -> DataFrame:
+    """Convergence diagnostics per variable and chain."""
     return d.ess(_draws(spark, path))
 
 
 def draws_density(spark: SparkSession, path: str) -> DataFrame:
+    """Kernel densities (one and two dimensional) and histograms of draws."""
     return d.kernel_density(_draws(spark, path))
 
 
 def draws_density_on_grid(spark: SparkSession, path: str) -> DataFrame:
+    """Kernel densities (one and two dimensional) and histograms of draws."""
     return d.density_on_grid(d.kernel_density(_draws(spark, path)))
 
 
 def draws_joint_density(spark: SparkSession, path: str) -> DataFrame:
+    """Kernel densities (one and two dimensional) and histograms of draws."""
     return d.joint_density(_draws(spark, path))
 
 
 def draws_histogram(spark: SparkSession, path: str) -> DataFrame:
+    """Kernel densities (one and two dimensional) and histograms of draws."""
     return d.draws_histogram(_draws(spark, path))
 
 
 def chain_mixing_report(spark: SparkSession, path: str) -> DataFrame:
+    """Convergence diagnostics per variable and chain."""
     return d.chain_mixing(_draws(spark, path))
 
 

@@ -224,10 +224,12 @@ def estimation_panel_from(sample: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------------------------------------
 
 def aligned_event_returns(spark: SparkSession, path: str) -> DataFrame:
+    """Surprise events with the abnormal return around the (weekday-rolled) announcement."""
     return SampleTables(VendorTables(spark, path)).aligned
 
 
 def trim_event_tails(spark: SparkSession, path: str) -> DataFrame:
+    """Events inside the 1st-99th percentile bounds of both variables."""
     return SampleTables(VendorTables(spark, path)).trimmed
 
 
@@ -237,28 +239,34 @@ def build_event_sample(spark: SparkSession, path: str) -> DataFrame:
 
 
 def estimation_panel(spark: SparkSession, path: str) -> DataFrame:
+    """The sample with demeaned variables, year and year index."""
     return SampleTables(VendorTables(spark, path)).panel
 
 
 def describe_event_sample(spark: SparkSession, path: str) -> DataFrame:
+    """Moments and quantiles of return and surprise, events and firms."""
     from panelspark.plans.report import publish
 
     return publish(spark, path, "describe_event_sample", describe_sample(SampleTables(VendorTables(spark, path)).sample))
 
 
 def firm_series_length_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Firms per number of events."""
     return series_length_counts(SampleTables(VendorTables(spark, path)).sample)
 
 
 def events_by_year(spark: SparkSession, path: str) -> DataFrame:
+    """Events, firms and mean surprise and return per year."""
     return yearly_counts(SampleTables(VendorTables(spark, path)).panel)
 
 
 def approx_event_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate quantiles with a stated rank error, for very large samples."""
     return approximate_quantiles(SampleTables(VendorTables(spark, path)).aligned)
 
 
 def surprise_decile_returns(spark: SparkSession, path: str) -> DataFrame:
+    """Mean abnormal return per surprise decile."""
     return surprise_deciles(SampleTables(VendorTables(spark, path)).panel)
 
 
