@@ -55,15 +55,26 @@ def write_sample(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "gzip").parquet(path)
 
 
-def input_fingerprint(path: str) -> str:
-    """A short id of an input folder: its name, and for local folders the sizes and modification
-    times of its files, so that changed inputs get a fresh output folder."""
+def input_fingerprint(path: str, spark: SparkSession | None = None) -> str:
+    """A short id of an input folder, so that changed inputs get a fresh output folder: its name, plus
+    for local folders the sizes and modification times of its files, and for other storage the data
+    files Spark lists for each vendor table (a rewrite produces new part files)."""
     h = hashlib.sha1(path.encode())
     if is_local_path(path) and os.path.isdir(strip_scheme(path)):
         for base, _dirs, files in sorted(os.walk(strip_scheme(path))):
             for name in sorted(files):
                 st = os.stat(os.path.join(base, name))
                 h.update(f"{name}:{st.st_size}:{int(st.st_mtime)}".encode())
+    elif spark is not None:
+        from panelspark.sources.tables import VENDOR_TABLES
+
+        for name in VENDOR_TABLES:
+            try:
+                files = spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet").inputFiles()
+            except AnalysisException:
+                files = []
+            for f in sorted(files):
+                h.update(f.encode())
     return h.hexdigest()[:16]
 
 
@@ -87,7 +98,7 @@ def code_fingerprint() -> str:
 
 def report_dir(spark: SparkSession, path: str) -> str:
     """The run folder of an input folder: stable across restarts of the same code on the same input."""
-    return f"{output_root(spark).rstrip('/')}/erc-report-{input_fingerprint(path)}-{code_fingerprint()}"
+    return f"{output_root(spark).rstrip('/')}/erc-report-{input_fingerprint(path, spark)}-{code_fingerprint()}"
 
 
 class _Lazy:

@@ -59,7 +59,10 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get("panelspark.output.dir", None)
     if configured:
         return configured
-    base = checkpoint_dir(spark)
+    # The configured checkpoint folder itself, not the per-application subfolder Spark creates in it,
+    # so that a restarted application finds the outputs of the stopped one.
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    base = shared or checkpoint_dir(spark)
     return base.rstrip("/") + "/panelspark-output"
 
 
