@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from panelspark.llm.components import components
 from panelspark.llm.tables import broadcast_if_small, deal_pairs, key_runs
 from panelspark.llm.words import shingle_sets
-from panelspark.session import materialize
+from panelspark.session import materialize, ship_package
 
 #: Retained values of a sketch, and how many of them are looked up in inverted lists.
 RETAINED, LISTED = 64, 10
@@ -189,6 +189,13 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, words: int = 5, retaine
     )
 
 
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` without the documents whose group keeps another one. Rows that share an id stay together."""
+    dropped = materialize(near_copy_groups(docs).where("not kept").select("doc_id").distinct(), "dropped")
+    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the near copies of all documents and mark the one of each group to keep."""
+    ship_package(spark)
     return near_copy_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -16,9 +16,12 @@ import pyarrow as pa
 #: Text bytes handled by one vectorised step; a longer document forms a step of its own.
 STEP_BYTES = 2 << 20
 
+#: Bytes that separate words when punctuation is ignored: ASCII other than letters and digits.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 _BASE = 0x9E3779B97F4A7C15
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -32,6 +35,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def fold_latin(data: np.ndarray) -> np.ndarray:
+    """Lower-case the accented Latin letters of two bytes (U+00C0 to U+00DE) in UTF-8 bytes."""
+    capital = np.flatnonzero(data[:-1] == 0xC3) + 1
+    capital = capital[(data[capital] >= 0x80) & (data[capital] <= 0x9E)]
+    if len(capital):
+        data = data.copy()
+        data[capital] += 0x20
+    return data
+
+
 def _byte_values(fold_case: bool) -> np.ndarray:
     codes = np.arange(256, dtype=np.uint64)
     if fold_case:
@@ -81,12 +94,15 @@ def text_steps(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
         row = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the first word number of each row (one more than rows)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the first word number of each row (one more than rows).
+
+    ``apart`` says for each of the 256 byte values whether it separates words.
+    """
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
+    inside = ~apart[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     starts_here = inside.copy()
