@@ -30,7 +30,7 @@ from panelspark.llm.words import NOT_ALPHANUMERIC, span_hashes, text_steps, word
 from panelspark.session import ship_package
 
 #: Graded documents the model is fitted on, at most.
-SAMPLE = 20_000
+SAMPLE = 10_000
 #: Weights of the hashed text features.
 BUCKETS = 1 << 18
 #: A document is selected if its probability of the highest grade reaches this.
@@ -93,9 +93,12 @@ def fit_ordinal(rows: np.ndarray, buckets: np.ndarray, values: np.ndarray, grade
                 steps: int = 250, rate: float = 0.05, shrink: float = 2e-3) -> OrdinalModel:
     """Maximum likelihood with an absolute-value penalty, by proximal Adam steps over all graded rows.
 
-    Thresholds are the first one plus positive gaps, which keeps them in order.
+    Thresholds are the first one plus positive gaps, which keeps them in order. The penalty holds a
+    weight at zero if its feature's values sum to less than ``shrink`` a row, so those are left out first.
     """
     n, levels = len(grades), 3
+    frequent = (np.bincount(buckets, values, BUCKETS) > shrink * n)[buckets]
+    rows, buckets, values = rows[frequent], buckets[frequent], values[frequent]
     used, at = np.unique(buckets, return_inverse=True)
     w = np.zeros(len(used))
     share = np.cumsum(np.bincount(grades, minlength=levels) + 1.0)[:-1] / (n + levels)
@@ -155,9 +158,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> Ordi
     if not got.num_rows:
         return OrdinalModel(np.zeros(BUCKETS), np.array([-2.0, -1.0]))
     buckets, values = (got.column(c).combine_chunks() for c in ("buckets", "values"))
-    rows = np.repeat(np.arange(got.num_rows), np.diff(buckets.offsets.to_numpy()))
-    return fit_ordinal(rows, buckets.flatten().to_numpy().astype(np.int64), values.flatten().to_numpy().astype(float),
-                       got.column("grade").to_numpy().astype(np.int64))
+    rows = np.repeat(np.arange(got.num_rows, dtype=np.int32), np.diff(buckets.offsets.to_numpy()))
+    return fit_ordinal(rows, buckets.flatten().to_numpy(), values.flatten().to_numpy(), got.column("grade").to_numpy().astype(np.int64))
 
 
 def quality_scores(model: OrdinalModel, spark: SparkSession):
