@@ -75,6 +75,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def sequence_hashes(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """64-bit fingerprint of each run ``[first, last)`` of 64-bit values, in their order."""
+    up, down = _powers(len(values) + 1)
+    total = np.append(np.uint64(0), np.cumsum(values * up[: len(values)], dtype=np.uint64))
+    return mix((total[last] - total[first]) * down[first] + (last - first).astype(np.uint64))
+
+
 def text_steps(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Split a string column into steps of bounded size.
 
