@@ -36,9 +36,9 @@ from panelspark.session import materialize, ship_package
 
 LEAST, ANCHOR = 50, 20
 #: Text bytes whose block records share a bucket, and packed bytes of spans sent to every executor at most.
-BUCKET_BYTES, BROADCAST_BYTES = 16 << 20, 32 << 20
-#: Blocks whose bytes are compared in one step.
-STEP_BLOCKS = 4000
+BUCKET_BYTES, BROADCAST_BYTES = 8 << 20, 32 << 20
+#: Bytes of blocks that are compared in one step; the blocks of one anchor stay together.
+STEP_BYTES = 1 << 19
 
 _RECORD = {"key": np.int64, "block": np.int64, "doc": np.int64, "start": np.int32, "size": np.int32}
 _PACKED = "bucket long, " + ", ".join(f"{c} binary" for c in _RECORD)
@@ -167,7 +167,8 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Spans of maximal repeats that a smaller document has, by document."""
     for frame, runs in key_runs(batches, ["key"]):
-        edges = runs[np.unique(np.append(np.searchsorted(runs, np.arange(0, len(frame), STEP_BLOCKS)), len(runs) - 1))]
+        through = np.append(0, np.cumsum(frame["bytes"].str.len().to_numpy()))[runs]
+        edges = runs[np.unique(np.append(np.searchsorted(through, np.arange(0, through[-1], STEP_BYTES)), len(runs) - 1))]
         for i, j in zip(edges[:-1], edges[1:]):
             part = frame.iloc[i:j]
             texts = part["bytes"].tolist()
