@@ -11,9 +11,9 @@ marks between words (as shares of all gaps) and the share of words that repeat t
 hashed to one of 2**18 weights.
 
 The model is fitted on at most ``SAMPLE`` graded documents, chosen by a hash of their id; every document
-is scored. Nulls and odd rows: a null or blank text has no features and gets the score zero; rows
-without an id are scored too; a document graded several times enters the sample with its lowest grade;
-with no graded documents at all nothing can be told apart and every document is selected.
+is scored. Nulls and odd rows: a null text and one without words have nothing
+against them and get the highest grade; rows without an id are scored too; a document graded several
+times enters the sample with its lowest grade; with no graded documents at all nothing can be told apart and every document is selected.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,7 +174,9 @@ def quality_scores(model: OrdinalModel, spark: SparkSession):
         dense = np.zeros(BUCKETS)
         dense[used] = weights
         found = [np.bincount(at, values * dense[buckets], n) for at, buckets, values, n in text_features(text, dense != 0)]
-        below = OrdinalModel(dense, thresholds).at_most(np.concatenate([np.zeros(0), *found]))
+        found = np.concatenate([np.zeros(0), *found])
+        worded = pc.match_substring_regex(text.fill_null(""), r"[0-9A-Za-z]|[^\x00-\x7F]").to_numpy(zero_copy_only=False)
+        below = OrdinalModel(dense, thresholds).at_most(np.where(worded, found, np.inf))
         return pa.StructArray.from_arrays([pa.array(thresholds.size - below.sum(1)), pa.array(1 - below[:, -1])], ["expected_grade", "tail_probability"])
 
     return scores
