@@ -340,7 +340,7 @@ def keyed_candidate_totals(stats: DataFrame, thetas: dict) -> dict:
 
 
 def fit_hyperparameters_by_key(stats: DataFrame, keys, prior: HierPrior = HierPrior(), seed: int = 1234,
-                               per_round: int = 1024, max_rounds: int = 16, target_ess: float = 1500.0,
+                               per_round: int = 1024, max_rounds: int = 60, target_ess: float = 1500.0,
                                start: tuple[np.ndarray, np.ndarray] | None = None) -> dict:
     """Independent adaptive importance samplers, one per key, advanced in lockstep: every round is a
     single Spark job evaluating the candidates of all keys that have not converged yet."""
@@ -535,7 +535,7 @@ class ImportanceFit:
 
 
 def fit_hyperparameters(stats: DataFrame, prior: HierPrior = HierPrior(), seed: int = 1234,
-                        per_round: int = 1024, max_rounds: int = 16, target_ess: float = 1500.0,
+                        per_round: int = 1024, max_rounds: int = 60, target_ess: float = 1500.0,
                         start: tuple[np.ndarray, np.ndarray] | None = None) -> ImportanceFit:
     """Adaptive importance sampling for (tau1, tau2, r, sigma); mu integrated analytically.
 
@@ -581,6 +581,8 @@ def fit_hyperparameters(stats: DataFrame, prior: HierPrior = HierPrior(), seed:
         if ess >= target_ess and (t >= 3 or (start is not None and t >= 1)):
             break
         mean, cov = next_proposal(allz, lw, per_round / 4.0)
+    else:
+        raise RuntimeError(f"effective sample size {fit.ess:.0f} of {target_ess:.0f} after {max_rounds} rounds")
     return fit
 
 

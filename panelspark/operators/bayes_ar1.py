@@ -128,17 +128,17 @@ def path_precision(rho: float, s: float, m: int) -> np.ndarray:
     return q / (s * s)
 
 
-def _finish_candidate(pdf: pd.DataFrame, theta: np.ndarray, fixed: dict, m: int, prior: PathPrior) -> pd.DataFrame:
-    """Sum one candidate's partials over partitions and finish it (see :func:`finish_candidates`)."""
-    cid = int(pdf["cid"].iloc[0])
-    acc = np.sum(np.stack(pdf["part"].to_list()), axis=0)[None, :]
-    ll, beta, cov = finish_candidates(acc, theta[cid:cid + 1], fixed, m, prior)
-    return pd.DataFrame({"cid": [cid], "loglik": [float(ll[0])], "beta": [beta[0]], "cov": [cov[0].ravel()]})
+#: Candidates whose partials are summed and solved together in one task.
+CANDIDATE_BATCH = 96
 
 
-#: Firm-year statistics tables up to this many rows are evaluated in one task per round (a checked
-#: bound of a few megabytes); larger ones are split by firm and reduced per candidate.
-ONE_TASK_ROWS = 200_000
+def _finish_batch(pdf: pd.DataFrame, theta: np.ndarray, fixed: dict, m: int, prior: PathPrior) -> pd.DataFrame:
+    """Sum the partials of a batch of candidates over partitions and finish them (see :func:`finish_candidates`)."""
+    pdf = pdf.sort_values("cid", kind="stable")
+    cids, first = np.unique(pdf["cid"].to_numpy(), return_index=True)
+    acc = np.add.reduceat(np.stack(pdf["part"].to_list()), first, axis=0)
+    ll, beta, cov = finish_candidates(acc, theta[cids], fixed, m, prior)
+    return pd.DataFrame({"cid": cids, "loglik": ll, "beta": list(beta), "cov": list(cov.reshape(len(cids), -1))})
 
 
 def finish_candidates(acc: np.ndarray, theta: np.ndarray, fixed: dict, m: int, prior: PathPrior):
@@ -188,26 +188,14 @@ def finish_candidates(acc: np.ndarray, theta: np.ndarray, fixed: dict, m: int, p
     return ll, beta, cov
 
 
-def _one_task_batches(batches, theta: np.ndarray, fixed: dict, m: int, prior: PathPrior):
-    parts = next(_partial_batches(batches, theta, m))
-    acc = np.stack(parts["part"].to_list())
-    ll, beta, cov = finish_candidates(acc, theta, fixed, m, prior)
-    yield pd.DataFrame({"cid": np.arange(len(theta), dtype=np.int64), "loglik": ll,
-                        "beta": list(beta), "cov": list(cov.reshape(len(theta), -1))})
-
-
-def candidate_paths(stats: DataFrame, theta: np.ndarray, fixed: dict, m: int, prior: PathPrior,
-                    rows: int | None = None):
+def candidate_paths(stats: DataFrame, theta: np.ndarray, fixed: dict, m: int, prior: PathPrior):
     """One Spark job: per candidate the marginal log-likelihood and the Gaussian of beta."""
     schema = "cid long, loglik double, beta array<double>, cov array<double>"
-    if rows is not None and rows <= ONE_TASK_ROWS:
-        done = stats.select(*PERIOD_STATS).coalesce(1).mapInPandas(
-            lambda it: _one_task_batches(it, theta, fixed, m, prior), schema)
-    else:
-        # A firm's effect block depends non-linearly on all its years, so whole firms go to one task.
-        parts = stats.select(*PERIOD_STATS).repartition("g").mapInPandas(
-            lambda it: _partial_batches(it, theta, m), "cid long, part array<double>")
-        done = parts.groupBy("cid").applyInPandas(lambda pdf: _finish_candidate(pdf, theta, fixed, m, prior), schema)
+    # A firm's effect block depends non-linearly on all its years, so whole firms go to one task.
+    parts = stats.select(*PERIOD_STATS).repartition("g").mapInPandas(
+        lambda it: _partial_batches(it, theta, m), "cid long, part array<double>")
+    batch = F.floor(F.col("cid") / CANDIDATE_BATCH)
+    done = parts.groupBy(batch).applyInPandas(lambda pdf: _finish_batch(pdf, theta, fixed, m, prior), schema)
     table = done.toArrow()
     ll = np.full(len(theta), -np.inf)
     beta = np.zeros((len(theta), m + 1))
@@ -274,11 +262,12 @@ class PathFit:
 
 
 def fit_path_model(stats: DataFrame, m: int, prior: PathPrior = PathPrior(), seed: int = 4321,
-                   per_round: int = 768, max_rounds: int = 18, target_ess: float = 1000.0) -> PathFit:
-    """Adaptive importance sampling over the six hyperparameters (see the module docstring)."""
+                   per_round: int = 1536, max_rounds: int = 60, target_ess: float = 3000.0) -> PathFit:
+    """Adaptive importance sampling over the six hyperparameters (see the module docstring).
+
+    Raises ``RuntimeError`` if the target effective sample size is not reached."""
     rng = np.random.default_rng(seed)
     fixed = fixed_sums(stats, m)
-    rows = stats.count()
     y_var = max(fixed["syy"] / max(fixed["n"], 1.0), 1e-12)
     mean = np.array([math.log(0.05), math.log(2.0), 0.0, math.log(math.sqrt(y_var)), 0.3, math.log(2.0)])
     cov = np.diag([1.5, 2.0, 0.8, 0.7, 0.8, 2.0]) ** 2
@@ -289,7 +278,7 @@ def fit_path_model(stats: DataFrame, m: int, prior: PathPrior = PathPrior(), see
         z[:, 2] = np.clip(z[:, 2], -6.0, 6.0)
         z[:, 4] = np.clip(z[:, 4], -6.0, 6.0)
         theta = to_theta6(z)
-        ll, beta, bcov = candidate_paths(stats, theta, fixed, m, prior, rows)
+        ll, beta, bcov = candidate_paths(stats, theta, fixed, m, prior)
         lp = ll + log_prior6(z, prior)
         lp = np.where(np.isfinite(lp), lp, -np.inf)
         zs.append(z)
@@ -307,6 +296,8 @@ def fit_path_model(stats: DataFrame, m: int, prior: PathPrior = PathPrior(), see
         if ess >= target_ess and t >= 3:
             break
         mean, cov = next_proposal(allz, lw, per_round / 4.0)
+    else:
+        raise RuntimeError(f"effective sample size {fit.ess:.0f} of {target_ess:.0f} after {max_rounds} rounds")
     return fit
 
 

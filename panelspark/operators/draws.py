@@ -20,7 +20,8 @@ from panelspark.functions.stats import norm_ppf_np
 from panelspark.operators.describe import histogram
 from panelspark.operators.ranking import type7_percentile
 
-BRACKET = r"^([^\[]*)(\[([0-9]+)(,([0-9]+))?\])?$"
+#: Name before the first bracket, and up to two indexes; further ones stay in the variable's full name.
+BRACKET = r"^([^\[]*)(\[([0-9]+)(,([0-9]+))?.*)?$"
 
 
 def tidy_draws(draws: DataFrame, warmup: int = 0) -> DataFrame:

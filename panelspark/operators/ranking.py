@@ -16,13 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-POS = "_pos"
-
-#: Inputs up to this many rows take the single-task path (Spark's exact ``percentile`` aggregate or an
-#: unpartitioned window): one task holds at most this many values, a bounded few megabytes. Larger
-#: inputs take the range-partitioned path, whose work spreads over all tasks.
-SINGLE_TASK_LIMIT = 1_000_000
+from panelspark.session import materialize
 
+POS = "_pos"
 
 def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -52,10 +48,11 @@ def global_positions(
         .withColumn("_pid", F.spark_partition_id())
     )
     # monotonically_increasing_id numbers rows within a partition in iteration (sorted) order,
-    # with the partition index in the upper 31 bits.
-    ranged = ranged.withColumn(
+    # with the partition index in the upper 31 bits. Both numbers are written with the rows: counting
+    # and numbering then read one and the same partitioning, whatever Spark recomputes or reuses.
+    ranged = materialize(ranged.withColumn(
         "_rec", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)
-    )
+    ).drop("_spread"), "positions")
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     # Bounded by the partition count: a window over it is a tiny single task.
     offsets = counts.select(
@@ -65,18 +62,10 @@ def global_positions(
     return (
         ranged.join(F.broadcast(offsets), "_pid")
         .withColumn(name, F.col("_before") + F.col("_rec") + 1)
-        .drop("_pid", "_rec", "_before", "_spread")
+        .drop("_pid", "_rec", "_before")
     )
 
 
-def _positions_by_size(df: DataFrame, col: str, num_partitions: int | None = None) -> DataFrame:
-    """Positions by ``col``: an unpartitioned ``row_number`` window when the input is at most
-    :data:`SINGLE_TASK_LIMIT` rows (checked with a count), else :func:`global_positions`."""
-    if df.count() <= SINGLE_TASK_LIMIT:
-        return df.withColumn(POS, F.row_number().over(Window.orderBy(F.col(col))).cast("long"))
-    return global_positions(df, [col], num_partitions)
-
-
 def quantile_positions(n: Column, p: float) -> tuple[Column, Column, Column]:
     """Lower and upper order-statistic positions and the interpolation weight for ``1 + p (n - 1)``."""
     h = F.lit(1.0) + F.lit(float(p)) * (n - F.lit(1))
@@ -92,16 +81,13 @@ def exact_quantiles(
     """One-row DataFrame: ``n`` (non-NULL values) and one column per probability.
 
     Quantiles interpolate linearly between sorted values at position ``1 + p (n - 1)``; NULL when
-    there are no values. The whole computation is one lazy plan: positions, a scalar count, and a
+    there are no values. Positions are written once; a scalar count and a
     filter that keeps at most two rows per probability before the final aggregate.
     """
     names = list(names) if names else [f"q{p}" for p in probs]
     values = df.select(F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    if values.count() <= SINGLE_TASK_LIMIT:
-        agg = values.agg(F.count(F.lit(1)).alias("n"), type7_percentile("_v", probs).alias("_q"))
-        return agg.select("n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
-    n = values.select(F.count(F.lit(1))).scalar()
     pos = global_positions(values, ["_v"], num_partitions)
+    n = pos.select(F.count(F.lit(1))).scalar()
     wanted = []
     parts = []
     for p in probs:
@@ -130,7 +116,7 @@ def average_rank(df: DataFrame, col: str, name: str = "rank", num_partitions: in
     floating aggregate that could be recomputed with different rounding).
     """
     base = df.where(F.col(col).isNotNull())
-    pos = _positions_by_size(base.select(F.col(col).alias("_v")), "_v", num_partitions)
+    pos = global_positions(base.select(F.col(col).alias("_v")), ["_v"], num_partitions)
     blocks = pos.groupBy("_v").agg(((F.min(POS) + F.max(POS)) / 2.0).alias(name))
     return df.join(blocks, df[col].eqNullSafe(blocks["_v"]) & df[col].isNotNull(), "left").drop("_v")
 
@@ -138,7 +124,7 @@ def average_rank(df: DataFrame, col: str, name: str = "rank", num_partitions: in
 def count_at_or_below(df: DataFrame, col: str, name: str = "c", num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the number of rows whose ``col`` is less than or equal to the row's own value."""
     base = df.where(F.col(col).isNotNull())
-    pos = _positions_by_size(base.select(F.col(col).alias("_v")), "_v", num_partitions)
+    pos = global_positions(base.select(F.col(col).alias("_v")), ["_v"], num_partitions)
     blocks = pos.groupBy("_v").agg(F.max(POS).alias(name))
     return df.join(blocks, df[col] == blocks["_v"], "left").drop("_v")
 
@@ -150,7 +136,7 @@ def dense_ids(df: DataFrame, key: str, name: str = "id", num_partitions: int | N
     and joined back on the key.
     """
     keys = df.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    ids = _positions_by_size(keys, "_k", num_partitions).select("_k", F.col(POS).cast("int").alias(name))
+    ids = global_positions(keys, ["_k"], num_partitions).select("_k", F.col(POS).cast("int").alias(name))
     return df.join(ids, df[key] == ids["_k"], "left").drop("_k")
 
 

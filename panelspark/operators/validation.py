@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 from panelspark.operators.ranking import POS, global_positions
 
 
-def assign_folds(df: DataFrame, k: int = 10, seed: int = 3597, name: str = "fold") -> DataFrame:
+def assign_folds(df: DataFrame, key: Sequence[str], k: int = 10, seed: int = 90_417, name: str = "fold") -> DataFrame:
     """Row-level random folds 1..k whose sizes differ by at most one.
 
-    Rows are ordered by a seeded hash of their content (ties broken by the content itself) and dealt
-    round-robin, so the assignment depends only on the seed and the rows, not on partitioning.
-    Exact copies of a row are interchangeable, so which copy gets which fold does not change the output.
+    Rows are ordered by a seeded hash of their ``key`` and dealt round-robin, so the assignment depends
+    only on the seed and the keys. Columns derived from floating-point sums stay out of it: their last
+    bits change with the order of summation, and so with partitioning.
     """
-    cols = [F.col(c) for c in df.columns]
-    keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), *cols))
-    pos = global_positions(keyed, ["_h", *df.columns])
+    keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in key]))
+    pos = global_positions(keyed, ["_h", *key])
     return pos.withColumn(name, (F.pmod(F.col(POS) - 1, F.lit(k)) + 1).cast("int")).drop("_h", POS)
 
 

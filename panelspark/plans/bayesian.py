@@ -14,7 +14,7 @@ from panelspark.operators import bayes as B
 from panelspark.operators.describe import regression_metrics
 from panelspark.operators.ols import regression_stats
 from panelspark.operators.ranking import grouped_exact_quantiles
-from panelspark.plans.crossval import ROW_KEY, firm_ols_predictions, panel_with_folds
+from panelspark.plans.crossval import ROW_KEY, firm_ols_predictions, folded_panel
 from panelspark.plans.estimation import firm_fits
 from panelspark.plans.report import publish, resumable_fold_batch
 from panelspark.plans.sample import SampleTables
@@ -95,7 +95,8 @@ def describe_sets(long: DataFrame, order: list[str]) -> DataFrame:
     vals = long.where(F.col("value").isNotNull())
     mom = vals.groupBy("var").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
     qs = grouped_exact_quantiles(vals, ["var"], "value", probs, names)
-    out = mom.join(qs, "var")
+    out = mom.join(qs, "var").join(mom.sparkSession.createDataFrame([(v,) for v in order], "var string"), "var", "right")
+    out = out.withColumn("n", F.coalesce("n", F.lit(0)))
     rank = F.array_position(F.array(*[F.lit(v) for v in order]), F.col("var"))
     return out.orderBy(rank).select(*DESCRIBE_COLUMNS)
 
@@ -360,7 +361,7 @@ def prior_predictive_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def cv_hierarchical_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Out-of-fold posterior predictions, written fold by fold; a restart skips finished folds."""
-    folded = panel_with_folds(_sample(spark, path).panel)
+    folded = folded_panel(spark, path)
     out = resumable_fold_batch(spark, path, "cv_hierarchical_predictions", range(1, 11),
                                lambda missing: hierarchical_cv_folds(folded, missing))
     return out.select(*ROW_KEY, "firm_id", "fold", "ret_dm", "posterior_mean", "posterior_median", "posterior_sd",
@@ -369,7 +370,7 @@ def cv_hierarchical_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 def cv_model_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Out-of-fold posterior predictions; accuracy of both models."""
-    folded = panel_with_folds(_sample(spark, path).panel)
+    folded = folded_panel(spark, path)
     bayes = resumable_fold_batch(spark, path, "cv_hierarchical_predictions", range(1, 11),
                                  lambda missing: hierarchical_cv_folds(folded, missing))
     return publish(spark, path, "cv_model_metrics", model_metrics(bayes, firm_ols_predictions(folded)))

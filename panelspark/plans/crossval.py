@@ -11,13 +11,13 @@ from panelspark.session import materialize
 from panelspark.sources.tables import VendorTables
 
 FOLDS = 10
-SEED = 3597
+SEED = 90_417
 ROW_KEY = ["ticker", "permno", "fpend_date", "ea_date"]
 
 
 def panel_with_folds(panel: DataFrame, k: int = FOLDS, seed: int = SEED) -> DataFrame:
     """The estimation panel with a ``fold`` column (written, as every model reads it)."""
-    return materialize(assign_folds(panel, k, seed), "panel_folds")
+    return materialize(assign_folds(panel, ROW_KEY, k, seed), "panel_folds")
 
 
 def firm_ols_predictions(folded: DataFrame) -> DataFrame:
@@ -29,20 +29,26 @@ def firm_ols_predictions(folded: DataFrame) -> DataFrame:
     return joined.select(*ROW_KEY, "firm_id", "fold", "ret_dm", pred.alias("ols_pred"))
 
 
-def _folded(spark: SparkSession, path: str) -> DataFrame:
-    return panel_with_folds(SampleTables(VendorTables(spark, path)).panel)
+def folded_panel(spark: SparkSession, path: str) -> DataFrame:
+    """The folded panel of the run folder: drawn once, then read back by every job and every restart."""
+    from panelspark.plans.report import is_complete, report_dir
+
+    stored = f"{report_dir(spark, path)}/parquet/panel_folds"
+    if not is_complete(spark, stored):
+        assign_folds(SampleTables(VendorTables(spark, path)).panel, ROW_KEY, FOLDS, SEED).write.mode("overwrite").parquet(stored)
+    return spark.read.parquet(stored)
 
 
 def cv_fold_assignment(spark: SparkSession, path: str) -> DataFrame:
     """Balanced seeded folds; out-of-fold per-firm least-squares predictions."""
-    return _folded(spark, path).select(*ROW_KEY, "firm_id", "fold")
+    return folded_panel(spark, path).select(*ROW_KEY, "firm_id", "fold")
 
 
 def cv_firm_ols_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Out-of-fold least-squares predictions, written fold by fold; a restart skips finished folds."""
     from panelspark.plans.report import resumable_fold_batch
 
-    preds = firm_ols_predictions(_folded(spark, path))
+    preds = firm_ols_predictions(folded_panel(spark, path))
     out = resumable_fold_batch(spark, path, "cv_firm_ols_predictions", range(1, FOLDS + 1),
                                lambda missing: preds.where(F.col("fold").isin(*missing)))
     return out.select(*ROW_KEY, "firm_id", "fold", "ret_dm", "ols_pred")

@@ -109,10 +109,11 @@ def latest_forecasts(forecasts: DataFrame, link_tickers: DataFrame, min_count: i
     f = forecasts.where(
         (F.col("fpi") == NEXT_QUARTER) & (F.col("measure") == "EPS") & (F.col("usfirm") == 1)
         & (F.col("report_curr") == "USD") & (F.col("anndats") < F.col("fpedats")) & _in_window("fpedats")
-    ).join(link_tickers, "ticker", "left_semi")
+    )
+    # Reduced to one row per analyst and quarter before anything is dealt by ticker alone.
     last = f.groupBy("ticker", "fpedats", "estimator").agg(
         F.max(F.struct("anndats", "anntims", "value", "pdf")).alias("_last")
-    )
+    ).join(link_tickers, "ticker", "left_semi")
     # After the reduction a (ticker, quarter) holds one row per analyst: a small window.
     counted = last.withColumn("num_forecasts", F.count(F.lit(1)).over(Window.partitionBy("ticker", "fpedats")))
     kept = counted.where(F.col("num_forecasts") >= min_count)

@@ -197,11 +197,11 @@ def run_estimation_report(spark: SparkSession, tables_path: str, out_dir: str,
 
 #: Panel labels of the first results table, in order.
 PANELS = (
-    ("tab1-panA", "Panel A: Sample descriptive statistics"),
-    ("tab1-panB", "Panel B: Prior simulation check"),
-    ("tab1-panC", "Panel C: ERC estimate comparison"),
-    ("tab1-panD", "Panel D: Posterior of main model parameters"),
-    ("tab1-panE", "Panel E: Posterior of time-varying model parameters"),
+    ("tab1-panA", "A. Event sample"),
+    ("tab1-panB", "B. Returns implied by the priors"),
+    ("tab1-panC", "C. Pooled and separate slope estimates"),
+    ("tab1-panD", "D. Partially pooled model"),
+    ("tab1-panE", "E. Model with a yearly slope path"),
 )
 
 

@@ -2,8 +2,9 @@
 
 Landing reads each table with its declared schema, turns NaN into NULL and appends the rows as a
 new ``snapshot=<id>`` partition of the landed table. A snapshot becomes visible only when Spark's
-commit protocol finishes the write, and readers take the newest snapshot, so a failed or stopped
-landing never replaces the previous table and nothing is ever deleted.
+commit protocol finishes the write of every table and a record of the snapshot is added; readers take the
+newest recorded snapshot, so a failed or stopped landing never replaces the previous tables and nothing
+is ever deleted.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ RANGE_COLUMNS = {
 }
 
 
+#: Folder of a landing area with one record for each snapshot that has all its tables.
+COMMITS = "snapshots"
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, properties: dict | None = None,
                     num_partitions: int = 64) -> DataFrame:
     """Read one vendor table over JDBC with its declared schema.
@@ -32,17 +37,21 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, proper
     Tables with a numeric key are split into ``num_partitions`` parallel range reads between the
     key's minimum and maximum (found with one small query); the rest are read in one pass.
     """
-    props = dict(properties or {})
-    reader = spark.read.format("jdbc").option("url", url).options(**props)
+    def load(options: dict) -> DataFrame:
+        # A reader keeps its options, and Spark refuses a query beside a table: each load has its own.
+        return spark.read.format("jdbc").options(url=url, **(properties or {}), **options).load()
+
     col = RANGE_COLUMNS.get(name)
-    if col:
-        bounds = reader.option("query", f"SELECT MIN({col}) AS lo, MAX({col}) AS hi FROM {table}").load().collect()[0]
-        if bounds["lo"] is not None:
-            df = (reader.option("dbtable", table).option("partitionColumn", col)
-                  .option("lowerBound", int(bounds["lo"])).option("upperBound", int(bounds["hi"]) + 1)
-                  .option("numPartitions", num_partitions).load())
-            return nan_to_null(conform(df, SCHEMAS[name]))
-    return nan_to_null(conform(reader.option("dbtable", table).load(), SCHEMAS[name]))
+    bounds = load({"query": f"SELECT MIN({col}) AS lo, MAX({col}) AS hi FROM {table}"}).collect()[0] if col else None
+    return nan_to_null(conform(load(table_options(table, col, bounds, num_partitions)), SCHEMAS[name]))
+
+
+def table_options(table: str, column: str | None, bounds, num_partitions: int) -> dict:
+    """Reader options for one table: split by ``column`` between its ``bounds`` (lowest, highest) if it has any."""
+    if bounds is None or bounds[0] is None:
+        return {"dbtable": table}
+    return {"dbtable": table, "partitionColumn": column, "lowerBound": int(bounds[0]), "upperBound": int(bounds[1]) + 1,
+            "numPartitions": num_partitions}
 
 
 def read_parquet_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,10 +72,15 @@ def land_table(df: DataFrame, landing: str, name: str, snapshot: str) -> None:
 
 
 def read_landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """The newest complete snapshot of a landed table (partition pruning keeps the scan to it)."""
-    full = spark.read.parquet(f"{landing.rstrip('/')}/{name}")
-    latest = full.select(F.max("snapshot")).scalar()
-    return full.where(F.col("snapshot") == latest).drop("snapshot")
+    """A landed table of the newest recorded snapshot (partition pruning keeps the scan to it)."""
+    latest = spark.read.schema("snapshot string").json(f"{landing.rstrip('/')}/{COMMITS}").agg(F.max("snapshot")).first()[0]
+    return _landed(spark, landing, name, latest)
+
+
+def _landed(spark: SparkSession, landing: str, name: str, snapshot: str) -> DataFrame:
+    """One snapshot of a table, by its declared schema: an empty table has no files to infer one from."""
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField("snapshot", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{landing.rstrip('/')}/{name}").where(F.col("snapshot") == snapshot).drop("snapshot")
 
 
 def snapshot_tables(spark: SparkSession, read, landing: str, tables=VENDOR_TABLES) -> DataFrame:
@@ -78,8 +92,8 @@ def snapshot_tables(spark: SparkSession, read, landing: str, tables=VENDOR_TABLE
         df = read(name)
         rows_read = df.count()
         land_table(df, landing, name, snap)
-        written = spark.read.parquet(f"{landing.rstrip('/')}/{name}").where(F.col("snapshot") == snap).count()
-        out.append((name, int(rows_read), int(written)))
+        out.append((name, int(rows_read), int(_landed(spark, landing, name, snap).count())))
+    spark.createDataFrame([(snap,)], "snapshot string").write.mode("append").json(f"{landing.rstrip('/')}/{COMMITS}")
     schema = T.StructType([T.StructField("table", T.StringType()), T.StructField("rows_read", T.LongType()),
                            T.StructField("rows_written", T.LongType())])
     return spark.createDataFrame(out, schema)
@@ -134,8 +148,12 @@ def snapshot_source_tables(spark: SparkSession, path: str) -> DataFrame:
 
 
 def validate_source_tables(spark: SparkSession, path: str) -> DataFrame:
-    """Violation counts of the vendor tables in a folder, read as stored (NaN counted as missing)."""
-    return validate_tables(lambda name: conform(spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet"), SCHEMAS[name]))
+    """Land the vendor tables of a folder, count rule violations in the landed tables (a landed NaN is
+    missing), and write the counts beside them as the table ``violations``."""
+    landing = f"{output_root(spark).rstrip('/')}/landing-{uuid.uuid4().hex[:12]}"
+    snapshot_tables(spark, lambda name: read_parquet_extract(spark, path, name), landing)
+    validate_tables(lambda name: read_landed(spark, landing, name)).write.parquet(f"{landing}/violations")
+    return spark.read.parquet(f"{landing}/violations")
 
 
 def _validate_sql() -> str:

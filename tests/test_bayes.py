@@ -119,7 +119,7 @@ def test_path_model_marginal_matches_dense_gaussian():
         fixed["ztz"][t, t] += r.sxx
         fixed["zty"][0] += r.sy
         fixed["zty"][t] += r.sxy
-    out = P._finish_candidate(parts, theta, fixed, m, prior)
+    out = P._finish_batch(parts, theta, fixed, m, prior)
     t1, t2, r, s, rho, sd_t = theta[0]
     sig_b = np.array([[t1 * t1, r * t1 * t2], [r * t1 * t2, t2 * t2]])
     path_cov = np.linalg.inv(P.path_precision(rho, sd_t, m))

@@ -27,8 +27,8 @@ def test_link_scores_special_tickers_nesting_and_reused_ticker(spark):
         ("DIFF", "33333333", "OLD NAME", D(1990, 1, 1), 1),
         ("AB/1", "44444444", "CLASS B", D(1990, 1, 1), 1),
         ("FOR", "55555555", "FOREIGN", D(1990, 1, 1), 0),
-        ("G", "66666666", "GREY CP", D(1976, 1, 15), 1), ("G", "66666666", "GREY CP", D(1991, 5, 16), 1),
-        ("G", "77777777", "DIAL CORPORATION", D(1996, 9, 19), 1), ("G", "77777777", "DIAL CORPORATION", D(2000, 2, 17), 1),
+        ("QVX", "66666666", "QUILL VANE", D(1988, 3, 3), 1), ("QVX", "66666666", "QUILL VANE", D(1994, 7, 7), 1),
+        ("QVX", "77777777", "OSTREL MILLS", D(2001, 4, 5), 1), ("QVX", "77777777", "OSTREL MILLS", D(2006, 8, 9), 1),
         ("NST", "88888888", "NEST", D(1990, 1, 1), 1), ("NST", "88888888", "NEST", D(2000, 1, 1), 1),
         ("NST", "99999999", "NEST", D(1992, 1, 1), 1), ("NST", "99999999", "NEST", D(1995, 1, 1), 1),
     ])
@@ -38,8 +38,8 @@ def test_link_scores_special_tickers_nesting_and_reused_ticker(spark):
         (3, "33333333", "NEW NAME", D(2001, 1, 1), D(2002, 1, 1)),          # disjoint, other name: score 2
         (4, "44444444", "CLASS B", D(1990, 1, 1), D(1999, 1, 1)),
         (5, "55555555", "FOREIGN", D(1990, 1, 1), D(1999, 1, 1)),
-        (19721, "66666666", "GREY DIAL", D(1968, 1, 2), D(1996, 8, 15)),
-        (83821, "77777777", "DIAL CORP NEW", D(1996, 8, 16), D(2004, 3, 29)),
+        (61, "66666666", "QUILL VANE INC", D(1987, 1, 5), D(1999, 12, 30)),
+        (72, "77777777", "OSTREL MILLS CO", D(2000, 10, 2), D(2009, 2, 27)),
         (8, "88888888", "NEST", D(1990, 1, 1), D(2000, 1, 1)),
         (9, "99999999", "NEST", D(1990, 1, 1), D(2000, 1, 1)),
     ])
@@ -51,15 +51,15 @@ def test_link_scores_special_tickers_nesting_and_reused_ticker(spark):
     assert ("AB/1", 4) not in kept and ("DIFF", 3) not in kept
     # the second NST span (1992-1995) lies inside the first (1990-2000) and is dropped
     assert ("NST", 8) in kept and ("NST", 9) not in kept
-    assert {("G", 19721), ("G", 83821)} <= kept
+    assert {("QVX", 61), ("QVX", 72)} <= kept
     links = spark.createDataFrame([
-        ("005342", 19721, "01", "LC", "P", 1, D(1962, 1, 31), D(2004, 6, 30)),
-        ("063500", 83821, "01", "LC", "P", 1, D(1996, 8, 16), D(2004, 3, 29)),
+        ("900061", 61, "01", "LC", "P", 1, D(1986, 2, 3), D(2003, 5, 5)),
+        ("900072", 72, "01", "LC", "P", 1, D(2000, 10, 2), D(2009, 2, 27)),
         ("000001", 1, "01", "NR", "P", 1, D(1990, 1, 1), None),              # unusable link type
         ("000002", 2, "01", "LU", "C", 0, None, None),                       # unknown start: kept
     ], SCHEMAS["company_links"])
     chained = {(r["ticker"], r["permno"], r["gvkey"]): r for r in chain_links(links, clean).collect()}
-    assert set(chained) == {("G", 19721, "005342"), ("G", 83821, "063500"), ("SAME", 2, "000002")}
+    assert set(chained) == {("QVX", 61, "900061"), ("QVX", 72, "900072"), ("SAME", 2, "000002")}
     assert chained[("SAME", 2, "000002")]["linkenddt"] == D(2030, 6, 30)
 
 

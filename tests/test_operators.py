@@ -66,18 +66,17 @@ def test_positions_are_a_permutation_in_order(spark):
     assert ordered == sorted(ordered)
 
 
-@pytest.fixture(params=["single_task", "distributed"])
-def order_path(request, monkeypatch):
-    """Run order-statistic tests on both the small-input path and the range-partitioned path."""
-    from panelspark.operators import ranking
-
-    if request.param == "distributed":
-        monkeypatch.setattr(ranking, "SINGLE_TASK_LIMIT", 0)
-    return request.param
+def test_positions_do_not_rely_on_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = global_positions(spark.range(20_000).select((F.col("id") % 777).alias("v")), ["v"], 7)
+        assert rows.agg(F.countDistinct("_pos"), F.min("_pos"), F.max("_pos")).first()[:] == (20_000, 1, 20_000)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 @pytest.mark.parametrize("n", [1, 2, 5, 101])
-def test_exact_quantiles_match_numpy_type7(spark, n, order_path):
+def test_exact_quantiles_match_numpy_type7(spark, n):
     rng = np.random.default_rng(n)
     vals = rng.normal(size=n)
     df = spark.createDataFrame([(float(v),) for v in vals] + [(None,)], "v double")
@@ -101,7 +100,7 @@ def test_grouped_quantiles_match_numpy(spark):
         assert got[g]["b"] == pytest.approx(np.quantile(vals, 0.5), abs=1e-12)
 
 
-def test_average_rank_ties_and_counts(spark, order_path):
+def test_average_rank_ties_and_counts(spark):
     df = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 2.0), ("d", 5.0), ("e", None)], "k string, v double")
     ranks = {r["k"]: r["rank"] for r in average_rank(df, "v").collect()}
     assert ranks == {"a": 1.0, "b": 2.5, "c": 2.5, "d": 4.0, "e": None}
@@ -109,7 +108,7 @@ def test_average_rank_ties_and_counts(spark, order_path):
     assert counts == {"a": 1, "b": 3, "c": 3, "d": 4, "e": None}
 
 
-def test_dense_ids_binary_order(spark, order_path):
+def test_dense_ids_binary_order(spark):
     df = spark.createDataFrame([("b",), ("a",), ("B",), ("b",), ("É",)], "t string")
     ids = {r["t"]: r["id"] for r in dense_ids(df, "t").collect()}
     assert ids == {"B": 1, "a": 2, "b": 3, "É": 4}

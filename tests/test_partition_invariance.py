@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark.operators import bayes as B
 from panelspark.operators.ranking import exact_quantiles, global_positions
@@ -19,7 +20,10 @@ def _frame(spark, parts: int):
 
 def test_folds_do_not_depend_on_partitioning(spark):
     def folds(parts):
-        out = assign_folds(_frame(spark, parts), k=10, seed=7).collect()
+        # A mean over all rows: its last bits follow the order of summation, which must not move a row.
+        df = _frame(spark, parts)
+        df = df.withColumn("dm", F.col("AbEvRet") - df.agg(F.avg("AbEvRet")).first()[0] * (1 + parts * 1e-15))
+        out = assign_folds(df, ["firm_id", "earn_surp"], k=10, seed=7).collect()
         return sorted((r["firm_id"], r["earn_surp"], r["AbEvRet"], r["fold"]) for r in out)
 
     a, b = folds(1), folds(7)
@@ -29,10 +33,7 @@ def test_folds_do_not_depend_on_partitioning(spark):
 
 
 @pytest.mark.parametrize("parts", [1, 3, 11])
-def test_positions_and_quantiles_do_not_depend_on_partitioning(spark, parts, monkeypatch):
-    from panelspark.operators import ranking
-
-    monkeypatch.setattr(ranking, "SINGLE_TASK_LIMIT", 0)
+def test_positions_and_quantiles_do_not_depend_on_partitioning(spark, parts):
     df = _frame(spark, parts)
     pos = sorted((r["AbEvRet"], r["_pos"]) for r in global_positions(df.select("AbEvRet"), ["AbEvRet"], 4).collect())
     assert [p for _, p in pos] == list(range(1, len(pos) + 1))
