@@ -1,6 +1,6 @@
 """Maximal repeats of byte strings from an enhanced suffix array.
 
-All suffixes of at least the wanted length are sorted; neighbours' common prefixes form a tree of intervals,
+Suffixes of at least the wanted length are sorted; neighbours' common prefixes form a tree of intervals,
 walked with a stack. An interval is a maximal repeat if its occurrences are not all preceded by the same
 byte: otherwise the repeat one byte to the left has the same occurrences and is longer.
 """
@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from panelspark.llm.words import mix, span_hashes
+
 
 @dataclass
 class Repeats:
@@ -53,16 +55,12 @@ def maximal_repeats(data: np.ndarray, offsets: np.ndarray, groups: np.ndarray, l
     none = np.zeros(0, np.int64)
     if not len(at):
         return Repeats(none, none, none, none)
-    head = np.zeros(len(data) + reach + 8, np.uint64)
-    head[: len(data)] = data
-    for step in (1, 2, 4):  # eight bytes as one number, the first byte highest
-        head[:-step] = (head[:-step] << np.uint64(8 * step)) | head[step:]
-    words = [head[at + k] for k in range(0, least - 7, 8)] + [head[at + least - 8]]
-    order = np.lexsort([*words[::-1], groups[text[at]]])
-    at, same = at[order], np.ones(len(at) - 1, bool)
-    for word in words:
-        same &= word[order][1:] == word[order][:-1]
-    same &= groups[text[at[1:]]] == groups[text[at[:-1]]]
+    # Suffixes that share their first bytes come together by a fingerprint of these.
+    prefix = mix(span_hashes(data, at, at + least, fold_case=False) ^ mix(groups[text[at]].view(np.uint64)))
+    order = np.argsort(prefix, kind="stable")
+    at, prefix = at[order], prefix[order]
+    same = prefix[1:] == prefix[:-1]
+    del prefix
 
     before = np.where(at == offsets[text[at]], -1, data[at - 1].astype(np.int64))
     run = np.append(0, np.cumsum(~same))
@@ -72,15 +70,15 @@ def maximal_repeats(data: np.ndarray, offsets: np.ndarray, groups: np.ndarray, l
     at, before, run = (x[(varied & (np.diff(np.append(begin, len(order))) > 1))[run]] for x in (at, before, run))
     if not len(at):
         return Repeats(none, none, none, none)
-    # The few suffixes left are sorted and compared over their whole reach.
-    left = np.minimum(offsets[text[at] + 1] - at, reach)
-    window = np.zeros((len(at), reach), np.int16)
-    inside = np.arange(reach) < left[:, None]
-    window[inside] = data[(at[:, None] + np.arange(reach))[inside]] + np.int16(1)
-    order = np.lexsort([*window[:, ::-1].T[: reach - least], run])
+    # The suffixes left are sorted and compared by the bytes after those.
+    padded = np.zeros(len(data) + reach, np.int16)
+    padded[: len(data)] = data + np.int16(1)
+    window = np.lib.stride_tricks.sliding_window_view(padded, reach - least)[at + least]
+    window *= np.arange(least, reach) < (offsets[text[at] + 1] - at)[:, None]
+    order = np.lexsort([*window[:, ::-1].T, run])
     at, before, run, window = at[order], before[order], run[order], window[order]
     equal = (window[1:] == window[:-1]) & (window[1:] > 0)
-    common = np.append(0, np.where(run[1:] == run[:-1], np.where(equal.all(1), reach, equal.argmin(1)), 0))
+    common = np.append(0, np.where(run[1:] == run[:-1], least + np.where(equal.all(1), reach - least, equal.argmin(1)), 0))
     changes = np.append(0, np.cumsum((before[1:] != before[:-1]) | (before[1:] < 0)))
     found = np.array([r for r in _walk(common, least) if changes[r[2]] > changes[r[1]]], np.int64).reshape(-1, 3)
     return Repeats(at, found[:, 0], found[:, 1], found[:, 2])
