@@ -38,7 +38,7 @@ LEAST, ANCHOR = 50, 20
 #: Text bytes whose block records share a bucket, and packed bytes of spans sent to every executor at most.
 BUCKET_BYTES, BROADCAST_BYTES = 8 << 20, 32 << 20
 #: Bytes of blocks that are compared in one step; the blocks of one anchor stay together.
-STEP_BYTES = 1 << 19
+STEP_BYTES = 1 << 18
 
 _RECORD = {"key": np.int64, "block": np.int64, "doc": np.int64, "start": np.int32, "size": np.int32}
 _PACKED = "bucket long, " + ", ".join(f"{c} binary" for c in _RECORD)
@@ -157,10 +157,10 @@ def _spans_by_document(rows: pd.DataFrame) -> pd.DataFrame:
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bytes of the blocks to compare."""
     for batch in batches:
-        for doc, text, packed in zip(*(c.to_pylist() for c in batch.columns)):
-            raw, blocks = (text or "").encode(), np.frombuffer(packed, np.int64).reshape(-1, 3)
+        for doc, text, packed in zip(*batch.columns):
+            raw, blocks = text.as_py().encode(), np.frombuffer(packed.as_py(), np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(blocks[:, 0]), pa.array(np.full(len(blocks), doc)), pa.array(blocks[:, 1]), pa.array([raw[a : a + n] for _, a, n in blocks.tolist()], pa.binary())],
+                [pa.array(blocks[:, 0]), pa.array(np.full(len(blocks), doc.as_py())), pa.array(blocks[:, 1]), pa.array([raw[a : a + n] for _, a, n in blocks.tolist()], pa.binary())],
                 ["key", "doc_id", "start", "bytes"])
 
 

@@ -14,6 +14,9 @@ import numpy as np
 
 from panelspark.llm.words import mix, span_hashes
 
+#: Suffixes that are sorted and compared at a time; those with equal first bytes stay together.
+STEP_SUFFIXES = 1 << 15
+
 
 @dataclass
 class Repeats:
@@ -70,15 +73,22 @@ def maximal_repeats(data: np.ndarray, offsets: np.ndarray, groups: np.ndarray, l
     at, before, run = (x[(varied & (np.diff(np.append(begin, len(order))) > 1))[run]] for x in (at, before, run))
     if not len(at):
         return Repeats(none, none, none, none)
-    # The suffixes left are sorted and compared by the bytes after those.
+    # The suffixes left are sorted and compared by the bytes after those, some groups of equal first bytes at a time.
     padded = np.zeros(len(data) + reach, np.int16)
     padded[: len(data)] = data + np.int16(1)
-    window = np.lib.stride_tricks.sliding_window_view(padded, reach - least)[at + least]
-    window *= np.arange(least, reach) < (offsets[text[at] + 1] - at)[:, None]
-    order = np.lexsort([*window[:, ::-1].T, run])
-    at, before, run, window = at[order], before[order], run[order], window[order]
-    equal = (window[1:] == window[:-1]) & (window[1:] > 0)
-    common = np.append(0, np.where(run[1:] == run[:-1], least + np.where(equal.all(1), reach - least, equal.argmin(1)), 0))
-    changes = np.append(0, np.cumsum((before[1:] != before[:-1]) | (before[1:] < 0)))
-    found = np.array([r for r in _walk(common, least) if changes[r[2]] > changes[r[1]]], np.int64).reshape(-1, 3)
-    return Repeats(at, found[:, 0], found[:, 1], found[:, 2])
+    windows = np.lib.stride_tricks.sliding_window_view(padded, reach - least)
+    room = offsets[text[at] + 1] - at
+    bounds = np.append(np.flatnonzero(np.append(True, run[1:] != run[:-1])), len(at))
+    cuts = bounds[np.unique(np.append(np.searchsorted(bounds, np.arange(0, len(at), STEP_SUFFIXES)), len(bounds) - 1))]
+    found = []
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        window = windows[at[a:b] + least] * (np.arange(least, reach) < room[a:b, None])
+        order = np.lexsort([*window[:, ::-1].T, run[a:b]])
+        window, runs, left = window[order], run[a:b][order], before[a:b][order]
+        at[a:b] = at[a:b][order]
+        equal = (window[1:] == window[:-1]) & (window[1:] > 0)
+        common = np.append(0, np.where(runs[1:] == runs[:-1], least + np.where(equal.all(1), reach - least, equal.argmin(1)), 0))
+        changes = np.append(0, np.cumsum((left[1:] != left[:-1]) | (left[1:] < 0)))
+        found += [(n, a + i, a + j) for n, i, j in _walk(common, least) if changes[j] > changes[i]]
+    lengths, first, last = np.array(found, np.int64).reshape(-1, 3).T
+    return Repeats(at, lengths, first, last)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled by one vectorised step; a longer document forms a step of its own.
-STEP_BYTES = 2 << 20
+STEP_BYTES = 1 << 20
 
 #: Bytes that separate words when punctuation is ignored: ASCII other than letters and digits.
 NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from panelspark.llm import suffix_intervals
 from panelspark.llm.components import components
 from panelspark.llm.near_copies import drop_near_copies, near_copy_groups
 from panelspark.llm.repeated_bytes import remove_repeats
@@ -119,3 +120,19 @@ def test_empty_tables_give_empty_results(spark, run):
 
 def test_empty_vector_table(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_repeats_do_not_depend_on_the_size_of_steps(monkeypatch):
+    """Strings over two letters repeat a lot; comparing few suffixes at a time finds the same repeats."""
+    draw = np.random.default_rng(5)
+    data = draw.integers(97, 99, 4000).astype(np.uint8)
+    data[2000:2300] = data[100:400]
+    offsets, groups = np.arange(0, 4001, 200), np.zeros(20, np.int64)
+
+    def occurrences() -> set[tuple[int, frozenset[int]]]:
+        found = suffix_intervals.maximal_repeats(data, offsets, groups, 8)
+        return {(n, frozenset(found.suffixes[a : b + 1].tolist())) for n, a, b in zip(found.lengths, found.first, found.last)}
+
+    whole = occurrences()
+    monkeypatch.setattr(suffix_intervals, "STEP_SUFFIXES", 10)
+    assert len(whole) > 100 and occurrences() == whole
