@@ -36,7 +36,7 @@ from panelspark.session import materialize, ship_package
 
 LEAST, ANCHOR = 50, 20
 #: Text bytes whose block records share a bucket, and packed bytes of spans sent to every executor at most.
-BUCKET_BYTES, BROADCAST_BYTES = 8 << 20, 32 << 20
+BUCKET_BYTES, BROADCAST_BYTES = 4 << 20, 32 << 20
 #: Bytes of blocks that are compared in one step; the blocks of one anchor stay together.
 STEP_BYTES = 1 << 18
 
@@ -206,18 +206,29 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return found.where("octet_length(spans) > 0").select("doc_id", "spans").join(pieces, "doc_id", "full")
 
 
-def _cut(text: pa.Array, spans: pa.Array, pieces: pa.Array) -> pa.Array:
-    out = []
-    for t, packed, more in zip(text.to_pylist(), spans.to_pylist(), pieces.to_pylist()):
-        raw = (t or "").encode()
-        found = np.concatenate([np.frombuffer(packed or b"", np.int64).reshape(-1, 2), np.array([(p["start"], p["end"]) for p in more or []], np.int64).reshape(-1, 2)])
-        found = np.minimum(found[found[:, 0] < len(raw)], len(raw))
-        _, a, b = merged_spans(np.zeros(len(found), np.int64), found[:, 0], found[:, 1])
-        kept = b"".join(raw[i:j] for i, j in zip([0, *b.tolist()], [*a.tolist(), len(raw)]))
-        out.append((len(raw), int((b - a).sum()), len(a), hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
-    names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
-    columns = zip(*out) if out else [[]] * len(names)
-    return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.string()] * 2)], names)
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the spans out of each text; results leave in batches of about ``STEP_BYTES`` of text."""
+
+    def packed(out: list[tuple]) -> pa.RecordBatch:
+        types = [pa.int64()] * 4 + [pa.string()] * 2
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+
+    for batch in batches:
+        out, size = [], 0
+        for row in zip(*batch.columns):
+            doc, text, spans, pieces = (x.as_py() for x in row)
+            raw = (text or "").encode()
+            found = np.concatenate([np.frombuffer(spans or b"", np.int64).reshape(-1, 2), np.array([(p["start"], p["end"]) for p in pieces or []], np.int64).reshape(-1, 2)])
+            found = np.minimum(found[found[:, 0] < len(raw)], len(raw))
+            _, a, b = merged_spans(np.zeros(len(found), np.int64), found[:, 0], found[:, 1])
+            kept = b"".join(raw[i:j] for i, j in zip([0, *b.tolist()], [*a.tolist(), len(raw)]))
+            out.append((doc, len(raw), int((b - a).sum()), len(a), hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
+            size += len(raw)
+            if size >= STEP_BYTES:
+                yield packed(out)
+                out, size = [], 0
+        if out:
+            yield packed(out)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -227,9 +238,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the hash is over all remaining bytes.
     """
     spans = materialize(repeated_spans(docs), "repeated-spans")
-    cut = F.arrow_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(_broadcast_if_small(spans, "coalesce(octet_length(spans), 0) + 32 * coalesce(size(pieces), 0)"), "doc_id", "left")
-    return rows.select("doc_id", cut("text", "spans", "pieces").alias("r")).select("doc_id", "r.*")
+    spans = _broadcast_if_small(spans, "coalesce(octet_length(spans), 0) + 32 * coalesce(size(pieces), 0)")
+    rows = docs.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans", "pieces")
+    return rows.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
