@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.suffix_intervals import maximal_repeats
+from panelspark.llm.suffix_intervals import Repeats, maximal_repeats
 from panelspark.llm.tables import key_runs
 from panelspark.llm.words import span_hashes, text_steps
 from panelspark.session import materialize, ship_package
@@ -39,6 +39,8 @@ LEAST, ANCHOR = 50, 20
 BUCKET_BYTES, BROADCAST_BYTES = 4 << 20, 32 << 20
 #: Bytes of blocks that are compared in one step; the blocks of one anchor stay together.
 STEP_BYTES = 1 << 18
+#: Occurrences of repeats that are gone through in one step.
+STEP_OCCURRENCES = 1 << 18
 
 _RECORD = {"key": np.int64, "block": np.int64, "doc": np.int64, "start": np.int32, "size": np.int32}
 _PACKED = "bucket long, " + ", ".join(f"{c} binary" for c in _RECORD)
@@ -164,6 +166,23 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["key", "doc_id", "start", "bytes"])
 
 
+def _reach(found: Repeats, doc: np.ndarray) -> np.ndarray:
+    """Bytes from each suffix on that a smaller document has too.
+
+    Repeats lie within each other, so all their occurrences together can be many times the suffixes; they
+    are gone through in steps.
+    """
+    reach, sizes = np.zeros(len(doc), np.int64), found.last - found.first + 1
+    through = np.append(0, np.cumsum(sizes))
+    cuts = np.unique(np.append(np.searchsorted(through, np.arange(0, through[-1], STEP_OCCURRENCES)), len(sizes)))
+    for i, j in zip(cuts[:-1], cuts[1:]):
+        n, begin = sizes[i:j], through[i:j] - through[i]
+        at = np.repeat(found.first[i:j] - begin, n) + np.arange(n.sum())
+        removed = doc[at] > np.repeat(np.minimum.reduceat(doc[at], begin), n)
+        np.maximum.at(reach, at[removed], np.repeat(found.lengths[i:j], n)[removed])
+    return reach
+
+
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Spans of maximal repeats that a smaller document has, by document."""
     for frame, runs in key_runs(batches, ["key"]):
@@ -179,11 +198,9 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             row = np.searchsorted(offsets, found.suffixes, "right") - 1
             doc = part["doc_id"].to_numpy()[row]
             start = part["start"].to_numpy()[row] + found.suffixes - offsets[row]
-            n = found.last - found.first + 1
-            at = np.repeat(found.first - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            least = np.minimum.reduceat(doc[at], np.cumsum(n) - n)
-            removed = doc[at] > np.repeat(least, n)
-            d, a, b = merged_spans(doc[at][removed], start[at][removed], (start[at] + np.repeat(found.lengths, n))[removed])
+            reach = _reach(found, doc)
+            removed = reach > 0
+            d, a, b = merged_spans(doc[removed], start[removed], (start + reach)[removed])
             yield pd.DataFrame({"doc_id": d, "start": a, "end": b})
 
 
