@@ -117,17 +117,24 @@ def _single_grid(stats: dict, prior: SinglePrior, coarse: int = 500, fine: int =
 
 SINGLE_SCHEMA = "key string, parameter string, mean double, sd double, q5 double, q50 double, q95 double"
 _PROBS = (0.05, 0.5, 0.95)
+#: Groups whose grids are held in memory at once; 32 of them take about 50 MB an array.
+GROUPS_AT_ONCE = 32
 
 
 def _stats_dict(pdf: pd.DataFrame) -> dict:
     return {c: pdf[c].to_numpy(dtype=float) for c in ("n", "x_bar", "y_bar", "sxx", "sxy", "syy")}
 
 
+def _few_groups(batches):
+    """Cut batches into frames of at most ``GROUPS_AT_ONCE`` rows, which bounds the memory of a task."""
+    for pdf in batches:
+        for start in range(0, len(pdf), GROUPS_AT_ONCE):
+            yield pdf.iloc[start:start + GROUPS_AT_ONCE]
+
+
 def single_posterior_batches(batches, prior: SinglePrior):
     """mapInPandas body: posterior summaries of a0, a1, sigma for each group row."""
-    for pdf in batches:
-        if pdf.empty:
-            continue
+    for pdf in _few_groups(batches):
         stats = _stats_dict(pdf)
         u, w, ma0, sa0, ma1, sa1 = _single_grid(stats, prior)
         out = []
@@ -167,9 +174,7 @@ def curve_batches(batches, prior: SinglePrior, points: int = 1000):
     (divisor n - 1); it uses ``sum (y - a0 - a1 x)^2 = SSR + (b - a1)^2 sum x^2``.
     """
     grid = slope_grid(points)
-    for pdf in batches:
-        if pdf.empty:
-            continue
+    for pdf in _few_groups(batches):
         stats = _stats_dict(pdf)
         n, xb, sxx, sxy, syy = stats["n"], stats["x_bar"], stats["sxx"], stats["sxy"], stats["syy"]
         b = sxy / sxx

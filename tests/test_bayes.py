@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -211,3 +212,21 @@ def test_fold_training_statistics_equal_direct_sums(spark):
             assert r["n"] == len(sel)
             assert r["sxy"] == pytest.approx(sum(x * y for x, y in sel), abs=1e-12)
             assert r["syy"] == pytest.approx(sum(y * y for _, y in sel), abs=1e-12)
+
+
+def test_curves_of_many_groups_in_one_batch_stay_small():
+    """3,000 made-up groups in one batch: memory stays bounded and each curve is a density."""
+    draw, n = np.random.default_rng(2), 3000
+    x, y = draw.normal(size=(n, 20)), draw.normal(size=(n, 20))
+    dx, dy = x - x.mean(1, keepdims=True), y - y.mean(1, keepdims=True)
+    stats = pd.DataFrame({"key": np.arange(n).astype(str), "n": 20.0, "x_bar": x.mean(1), "y_bar": y.mean(1),
+                          "sxx": (dx * dx).sum(1), "sxy": (dx * dy).sum(1), "syy": (dy * dy).sum(1)})
+    seen = []
+    tracemalloc.start()
+    for part in B.curve_batches([stats, stats.iloc[:0]], B.WEAKLY_INFORMATIVE, points=251):
+        seen += part["key"].unique().tolist()
+        area = part["posterior"].to_numpy().reshape(-1, 251).sum(1) * (50.0 / 250)
+        assert np.allclose(area, 1.0, atol=0.05)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert seen == stats["key"].tolist() and peak < 400e6
