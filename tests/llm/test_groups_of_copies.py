@@ -90,6 +90,14 @@ def test_later_copies_of_a_sentence_are_reported(spark):
     assert found == [(1, 5, 5 + len(line), 0)]
 
 
+def test_short_sentences_that_repeat_together_are_reported(spark):
+    shared = "Mix the flour. Add two eggs.\nStir well! Bake it. Let it cool."
+    docs = _docs(spark, [f"{shared} Eat.", f"Cake:\n{shared}\nServe warm.", "Stir well! Bake it. Then rest.", "Ha ha. " * 20])
+    found = sorted(tuple(r) for r in repeated_units(docs).collect())
+    # Five units of two words are the first passage of the last text.
+    assert found == [(1, 6, 6 + len(shared), 13, 0), (3, 35, 139, 30, 3)]
+
+
 def test_vector_links_match_all_pairs(spark):
     draw = np.random.default_rng(5)
     base = draw.normal(size=(40, 16))
