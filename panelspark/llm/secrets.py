@@ -3,8 +3,8 @@
 Strong matches are reported wherever they occur: assigned secrets (``assign``), cloud access ids
 (``access``) and long hexadecimal tokens (``hex``). Weak parts are account names or ids (``login``), random
 looking tokens (``opaque``) and service addresses (``endpoint``). Each is common in ordinary text, so an
-opaque token is only reported with a login or an endpoint within ``SCOPE`` characters of the same document,
-and those only with such a token.
+opaque token is only reported with an access id, a login or an endpoint within ``SCOPE`` characters of the
+same document, and the latter two only with such a token.
 
 All steps are DataFrame functions. Positions count code points; ends are exclusive. The parts of a
 document are joined by a sorted sweep that remembers the nearest complementary part on each side, so a
@@ -79,7 +79,7 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
 
 
 def _linked(parts: DataFrame) -> DataFrame:
-    """(row, linked): of exploded weak parts, those with a complementary part in scope."""
+    """(row, linked): of exploded weak parts and access ids, the weak parts with a complementary part in scope."""
     opaque = F.col("p.kind") == KINDS.index("opaque")
     order = Window.partitionBy("row")
     before = order.orderBy("p.start", "p.kind").rowsBetween(Window.unboundedPreceding, -1)
@@ -91,7 +91,7 @@ def _linked(parts: DataFrame) -> DataFrame:
         return F.coalesce(back <= SCOPE, F.lit(False)) | F.coalesce(ahead <= SCOPE, F.lit(False))
 
     judged = parts.withColumn("near", F.when(opaque, near(~opaque)).otherwise(near(opaque)))
-    return judged.where("near").groupBy("row").agg(F.collect_list("p").alias("linked"))
+    return judged.where(F.col("near") & (F.col("p.kind") != KINDS.index("access"))).groupBy("row").agg(F.collect_list("p").alias("linked"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -99,10 +99,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     strong = F.array_sort(F.concat(*(_spans(text, k, *v) for k, v in STRONG.items())))
     weak = F.concat(*(_spans(text, k, *v) for k, v in WEAK.items()))
-    both = text.rlike(WEAK["opaque"][0]) & (text.rlike(WEAK["login"][0]) | text.rlike(WEAK["endpoint"][0]))
+    both = text.rlike(WEAK["opaque"][0]) & (text.rlike(STRONG["access"][0]) | text.rlike(WEAK["login"][0]) | text.rlike(WEAK["endpoint"][0]))
     scanned = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), strong.alias("strong"), F.when(both, weak).alias("weak"))
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()), "secrets")
-    linked = materialize(_linked(scanned.where("weak is not null").select("row", F.explode("weak").alias("p"))), "linked-secrets")
+    parts = F.concat("weak", F.filter("strong", lambda s: s["kind"] == KINDS.index("access")))
+    linked = materialize(_linked(scanned.where("weak is not null").select("row", F.explode(parts).alias("p"))), "linked-secrets")
     spans = F.when(F.col("linked").isNull(), F.col("strong")).otherwise(F.array_sort(F.concat("strong", "linked")))
     return scanned.join(broadcast_if_small(linked), "row", "left").select("doc_id", "text_hash", "strong", spans.alias("spans"))
 
