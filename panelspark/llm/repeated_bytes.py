@@ -39,8 +39,6 @@ LEAST, ANCHOR = 50, 20
 BUCKET_BYTES, BROADCAST_BYTES = 4 << 20, 32 << 20
 #: Bytes of blocks that are compared in one step; the blocks of one anchor stay together.
 STEP_BYTES = 1 << 18
-#: Occurrences of repeats that are gone through in one step.
-STEP_OCCURRENCES = 1 << 18
 
 _RECORD = {"key": np.int64, "block": np.int64, "doc": np.int64, "start": np.int32, "size": np.int32}
 _PACKED = "bucket long, " + ", ".join(f"{c} binary" for c in _RECORD)
@@ -169,17 +167,25 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _reach(found: Repeats, doc: np.ndarray) -> np.ndarray:
     """Bytes from each suffix on that a smaller document has too.
 
-    Repeats lie within each other, so all their occurrences together can be many times the suffixes; they
-    are gone through in steps.
+    Repeats lie within each other, the inner ones first, so all their occurrences together can be many times
+    the suffixes. A suffix is settled by the innermost repeat that a smaller document has; the others of a
+    repeat are all of its smallest document and wait together for the next one around it.
     """
-    reach, sizes = np.zeros(len(doc), np.int64), found.last - found.first + 1
-    through = np.append(0, np.cumsum(sizes))
-    cuts = np.unique(np.append(np.searchsorted(through, np.arange(0, through[-1], STEP_OCCURRENCES)), len(sizes)))
-    for i, j in zip(cuts[:-1], cuts[1:]):
-        n, begin = sizes[i:j], through[i:j] - through[i]
-        at = np.repeat(found.first[i:j] - begin, n) + np.arange(n.sum())
-        removed = doc[at] > np.repeat(np.minimum.reduceat(doc[at], begin), n)
-        np.maximum.at(reach, at[removed], np.repeat(found.lengths[i:j], n)[removed])
+    reach, docs = np.zeros(len(doc), np.int64), doc.tolist()
+    waiting: list[tuple[int, int, int, list[int]]] = []  # first and last suffix, document, suffixes not settled
+    for length, first, last in zip(found.lengths.tolist(), found.first.tolist(), found.last.tolist()):
+        parts, at = [], last
+        while at >= first:
+            inner = waiting.pop() if waiting and waiting[-1][1] == at else (at, at, docs[at], [at])
+            parts.append(inner[2:])
+            at = inner[0] - 1
+        smallest = min(d for d, _ in parts)
+        reach[[i for d, p in parts if d > smallest for i in p]] = length
+        same = sorted((p for d, p in parts if d == smallest), key=len)
+        rest = same.pop()
+        for p in same:
+            rest += p
+        waiting.append((first, last, smallest, rest))
     return reach
 
 

@@ -46,11 +46,32 @@ def _walk(common: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
             stack.append((length, first))
 
 
+def suffix_ranks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Place of each suffix in the order of all, by doubling the bytes compared; suffixes end with their text."""
+    rank, width = data.astype(np.int64) + 1, 1
+    at, end = np.arange(len(data)), np.repeat(offsets[1:], np.diff(offsets))
+    while width < np.diff(offsets).max(initial=0):
+        ahead = np.where(at + width < end, rank[np.minimum(at + width, len(data) - 1)], 0)
+        rank = np.unique(rank * (len(data) + 257) + ahead, return_inverse=True)[1] + 1
+        width *= 2
+    return rank
+
+
+def common_prefixes(data: np.ndarray, a: np.ndarray, b: np.ndarray, low: int, high: np.ndarray) -> np.ndarray:
+    """Equal bytes from positions ``a`` and ``b`` on, between ``low`` and ``high``, by bisection of fingerprints."""
+    low, high = np.full(len(a), low), high.copy()
+    while (low < high).any():
+        half = (low + high + 1) // 2
+        same = span_hashes(data, a, a + half, fold_case=False) == span_hashes(data, b, b + half, fold_case=False)
+        low, high = np.where(same, half, low), np.where(same, high, half - 1)
+    return low
+
+
 def maximal_repeats(data: np.ndarray, offsets: np.ndarray, groups: np.ndarray, least: int) -> Repeats:
     """Repeats of at least ``least`` bytes among texts of the same group.
 
-    Text i is ``data[offsets[i]:offsets[i + 1]]``; matches stay within texts. Suffixes are compared over twice
-    ``least`` bytes, so a longer repeat is reported in overlapping pieces that cover it.
+    Text i is ``data[offsets[i]:offsets[i + 1]]``; matches stay within texts. Most suffixes differ within twice
+    ``least`` bytes and are sorted by these; those of longer texts are ranked whole.
     """
     reach = 2 * least
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
@@ -78,16 +99,22 @@ def maximal_repeats(data: np.ndarray, offsets: np.ndarray, groups: np.ndarray, l
     padded[: len(data)] = data + np.int16(1)
     windows = np.lib.stride_tricks.sliding_window_view(padded, reach - least)
     room = offsets[text[at] + 1] - at
+    sizes, rank = np.diff(offsets), np.zeros(len(data), np.int64)
+    if (long := sizes > reach).any():
+        inside = np.repeat(long, sizes)
+        rank[inside] = suffix_ranks(data[inside], np.append(0, np.cumsum(sizes[long])))
     bounds = np.append(np.flatnonzero(np.append(True, run[1:] != run[:-1])), len(at))
     cuts = bounds[np.unique(np.append(np.searchsorted(bounds, np.arange(0, len(at), STEP_SUFFIXES)), len(bounds) - 1))]
     found = []
     for a, b in zip(cuts[:-1], cuts[1:]):
         window = windows[at[a:b] + least] * (np.arange(least, reach) < room[a:b, None])
-        order = np.lexsort([*window[:, ::-1].T, run[a:b]])
+        order = np.lexsort([rank[at[a:b]], *window[:, ::-1].T, run[a:b]])
         window, runs, left = window[order], run[a:b][order], before[a:b][order]
-        at[a:b] = at[a:b][order]
+        at[a:b], room[a:b] = at[a:b][order], room[a:b][order]
         equal = (window[1:] == window[:-1]) & (window[1:] > 0)
         common = np.append(0, np.where(runs[1:] == runs[:-1], least + np.where(equal.all(1), reach - least, equal.argmin(1)), 0))
+        if len(more := np.flatnonzero(common == reach)):
+            common[more] = common_prefixes(data, at[a + more - 1], at[a + more], reach, np.minimum(room[a + more - 1], room[a + more]))
         changes = np.append(0, np.cumsum((left[1:] != left[:-1]) | (left[1:] < 0)))
         found += [(n, a + i, a + j) for n, i, j in _walk(common, least) if changes[j] > changes[i]]
     lengths, first, last = np.array(found, np.int64).reshape(-1, 3).T

@@ -66,8 +66,16 @@ def test_near_copies_match_all_pairs(spark):
     assert {r["doc_id"] for r in kept.select("doc_id").collect()} == {i for i, c in enumerate(expected) if i == c}
 
 
-def test_removed_bytes_match_brute_force(spark):
-    texts, seen = _texts()[:40] + _texts()[-8:-1], set()
+def _texts_with_long_runs():
+    """Runs of dashes, spaces and words and rows of tables, between different texts."""
+    draw, rows = random.Random(6), "".join(f"| {k % 3} | cell | ---- |\n" for k in range(40))
+    runs = ["-" * 150 + "\n", "-" * 400 + "\n", " " * 230 + "x", "again " * 70 + "end", rows, rows[9:700], "=" * 99 + "\n\n"]
+    return [" ".join([*_words(draw, 4), *(draw.choice(runs) + draw.choice("abc") for _ in range(2)), *_words(draw, 4)]) for _ in range(60)]
+
+
+@pytest.mark.parametrize("texts", [_texts()[:40] + _texts()[-8:-1], _texts_with_long_runs()])
+def test_removed_bytes_match_brute_force(spark, texts):
+    seen = set()
     got = {r["doc_id"]: r for r in remove_repeats(_docs(spark, texts)).collect()}
     for i, t in enumerate(texts):
         raw = (t or "").encode()
