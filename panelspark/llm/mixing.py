@@ -12,7 +12,9 @@ and taken in that order up to the words still missing. Near the end of the budge
 overshoot it are passed over for later ones that fit.
 
 A large source is never sorted in one task: words are first summed over narrow ranges of the rank, which
-shows the range where the budget ends, and only that range's documents are ranked one by one.
+shows the range where the budget ends, and only the documents from there on are ranked one by one, a number
+of them at a time. What is then left goes to later documents that fit it, in the same way, until the budget is
+filled or none fits.
 
 Nulls and odd rows: a null source is a source, sorted last; null and blank texts have size zero and are
 taken zero times over; documents without an id share one random number, as do repeated ids. An empty
@@ -22,6 +24,7 @@ table gives an empty mix. Other columns are ignored by the sampling.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -37,7 +40,7 @@ from panelspark.session import materialize, ship_package
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 SEED = 20_231
-#: Ranges of the rank over which words are summed, and documents beyond the budget's end tried for a fit.
+#: Ranges of the rank over which words are summed, and documents beyond the budget's end tried at a time.
 RANGES, TRIED = 4096, 1000
 
 
@@ -82,10 +85,22 @@ def _fill(key, rows: pd.DataFrame) -> pd.DataFrame:
     sure = int(np.searchsorted(total, left, "right"))
     taken = np.arange(len(rows)) < sure
     left -= total[sure - 1] if sure else 0
-    for i in range(sure, min(len(rows), sure + TRIED)):
+    for i in range(sure, len(rows)):
         if sizes[i] <= left:
             taken[i], left = True, left - sizes[i]
-    return rows.loc[taken, ["source", "doc_id", "text_hash"]].drop_duplicates()
+    return rows.loc[taken].groupby(["source", "doc_id", "text_hash"], dropna=False, as_index=False)["size"].sum()
+
+
+def _ranges_to_fill(fits: DataFrame) -> DataFrame:
+    """(_source, _range, inside, tried, left, most): ranges whose documents of up to ``most`` words all fit the
+    budget, and those after them to try one by one with the words ``left``."""
+    sums = fits.groupBy("source", "range").agg(F.sum("size").alias("words"), F.count("*").alias("n"), F.first("budget").alias("budget"))
+    order = Window.partitionBy("source").orderBy("range")
+    sums = sums.withColumn("through", F.sum("words").over(order)).withColumn("docs_through", F.sum("n").over(order))
+    ends = F.min(F.when(F.col("through") > F.col("budget"), F.col("docs_through"))).over(Window.partitionBy("source"))
+    sums = sums.withColumn("inside", F.col("through") <= F.col("budget")).withColumn("tried", ~F.col("inside") & (F.col("docs_through") - F.col("n") < ends + TRIED))
+    left = F.col("budget") - F.coalesce(F.max(F.when(F.col("inside"), F.col("through"))).over(Window.partitionBy("source")), F.lit(0))
+    return sums.select(F.col("source").alias("_source"), F.col("range").alias("_range"), "inside", "tried", left.alias("left"), F.col("budget").alias("most")).where("inside or tried")
 
 
 def sample_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
@@ -101,18 +116,22 @@ def sample_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame
         .withColumn("rank", F.when(F.col("p") > 1e-12, odds / (1 + odds)))
         .withColumn("range", F.floor(F.col("rank") * RANGES))
     )
-    sums = ranked.where("rank is not null and size > 0").groupBy("source", "range").agg(
-        F.sum("size").alias("words"), F.count("*").alias("n"), F.first(F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
-    order = Window.partitionBy("source").orderBy("range")
-    sums = sums.withColumn("through", F.sum("words").over(order)).withColumn("docs_through", F.sum("n").over(order))
-    ends = F.min(F.when(F.col("through") > F.col("budget"), F.col("docs_through"))).over(Window.partitionBy("source"))
-    sums = sums.withColumn("inside", F.col("through") <= F.col("budget")).withColumn("tried", ~F.col("inside") & (F.col("docs_through") - F.col("n") < ends + TRIED))
-    left = F.col("budget") - F.coalesce(F.max(F.when(F.col("inside"), F.col("through"))).over(Window.partitionBy("source")), F.lit(0))
-    sums = materialize(sums.select(F.col("source").alias("_source"), F.col("range").alias("_range"), "inside", "tried", left.alias("left")), "ranges")
-    placed = ranked.join(broadcast_if_small(sums), F.col("source").eqNullSafe(F.col("_source")) & (F.col("range") == F.col("_range")) & (F.col("size") > 0), "left")
-    chosen = placed.where("tried").select("source", "doc_id", "text_hash", "size", "rank", "left").groupBy("source").applyInPandas(
-        _fill, "source string, doc_id long, text_hash long")
-    chosen = materialize(chosen, "last-range").toDF("_s", "_id", "_hash").withColumn("chosen", F.lit(1))
+    left = sources.select("_source", F.lit(-1).cast("long").alias("after"), (F.col("target") - F.floor(copies + 1e-12) * F.col("source_size")).alias("budget"))
+    ranges, chosen = [], []
+    while not ranges or not left.isEmpty():
+        fits = ranked.where("rank is not null and size > 0").join(
+            broadcast_if_small(left), F.col("source").eqNullSafe(F.col("_source")) & (F.col("range") > F.col("after")) & (F.col("size") <= F.col("budget"))).drop("_source")
+        ranges.append(materialize(_ranges_to_fill(fits), "ranges"))
+        tried = ranges[-1].where("tried")
+        last = fits.join(broadcast_if_small(tried), F.col("source").eqNullSafe(F.col("_source")) & (F.col("range") == F.col("_range")))
+        last = last.select("source", "doc_id", "text_hash", "size", "rank", "left").groupBy("source").applyInPandas(_fill, "source string, doc_id long, text_hash long, size long")
+        chosen.append(materialize(last, "last-range").toDF("_s", "_id", "_hash", "_size"))
+        words = chosen[-1].groupBy("_s").agg(F.sum("_size").alias("words"))
+        left = tried.groupBy("_source").agg(F.max("_range").alias("after"), F.first("left").alias("left")).join(words, F.col("_source").eqNullSafe(F.col("_s")), "left")
+        left = materialize(left.select("_source", "after", (F.col("left") - F.coalesce("words", F.lit(0))).alias("budget")).where("budget >= 1"), "left")
+    ranges, chosen = reduce(DataFrame.unionByName, ranges), reduce(DataFrame.unionByName, chosen).drop("_size").withColumn("chosen", F.lit(1))
+    ranges = ranges.drop("left")
+    placed = ranked.join(broadcast_if_small(ranges), F.col("source").eqNullSafe(F.col("_source")) & (F.col("range") == F.col("_range")) & (F.col("size") > 0) & (F.col("size") <= F.col("most")), "left")
     out = placed.join(broadcast_if_small(chosen), F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("text_hash").eqNullSafe(F.col("_hash")) & F.col("source").eqNullSafe(F.col("_s")) & F.col("tried"), "left")
     total = (F.col("whole") + F.when(F.col("inside"), 1).otherwise(F.coalesce("chosen", F.lit(0)))).cast("long")
     return out.select("doc_id", "source", "text_hash", "size", "source_size", "target", total.alias("copies"), (total * F.col("size")).alias("taken"))
