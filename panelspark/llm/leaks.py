@@ -13,8 +13,9 @@ spacing and line breaks do not matter.
 3. Groups of sampled positions are hash keys. As many samples are taken as give ``RECALL`` at the
    allowed distance. An item and a window that share any key are compared exactly.
 
-Nulls and odd rows: null and blank texts hold no leak; items of fewer than ``LEAST_WORDS`` words are left
-out, since ordinary prose repeats them; repeated items are reported under each id; documents without an
+Items of fewer than ``LEAST_WORDS`` words leak only where a document has exactly their words.
+
+Nulls and odd rows: null and blank texts hold no leak, and items without words are in none; repeated items are reported under each id; documents without an
 id are reported without it. Other columns are ignored.
 """
 
@@ -33,7 +34,7 @@ from panelspark.llm.tables import broadcast_if_small
 from panelspark.llm.words import NOT_ALPHANUMERIC, fold_latin, mix, span_hashes, text_steps, word_spans
 from panelspark.session import materialize, ship_package
 
-#: Allowed edits as a share of the item's words, and the least words of an item.
+#: Allowed edits as a share of the item's words, and the least words of an item that may be edited.
 SHARE, LEAST_WORDS = 0.25, 8
 #: Wanted share of leaks found, positions of a key, and the share of walk positions that agree in pairs
 #: at the allowed distance (measured on edited passages; closer pairs agree more).
@@ -46,10 +47,14 @@ _FLAGS = 1 << 22
 
 @dataclass
 class LengthClass:
-    """Items of similar length with their keys; codes are word numbers, -1 past the end."""
+    """Items of similar length with their keys; codes are word numbers, -1 past the end.
+
+    A window within the allowed edits of any of the items holds ``pairs`` of their word pairs at least.
+    """
 
     least: int
     width: int
+    pairs: int
     codes: np.ndarray
     lengths: np.ndarray
     items: np.ndarray
@@ -74,6 +79,22 @@ def walk_keys(codes: np.ndarray, steps: int, seed: int) -> Iterator[np.ndarray]:
         yield from keys
 
 
+def allowed_edits(lengths: np.ndarray) -> np.ndarray:
+    """Edits up to which items of these numbers of words leak."""
+    return np.where(lengths < LEAST_WORDS, 0, (SHARE * lengths).astype(int))
+
+
+def class_keys(codes: np.ndarray, least: int) -> Iterator[np.ndarray]:
+    """Keys of each row for the class of items from ``least`` words; short items have one key of all words."""
+    if least >= LEAST_WORDS:
+        yield from walk_keys(codes, 2 * least, least)
+        return
+    key = np.zeros(len(codes), np.uint64)
+    for word in codes[:, :least].T:
+        key = mix(key ^ mix(word.astype(np.uint64)))
+    yield key
+
+
 def edits(item: np.ndarray, stretch: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Least word edits between each item and a beginning of its stretch, and that beginning's length."""
     n, width = stretch.shape
@@ -102,7 +123,7 @@ def length_classes(items: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray
     for row, data, offsets in text_steps(pa.array([t for _, t in items], pa.large_string())):
         starts, ends, first = word_spans(data, offsets, NOT_ALPHANUMERIC)
         hashes = span_hashes(fold_latin(data), starts, ends)
-        found += [(items[row + k][0], hashes[a:b]) for k, (a, b) in enumerate(zip(first[:-1], first[1:])) if b - a >= LEAST_WORDS]
+        found += [(items[row + k][0], hashes[a:b]) for k, (a, b) in enumerate(zip(first[:-1], first[1:])) if b > a]
     vocabulary = np.unique(np.concatenate([h for _, h in found])) if found else np.zeros(0, np.uint64)
     flags = np.zeros((2, _FLAGS), bool)
     flags[0, vocabulary % np.uint64(_FLAGS)] = True
@@ -111,25 +132,26 @@ def length_classes(items: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray
     classes, found = [], sorted(found, key=lambda x: len(x[1]))
     while found:
         least = len(found[0][1])
-        part = [x for x in found if len(x[1]) <= 1.15 * least]
+        part = [x for x in found if len(x[1]) <= (least if least < LEAST_WORDS else 1.15 * least)]
         found = found[len(part) :]
         longest = len(part[-1][1])
-        width = longest + int(SHARE * longest)
+        lengths = np.array([len(h) for _, h in part])
+        width = longest + int(allowed_edits(lengths).max())
         codes = np.full((len(part), width), -1)
         for k, (_, hashes) in enumerate(part):
             codes[k, : len(hashes)] = np.searchsorted(vocabulary, hashes)
         keys = []
-        for key in walk_keys(codes, 2 * least, least):
+        for key in class_keys(codes, least):
             order = np.argsort(key, kind="stable")
             keys.append((key[order], order))
-        classes.append(LengthClass(least, width, codes[:, :longest], np.array([len(h) for _, h in part]), np.array([i for i, _ in part]), keys))
+        classes.append(LengthClass(least, width, int((lengths - 1 - 2 * allowed_edits(lengths)).min()), codes[:, :longest], lengths, np.array([i for i, _ in part]), keys))
     return vocabulary, flags, classes
 
 
 def _matches(c: LengthClass, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(window, item) pairs that share a key."""
     pairs = []
-    for (keys, order), got in zip(c.keys, walk_keys(windows, 2 * c.least, c.least)):
+    for (keys, order), got in zip(c.keys, class_keys(windows, c.least)):
         low, high = np.searchsorted(keys, got, "left"), np.searchsorted(keys, got, "right")
         hit = np.flatnonzero(high > low)
         n = high[hit] - low[hit]
@@ -172,7 +194,7 @@ def _search(sent):
                 here, out = np.flatnonzero(flags[0, hashes % np.uint64(_FLAGS)]), []
                 for c in classes:
                     stop = np.minimum(here + c.width, last[here])
-                    begin = here[total[stop - 1] - total[here] >= c.least - 1 - 2 * int(SHARE * c.least)]
+                    begin = here[total[stop - 1] - total[here] >= c.pairs]
                     for part in np.array_split(begin, max(1, len(begin) >> 15)):
                         if not len(part):
                             continue
@@ -184,7 +206,7 @@ def _search(sent):
                         w, i = _matches(c, windows)
                         if len(w):
                             n, length = edits(c.codes[i], np.where(windows[w] == -1, -3, windows[w]), c.lengths[i])
-                            ok = (n <= (SHARE * c.lengths[i]).astype(int)) & (length > 0)
+                            ok = (n <= allowed_edits(c.lengths[i])) & (length > 0)
                             end = np.minimum(part[w] + length, last[part[w]]) - 1
                             out.append(np.column_stack([c.items[i], starts[part[w]], ends[end], n, part[w]])[ok])
                 out = np.concatenate(out) if out else np.zeros((0, 5), np.int64)
