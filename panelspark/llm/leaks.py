@@ -162,9 +162,9 @@ def _matches(c: LengthClass, windows: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, start, end, edits): the closest stretch of each document for each leaked item.
+    """(doc_id, item_id, start, end, edits, text_hash): the closest stretch of each document for each leaked item.
 
-    ``start`` and ``end`` are byte offsets in the UTF-8 text.
+    ``start`` and ``end`` are byte offsets in the UTF-8 text, ``text_hash`` is the text's ``xxhash64``.
     """
     spark = docs.sparkSession
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
@@ -173,7 +173,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for k in range(passes):
         part = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).orderBy("item_id", "text").collect()]
         sent = spark.sparkContext.broadcast(length_classes(part))
-        one = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_search(sent), "doc_id long, item_id long, start long, end long, edits long")
+        one = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+            _search(sent), "doc_id long, item_id long, start long, end long, edits long, text_hash long")
         found = one if found is None else found.unionByName(one)
     return found
 
@@ -217,20 +218,22 @@ def _search(sent):
                 out, rows = out[order], rows[order]
                 new = np.append(True, (rows[1:] != rows[:-1]) | (out[1:, 0] != out[:-1, 0]))
                 out, rows = out[new], rows[new]
+                at = pa.array(rows + row)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows + row)), pa.array(out[:, 0]), pa.array(out[:, 1] - offsets[rows]),
-                     pa.array(out[:, 2] - offsets[rows]), pa.array(out[:, 3])], ["doc_id", "item_id", "start", "end", "edits"])
+                    [batch.column(0).take(at), pa.array(out[:, 0]), pa.array(out[:, 1] - offsets[rows]),
+                     pa.array(out[:, 2] - offsets[rows]), pa.array(out[:, 3]), batch.column(2).take(at)], ["doc_id", "item_id", "start", "end", "edits", "text_hash"])
 
     return search
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
-    found = materialize(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaks")
-    return docs.join(broadcast_if_small(found), "doc_id", "left_anti").select(*docs.columns)
+    found = materialize(find_leaks(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct(), "leaks")
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return docs.join(broadcast_if_small(found), same, "left_anti").select(*docs.columns)
 
 
 def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the benchmark items that documents contain, exactly or with few words changed."""
     ship_package(spark)
-    return find_leaks(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return find_leaks(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet")).drop("text_hash")
