@@ -160,6 +160,29 @@ def bayes_regression(stats: DataFrame, key: str, prior: SinglePrior = WEAKLY_INF
     return src.mapInPandas(lambda it: single_posterior_batches(it, prior), SINGLE_SCHEMA)
 
 
+SLOPE_SCHEMA = "mean double, sd double, q5 double, q95 double, prob_le_zero double"
+
+
+def slope_posteriors(stats: DataFrame, prior: SinglePrior = WEAKLY_INFORMATIVE) -> DataFrame:
+    """Exact posterior of the slope for each row of regression statistics (``n, x_bar, y_bar, sxx, sxy, syy``).
+
+    The other columns of ``stats`` stay; mean, sd, q5, q95 and P(slope <= 0) are added.
+    """
+    used = ("n", "x_bar", "y_bar", "sxx", "sxy", "syy")
+    kept = [f for f in stats.schema.fields if f.name not in used]
+
+    def summaries(batches):
+        for pdf in _few_groups(batches):
+            _, w, _, _, mean, sd = _single_grid(_stats_dict(pdf), prior)
+            m, s, q = mixture_normal_summary(mean, sd, w, (0.05, 0.95))
+            below = (w * norm_cdf_np(-mean / np.where(sd > 0, sd, 1e-300))).sum(axis=1)
+            yield pdf[[f.name for f in kept]].assign(mean=m, sd=s, q5=q[:, 0], q95=q[:, 1], prob_le_zero=below)
+
+    ready = stats.select(*(f.name for f in kept), *(F.col(c).cast("double").alias(c) for c in used))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
+    return ready.mapInPandas(summaries, f"{schema}, {SLOPE_SCHEMA}")
+
+
 def slope_grid(points: int = 1000, lo: float = -20.0, hi: float = 30.0) -> np.ndarray:
     return lo + (hi - lo) * np.arange(points) / (points - 1)
 

@@ -9,6 +9,7 @@ variables is spread over partitions by grouping on ``variable``.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -310,3 +311,36 @@ def joint_density(draws: DataFrame, name: str = "b") -> DataFrame:
 
 def draws_histogram(draws: DataFrame, bins: int = 30) -> DataFrame:
     return histogram(draws, "value", bins, ["variable"])
+
+
+#: Points of the default table of tail probabilities.
+ECDF_POINTS = (-10.0, -5.0, -1.0, -0.01, 0.0, 0.01, 1.0, 2.0, 3.0, 5.0, 10.0)
+
+
+def share_at_or_below(draws: DataFrame, points: Sequence[float] = ECDF_POINTS) -> DataFrame:
+    """Share of each variable's draws at or below each point, one row per variable and point.
+
+    The points are sorted, so a draw counts from one place in the list on: draws are counted by that place
+    (a small table per variable, combined before the shuffle) and the counts are summed from the left.
+    Missing and NaN draws lie above every point.
+    """
+    ordered = sorted({float(p) for p in points})
+    value = F.when(~F.isnan("value"), F.col("value"))
+    place = F.lit(len(ordered))
+    for i in reversed(range(len(ordered))):
+        place = F.when(value <= ordered[i], F.lit(i)).otherwise(place)
+    counts = draws.groupBy("variable", place.alias("_place")).agg(F.count(F.lit(1)).alias("_n"))
+    per = counts.groupBy("variable").agg(
+        F.sum("_n").alias("n_draws"), *(F.sum(F.when(F.col("_place") <= i, F.col("_n")).otherwise(0)).alias(f"_c{i}") for i in range(len(ordered))))
+    rows = F.array(*(F.struct(F.lit(p).alias("point"), (F.col(f"_c{i}") / F.col("n_draws")).alias("share")) for i, p in enumerate(ordered)))
+    return per.select("variable", F.explode(rows).alias("r"), "n_draws").select("variable", "r.point", "r.share", "n_draws")
+
+
+def density_bands(density: DataFrame, draws: DataFrame) -> DataFrame:
+    """Mark each density point as below (0), inside (1) or above (2) its variable's 90% credible interval.
+
+    The interval's ends are quantiles of the draws, not of the curve.
+    """
+    ends = credible_intervals(draws).select("variable", "q5", "q95")
+    band = F.when(F.col("x") < F.col("q5"), 0).when(F.col("x") < F.col("q95"), 1).otherwise(2)
+    return density.join(ends, "variable").select("variable", "i", "x", "density", band.alias("band"), "q5", "q95")

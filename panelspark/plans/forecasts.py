@@ -63,12 +63,16 @@ def match_report_dates(fundamentals: DataFrame, chained: DataFrame) -> DataFrame
     return unique.select("ticker", F.col("datadate").alias("pends"), "rdq", "ceqq").distinct()
 
 
+def reported_actuals(actuals: DataFrame) -> DataFrame:
+    """Quarterly US-dollar EPS actuals of the sample window."""
+    return actuals.where(
+        (F.col("measure") == "EPS") & (F.col("pdicity") == "QTR") & (F.col("curr_act") == "USD") & _in_window("pends"))
+
+
 def dated_actuals(actuals: DataFrame, link_tickers: DataFrame, report_dates: DataFrame) -> DataFrame:
     """Quarterly US-dollar EPS actuals of linked tickers, dated by the report date when known, else
     by the analyst vendor's announcement date; actuals without a value are dropped."""
-    act = actuals.where(
-        (F.col("measure") == "EPS") & (F.col("pdicity") == "QTR") & (F.col("curr_act") == "USD") & _in_window("pends")
-    ).join(link_tickers, "ticker", "left_semi")
+    act = reported_actuals(actuals).join(link_tickers, "ticker", "left_semi")
     joined = act.join(report_dates, ["ticker", "pends"], "left")
     return joined.where(F.col("value").isNotNull()).select(
         "ticker", "cname", F.col("pends").alias("fpend_date"),

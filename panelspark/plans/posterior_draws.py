@@ -64,6 +64,16 @@ def chain_mixing_report(spark: SparkSession, path: str) -> DataFrame:
     return d.chain_mixing(_draws(spark, path))
 
 
+def draws_ecdf_at(spark: SparkSession, path: str) -> DataFrame:
+    """Share of each variable's draws at or below a list of points: its tail probabilities."""
+    return d.share_at_or_below(_draws(spark, path))
+
+
+def draws_density_bands(spark: SparkSession, path: str) -> DataFrame:
+    """Each posterior density split into the parts below, inside and above its 90% credible interval."""
+    return d.density_bands(d.kernel_density(_draws(spark, path)), _draws(spark, path))
+
+
 # ------------------------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB)
 # ------------------------------------------------------------------------------------------------
@@ -103,3 +113,7 @@ g AS (SELECT variable, lo, w, unnest(CASE WHEN w = 0 THEN [1] ELSE range(1, 31)
 SELECT g.variable, CAST(g.bin AS INTEGER) AS bin, g.lo + (g.bin - 1) * g.w AS lower, g.lo + g.bin * g.w AS upper,
        coalesce(c.n, 0) AS count
 FROM g LEFT JOIN (SELECT variable, bin, count(*) AS n FROM b GROUP BY variable, bin) c USING (variable, bin)"""
+DRAWS_ECDF_AT_SQL = """
+WITH points AS (SELECT CAST(unnest([-10, -5, -1, -0.01, 0, 0.01, 1, 2, 3, 5, 10]) AS DOUBLE) AS point)
+SELECT variable, point, avg(CASE WHEN value <= point THEN 1.0 ELSE 0.0 END) AS share, count(*) AS n_draws
+FROM sampler_draws, points GROUP BY variable, point"""

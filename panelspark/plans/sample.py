@@ -17,7 +17,7 @@ from panelspark.functions.calendar import next_business_day
 from panelspark.operators.ranking import (
     count_at_or_below, dense_ids, exact_quantiles, with_scalar_row,
 )
-from panelspark.plans.forecasts import EVENT_CTES, EventTables
+from panelspark.plans.forecasts import EVENT_CTES, EventTables, reported_actuals
 from panelspark.plans.links import LINK_CTES
 from panelspark.plans.returns import DAILY_CTES
 from panelspark.plans.sqltext import next_business_day_sql, with_ctes
@@ -158,18 +158,51 @@ def approximate_quantiles(aligned: DataFrame, accuracy: int = 10000) -> DataFram
     return agg.select(F.explode(F.array(*rows)).alias("r"), "n").select("r.var", "r.p", "r.value", "n")
 
 
-def surprise_deciles(panel: DataFrame) -> DataFrame:
-    """Events, mean surprise, mean and sd of abnormal return per surprise decile; tied surprises
-    share a decile (``ceil(10 c / n)`` with ``c`` the rows at or below the row's surprise)."""
+def with_deciles(panel: DataFrame) -> DataFrame:
+    """Add the row's surprise ``decile``: ``ceil(10 c / n)`` with ``c`` the rows at or below its surprise,
+    so tied surprises share a decile."""
     n = panel.select(F.count(F.lit(1))).scalar()
     with_c = count_at_or_below(panel, "earn_surp", "_c")
-    dec = with_c.withColumn("decile", F.ceil(F.lit(10.0) * F.col("_c") / n).cast("int"))
-    return dec.groupBy("decile").agg(
+    return with_c.withColumn("decile", F.ceil(F.lit(10.0) * F.col("_c") / n).cast("int")).drop("_c")
+
+
+def surprise_deciles(panel: DataFrame) -> DataFrame:
+    """Events, mean surprise, mean and sd of abnormal return per surprise decile."""
+    return with_deciles(panel).groupBy("decile").agg(
         F.count(F.lit(1)).alias("events"), F.avg("earn_surp").alias("mean_surp"),
         F.avg("AbEvRet").alias("mean_ret"), F.stddev_samp("AbEvRet").alias("sd_ret"),
     )
 
 
+#: Stages an earnings event passes on its way into the sample, in order.
+STAGES = ("reported", "linked", "followed", "priced", "returns", "trimmed")
+
+
+def selection_counts(stages: list[DataFrame]) -> DataFrame:
+    """Events and tickers left after each stage; ``stages`` hold (ticker, fpend_date) rows in the order of ``STAGES``.
+
+    An event carries a set of bits, one for each stage that has it, and a ticker those of its events, so two
+    small aggregates count all stages at once. A stage that keeps nothing has its row too.
+    """
+    reached = None
+    for k, rows in enumerate(stages):
+        rows = rows.select("ticker", "fpend_date", F.lit(1 << k).alias("bits"))
+        reached = rows if reached is None else reached.unionByName(rows)
+    events = reached.groupBy("ticker", "fpend_date").agg(F.bit_or("bits").alias("bits"))
+
+    def having(k: int):
+        return F.col("bits").bitwiseAND(F.lit(1 << k)) > 0
+
+    tickers = events.groupBy("ticker").agg(
+        F.bit_or("bits").alias("bits"), *(F.count_if(having(k)).alias(f"_e{k}") for k in range(len(stages))))
+    totals = tickers.agg(*(F.coalesce(F.sum(f"_e{k}"), F.lit(0)).alias(f"_e{k}") for k in range(len(stages))),
+                         *(F.count_if(having(k)).alias(f"_t{k}") for k in range(len(stages))))
+    rows = F.array(*(F.struct(
+        F.lit(k + 1).alias("step"), F.lit(name).alias("stage"), F.col(f"_e{k}").alias("events"), F.col(f"_t{k}").alias("tickers"),
+        (F.col(f"_e{k - 1}") - F.col(f"_e{k}") if k else F.lit(None).cast("long")).alias("dropped")) for k, name in enumerate(STAGES)))
+    return totals.select(F.explode(rows).alias("r")).select("r.*")
+
+
 class SampleTables:
     """Event-sample stages over one set of vendor tables.
 
@@ -270,6 +303,15 @@ def surprise_decile_returns(spark: SparkSession, path: str) -> DataFrame:
     return surprise_deciles(SampleTables(VendorTables(spark, path)).panel)
 
 
+def sample_selection_table(spark: SparkSession, path: str) -> DataFrame:
+    """Earnings events that each step of building the sample keeps and loses."""
+    t = SampleTables(VendorTables(spark, path))
+    return selection_counts([
+        reported_actuals(t.tables.actuals).where("value is not null").withColumnRenamed("pends", "fpend_date"),
+        t.events.actuals_sec, t.events.consensus, t.events.surprises, t.aligned.where("AbEvRet is not null"), t.sample,
+    ])
+
+
 # ------------------------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB)
 # ------------------------------------------------------------------------------------------------
@@ -322,3 +364,15 @@ SELECT decile, count(*) AS events, avg(earn_surp) AS mean_surp, avg(AbEvRet) AS
 FROM (SELECT *, CAST(ceil(10.0 * count(*) OVER (ORDER BY earn_surp RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
                           / count(*) OVER ()) AS INTEGER) AS decile FROM est_panel)
 GROUP BY decile""")
+
+SAMPLE_SELECTION_TABLE_SQL = with_ctes([*_ALL, """
+stages AS (
+  SELECT 1 AS step, 'reported' AS stage, ticker, pends AS fpend_date FROM actuals
+  WHERE measure = 'EPS' AND pdicity = 'QTR' AND curr_act = 'USD' AND value IS NOT NULL AND pends BETWEEN DATE '1990-01-01' AND DATE '2020-12-31'
+  UNION ALL SELECT 2, 'linked', ticker, fpend_date FROM actuals_sec
+  UNION ALL SELECT 3, 'followed', ticker, fpend_date FROM consensus_events
+  UNION ALL SELECT 4, 'priced', ticker, fpend_date FROM surprises
+  UNION ALL SELECT 5, 'returns', ticker, fpend_date FROM aligned WHERE AbEvRet IS NOT NULL
+  UNION ALL SELECT 6, 'trimmed', ticker, fpend_date FROM event_sample),
+counts AS (SELECT step, stage, count(DISTINCT (ticker, fpend_date)) AS events, count(DISTINCT ticker) AS tickers FROM stages GROUP BY step, stage)"""],
+    "SELECT step, stage, events, tickers, lag(events) OVER (ORDER BY step) - events AS dropped FROM counts")

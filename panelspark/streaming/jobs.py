@@ -14,7 +14,7 @@ from panelspark.streaming.window_returns import run_streaming_window_returns, wi
 def streaming_consensus(spark: SparkSession, path: str) -> DataFrame:
     """Consensus kept current while forecasts arrive as a stream."""
     base = fresh_dir(spark, "stream-consensus")
-    query = run_streaming_consensus(spark, path, f"{path.rstrip('/')}/forecasts*.parquet", f"{base}/result",
+    query = run_streaming_consensus(spark, path, f"{path.rstrip('/')}/forecasts.parquet", f"{base}/result",
                                     f"{base}/checkpoint")
     query.awaitTermination()
     return consensus_table(spark, f"{base}/result")
@@ -23,7 +23,7 @@ def streaming_consensus(spark: SparkSession, path: str) -> DataFrame:
 def streaming_event_window_returns(spark: SparkSession, path: str) -> DataFrame:
     """Window returns kept current while daily rows arrive as a stream."""
     base = fresh_dir(spark, "stream-window-returns")
-    query = run_streaming_window_returns(spark, path, f"{path.rstrip('/')}/stock_daily*.parquet", f"{base}/result",
+    query = run_streaming_window_returns(spark, path, f"{path.rstrip('/')}/stock_daily.parquet", f"{base}/result",
                                          f"{base}/checkpoint")
     query.awaitTermination()
     return window_returns_table(spark, f"{base}/result")
