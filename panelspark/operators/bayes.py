@@ -417,6 +417,9 @@ def fit_hyperparameters_by_key(stats: DataFrame, keys, prior: HierPrior = HierPr
                 st["done"] = True
             else:
                 st["mean"], st["cov"] = next_proposal(allz, lw, per_round / 4.0)
+    short = {k: round(state[k]["fit"].ess) for k in keys if not state[k]["done"]}
+    if short:
+        raise RuntimeError(f"effective sample sizes below {target_ess:.0f} after {max_rounds} rounds: {short}")
     return {k: state[k]["fit"] for k in keys}
 
 
@@ -435,6 +438,34 @@ def predict_means_by_key(rows: DataFrame, fits: dict, limit: int = 1500) -> Data
         lambda it: _keyed_prediction_batches(it, comps), PRED_SCHEMA)
 
 
+RETURN_SCHEMA = "rid long, pred_mean double, pred_sd double, q5 double, q95 double, pit double"
+
+
+def predict_returns_by_key(rows: DataFrame, fits: dict, limit: int = 1500) -> DataFrame:
+    """Predictive distribution of each row's outcome, noise included, under the fit of its ``key``.
+
+    ``rows`` carries ``key, rid, x, y`` and its group's training statistics (NULL: the group has no training
+    rows and draws its effects from the population). ``pit`` is the probability of an outcome up to ``y``.
+    """
+    comps = {k: f.components(limit) for k, f in fits.items()}
+
+    def predict(batches):
+        for pdf in batches:
+            for key, of_key in pdf.groupby("key"):
+                comp = comps[int(key)]
+                for start in range(0, len(of_key), 256):
+                    part = of_key.iloc[start:start + 256]
+                    e1, e2, c11, c12, c22 = _effects_for_groups({c: part[c].fillna(0.0).to_numpy(float) for c in GROUP_STATS[1:]}, comp)
+                    x, y = part["x"].to_numpy(float)[:, None], part["y"].to_numpy(float)[:, None]
+                    mean = e1 + e2 * x
+                    sd = np.sqrt(np.maximum(c11 + 2.0 * x * c12 + x * x * c22, 0.0) + comp.theta[:, 3] ** 2)
+                    m, s, q = mixture_normal_summary(mean, sd, comp.weights, (0.05, 0.95))
+                    pit = (comp.weights * norm_cdf_np((y - mean) / sd)).sum(axis=1)
+                    yield pd.DataFrame({"rid": part["rid"].to_numpy(np.int64), "pred_mean": m, "pred_sd": s, "q5": q[:, 0], "q95": q[:, 1], "pit": pit})
+
+    return rows.select("key", "rid", "x", "y", *GROUP_STATS[1:]).mapInPandas(predict, RETURN_SCHEMA)
+
+
 def mu_posterior(totals: np.ndarray, prior: HierPrior | None):
     """Marginal log-likelihood (mu integrated under its prior, or profiled out when ``prior`` is
     None) and the Gaussian of mu given each candidate: (loglik, mean (C, 2), cov (C, 2, 2))."""

@@ -51,9 +51,9 @@ def prior_comparison(panel: DataFrame, priors: tuple[B.SinglePrior, ...] = (B.VE
 # ------------------------------------------------------------------------------------------------
 
 #: Points of the tabulated distribution: absolute surprises, and distances from the centre in sds.
-SURPRISE_POINTS, DISTANCE_POINTS = 160, 400
+SURPRISE_POINTS, DISTANCE_POINTS = 100, 200
 #: Joint settings of the scales and the correlation that the table averages over.
-SCALE_SETTINGS = 4096
+SCALE_SETTINGS = 1024
 PROBS = {"q5": 0.05, "q25": 0.25, "q75": 0.75, "q95": 0.95}
 
 

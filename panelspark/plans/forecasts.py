@@ -104,18 +104,22 @@ def attach_security(dated: DataFrame, spans: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def next_quarter_forecasts(forecasts: DataFrame) -> DataFrame:
+    """One-quarter-ahead US EPS forecasts in dollars, issued before the end of a period of the sample window."""
+    return forecasts.where(
+        (F.col("fpi") == NEXT_QUARTER) & (F.col("measure") == "EPS") & (F.col("usfirm") == 1)
+        & (F.col("report_curr") == "USD") & (F.col("anndats") < F.col("fpedats")) & _in_window("fpedats")
+    )
+
+
 def latest_forecasts(forecasts: DataFrame, link_tickers: DataFrame, min_count: int = MIN_ANALYSTS) -> DataFrame:
     """Each analyst's last one-quarter-ahead US EPS forecast per ticker and quarter.
 
     Forecasts must predate the period end. The last is the latest by date, then by time of day;
     quarters need at least ``min_count`` analysts.
     """
-    f = forecasts.where(
-        (F.col("fpi") == NEXT_QUARTER) & (F.col("measure") == "EPS") & (F.col("usfirm") == 1)
-        & (F.col("report_curr") == "USD") & (F.col("anndats") < F.col("fpedats")) & _in_window("fpedats")
-    )
     # Reduced to one row per analyst and quarter before anything is dealt by ticker alone.
-    last = f.groupBy("ticker", "fpedats", "estimator").agg(
+    last = next_quarter_forecasts(forecasts).groupBy("ticker", "fpedats", "estimator").agg(
         F.max(F.struct("anndats", "anntims", "value", "pdf")).alias("_last")
     ).join(link_tickers, "ticker", "left_semi")
     # After the reduction a (ticker, quarter) holds one row per analyst: a small window.
@@ -216,6 +220,26 @@ class EventTables:
         return scaled_surprises(self.consensus, self.daily.panel)
 
 
+def revision_path(forecasts: DataFrame, link_tickers: DataFrame, max_age: int = MAX_FORECAST_AGE_DAYS) -> DataFrame:
+    """The consensus of each ticker and quarter on every date on which a forecast was issued.
+
+    A forecast stands from its date until the analyst's next one, or until it is ``max_age`` days old. Standing spans
+    meet the dates of their own ticker and quarter only, so each date gathers its analysts and nothing else.
+    """
+    quarter = ["ticker", "fpedats"]
+    daily = next_quarter_forecasts(forecasts).where("value is not null").groupBy(*quarter, "estimator", "anndats").agg(
+        F.max(F.struct("anntims", "value")).alias("_last")).join(link_tickers, "ticker", "left_semi")
+    following = F.lead("anndats").over(Window.partitionBy(*quarter, "estimator").orderBy("anndats"))
+    standing = daily.select(*quarter, F.col("anndats").alias("_from"), F.col("_last.value").alias("value"),
+                            F.least(following, F.date_add("anndats", max_age)).alias("_to"))
+    dates = daily.select(*quarter, F.col("anndats").alias("date")).distinct()
+    path = dates.join(standing, quarter).where((F.col("_from") <= F.col("date")) & (F.col("date") < F.col("_to"))).groupBy(*quarter, "date").agg(
+        F.count(F.lit(1)).alias("analysts"), F.median("value").alias("median_fcast_eps"), F.min("value").alias("low"), F.max("value").alias("high"))
+    before = F.lag("median_fcast_eps").over(Window.partitionBy(*quarter).orderBy("date"))
+    return path.select("ticker", F.col("fpedats").alias("fpend_date"), "date", "analysts", "median_fcast_eps", "low", "high",
+                       F.round(F.col("median_fcast_eps") - before, 9).alias("revision"))
+
+
 def coverage_by_year(forecasts: DataFrame) -> DataFrame:
     """Per calendar year of the period end: tickers, analysts, distinct forecasts, ticker-quarters and
     the median number of analysts per ticker-quarter (one-quarter-ahead EPS)."""
@@ -322,6 +346,12 @@ def earnings_surprises(spark: SparkSession, path: str) -> DataFrame:
     return EventTables(VendorTables(spark, path)).surprises
 
 
+def consensus_revision_path(spark: SparkSession, path: str) -> DataFrame:
+    """How the consensus of each quarter moves from the first forecast to the last."""
+    t = VendorTables(spark, path)
+    return revision_path(t.forecasts, LinkTables(t).link_tickers())
+
+
 def surprise_summary(spark: SparkSession, path: str) -> DataFrame:
     """Quartiles and range of the unscaled forecast error."""
     return surprise_moments(EventTables(VendorTables(spark, path)).surprises)
@@ -443,3 +473,16 @@ SELECT analyst, events, tickers, mean_error, mean_abs_error,
 FROM (SELECT analyst, count(*) AS events, count(DISTINCT ticker) AS tickers, avg(forecast - actual_eps) AS mean_error,
              avg(abs(forecast - actual_eps)) AS mean_abs_error
       FROM fresh WHERE forecast IS NOT NULL GROUP BY analyst)""")
+
+CONSENSUS_REVISION_PATH_SQL = with_ctes([LINK_CTES, """
+f AS (
+  SELECT * FROM forecasts WHERE fpi = '6' AND measure = 'EPS' AND usfirm = 1 AND report_curr = 'USD' AND anndats < fpedats
+    AND fpedats BETWEEN DATE '1990-01-01' AND DATE '2020-12-31' AND value IS NOT NULL AND NOT isnan(value)
+    AND ticker IN (SELECT ticker FROM chained_links)),
+dates AS (SELECT DISTINCT ticker, fpedats, anndats AS date FROM f),
+standing AS (
+  SELECT d.ticker, d.fpedats, d.date, f.estimator, arg_max(f.value, (f.anndats, f.anntims, f.value)) AS value, max(f.anndats) AS issued
+  FROM dates d JOIN f ON f.ticker = d.ticker AND f.fpedats = d.fpedats AND f.anndats <= d.date GROUP BY ALL),
+path AS (SELECT ticker, fpedats AS fpend_date, date, count(*) AS analysts, median(value) AS median_fcast_eps, min(value) AS low, max(value) AS high
+         FROM standing WHERE date - issued < 180 GROUP BY ALL)"""], """
+SELECT *, round(median_fcast_eps - lag(median_fcast_eps) OVER (PARTITION BY ticker, fpend_date ORDER BY date), 9) AS revision FROM path""")

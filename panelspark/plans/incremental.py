@@ -1,10 +1,12 @@
 """Refresh the written event sample after new or corrected vendor rows arrive.
 
-A store folder holds the landed vendor tables (one committed snapshot per refresh and table), and
-versions of the pre-trim events, the chained links and the written sample. A refresh:
+A store folder holds the landed vendor tables in parts, and
+versions of the pre-trim events, the chained links and the written sample; each version names the parts its tables
+consist of. The daily table has a part for each of ``BUCKETS`` buckets of securities. A refresh:
 
 1. merges the new rows into the landed tables by natural key (a new row replaces the stored row
-   with the same key; tables without a natural key are appended) and lands the changed tables;
+   with the same key) and lands the changed tables; of the daily table it rewrites only the buckets that have
+   new rows, and to tables without a natural key it adds the new rows as a further part;
 2. finds the affected tickers: those with new analyst rows, those linked (before or after) to a
    security or firm key with new rows, and those whose chained links changed; a new market-index
    row affects every security;
@@ -32,6 +34,7 @@ from panelspark.plans.links import LinkTables
 from panelspark.plans.report import write_sample
 from panelspark.plans.returns import DailyTables
 from panelspark.plans.sample import align_events, number_firms, trim_tails
+from panelspark.session import fresh_dir
 from panelspark.sources.landing import land_table, new_snapshot_id
 from panelspark.sources.tables import NATURAL_KEYS, SCHEMAS, VENDOR_TABLES, VendorTables, conform, nan_to_null
 
@@ -39,7 +42,13 @@ LINK_COLUMNS = ["gvkey", "permno", "liid", "linktype", "linkprim", "usedflag", "
                 "ticker", "fdate_i", "ldate_i", "fdate_c", "ldate_c"]
 
 
+#: Parts of the daily table; a security's rows are all in one.
+BUCKETS = 64
+
+
 class SampleStore:
+    """The landed tables and the versions of the sample in one folder."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -55,10 +64,35 @@ class SampleStore:
             return None
         return {"version": row[0]["version"], "snapshots": json.loads(row[0]["snapshots"])}
 
-    def landed(self, name: str, snapshot: str) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.path}/landing/{name}").where(F.col("snapshot") == snapshot).drop("snapshot")
+    def landed(self, name: str, parts: list[str]) -> DataFrame:
+        """The rows of the named parts; Spark reads no other files."""
+        df = self.spark.read.parquet(f"{self.path}/landing/{name}").where(F.col("snapshot").isin(parts)).drop("snapshot")
         return conform(df, SCHEMAS[name])
 
+    def land(self, name: str, rows: DataFrame) -> list[str]:
+        """Land rows as a new part, or a new part for each of their buckets; returns the parts' names."""
+        snap = new_snapshot_id()
+        if name != "stock_daily":
+            land_table(rows, f"{self.path}/landing", name, snap)
+            return [snap]
+        part = F.format_string("%s-b%02d", F.lit(snap), F.pmod(F.hash("permno"), F.lit(BUCKETS)))
+        rows.withColumn("snapshot", part).repartition("snapshot").write.mode("append").partitionBy("snapshot").option(
+            "compression", "gzip").parquet(f"{self.path}/landing/{name}")
+        return [f"{snap}-b{bucket:02d}" for bucket in range(BUCKETS)]
+
+    def merge(self, name: str, parts: list[str], new: DataFrame) -> list[str]:
+        """Merge new rows into a landed table; returns the parts it consists of afterwards."""
+        key = NATURAL_KEYS.get(name)
+        if not key:
+            return parts + self.land(name, new)
+        if name != "stock_daily":
+            return self.land(name, merge_by_key(self.landed(name, parts), new, key))
+        buckets = new.select(F.pmod(F.hash("permno"), F.lit(BUCKETS)).alias("b")).distinct().collect()  # at most BUCKETS
+        touched = {f"-b{r['b']:02d}" for r in buckets}
+        stale = [p for p in parts if p[-4:] in touched]
+        landed = self.land(name, merge_by_key(self.landed(name, stale), new, key))
+        return [p for p in parts if p[-4:] not in touched] + [p for p in landed if p[-4:] in touched]
+
     def tables(self, state: dict) -> VendorTables:
         frames = {n: self.landed(n, s) for n, s in state["snapshots"].items()}
         return VendorTables.from_frames(self.spark, frames)
@@ -98,10 +132,7 @@ def _finish(store: SampleStore, version: str, aligned: DataFrame, chained: DataF
 def initial_build(spark: SparkSession, tables: VendorTables, store_path: str) -> DataFrame:
     """Land the tables, build the event sample from them and commit it as the first version."""
     store = SampleStore(spark, store_path)
-    snap = new_snapshot_id()
-    for name in VENDOR_TABLES:
-        land_table(tables.table(name), f"{store.path}/landing", name, snap)
-    state = {"snapshots": {n: snap for n in VENDOR_TABLES}}
+    state = {"snapshots": {name: store.land(name, tables.table(name)) for name in VENDOR_TABLES}}
     landed = store.tables(state)
     links = LinkTables(landed)
     events = EventTables(landed, links, DailyTables(landed))
@@ -123,14 +154,10 @@ def refresh(spark: SparkSession, store_path: str, new_rows: dict[str, DataFrame]
     state = store.current()
     if state is None:
         raise FileNotFoundError(f"no committed event sample in {store_path}")
-    old = store.tables(state)
     new = {n: nan_to_null(conform(df, SCHEMAS[n])) for n, df in new_rows.items() if n in VENDOR_TABLES}
     snapshots = dict(state["snapshots"])
-    snap = new_snapshot_id()
     for name, rows in new.items():
-        merged = merge_by_key(old.table(name), rows, NATURAL_KEYS.get(name))
-        land_table(merged, f"{store.path}/landing", name, snap)
-        snapshots[name] = snap
+        snapshots[name] = store.merge(name, snapshots[name], rows)
     current = store.tables({"snapshots": snapshots})
     links = LinkTables(current)
     chained = links.chained.select(*LINK_COLUMNS)
@@ -196,3 +223,28 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+#: Tables of a second vendor extract and the tables they update.
+UPDATES = {"stock_daily": "stock_daily_updates", "actuals": "actuals_updates", "forecasts": "forecasts_updates"}
+
+
+def compare_samples(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each event's rows, mean surprise and mean abnormal return in two versions of the sample."""
+    sides = {"before": before, "after": after}
+    both = _union([df.select("ticker", "permno", "fpend_date", "earn_surp", "AbEvRet", F.lit(side).alias("side")) for side, df in sides.items()])
+
+    def of(side: str, column: str):
+        return F.when(F.col("side") == side, F.col(column))
+
+    return both.groupBy("ticker", "permno", "fpend_date").agg(
+        *(F.count(of(s, "side")).alias(f"events_{s}") for s in sides), *(F.avg(of(s, "earn_surp")).alias(f"surp_{s}") for s in sides),
+        *(F.avg(of(s, "AbEvRet")).alias(f"ret_{s}") for s in sides))
+
+
+def event_sample_revisions(spark: SparkSession, path: str) -> DataFrame:
+    """Refresh the written event sample with a second vendor extract and report each event before and after."""
+    store = fresh_dir(spark, "revised-sample")
+    before = initial_build(spark, VendorTables(spark, path), store)
+    after = refresh(spark, store, {name: spark.read.parquet(f"{path}/{update}.parquet") for name, update in UPDATES.items()})
+    return compare_samples(before, after)
