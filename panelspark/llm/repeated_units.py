@@ -24,7 +24,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.llm.tables import broadcast_if_small
 from panelspark.llm.words import NOT_ALPHANUMERIC, mix, sequence_hashes, span_hashes, text_steps, word_spans
 from panelspark.session import materialize, ship_package
 
@@ -81,7 +80,8 @@ def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     firsts = materialize(firsts, "repeated-digests")
     # Where a text repeats itself at once, the first passage stays whole.
     later = (F.col("doc_id") > F.col("first.doc_id")) | (F.col("start") >= F.col("first.end"))
-    found = units.join(broadcast_if_small(firsts), ["digest", "n_words"]).where(later)
+    # Both sides are sorted by digest, whatever their size; a digest that very many rows share is split by Spark.
+    found = units.join(firsts.hint("merge"), ["digest", "n_words"]).where(later)
     order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     found = found.withColumn("new", F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int"))
