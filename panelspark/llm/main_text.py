@@ -31,8 +31,8 @@ from panelspark.session import ship_package
 PATH, WORDS, UNITS = 1021, 32, 16
 #: Example pages trained on, and passes over them.
 PAGES, PASSES = 1500, 14
-#: Words of a block that enter its vector (its length always counts whole).
-READ_WORDS = 12
+#: Words of a block up to which each counts fully; those of a longer block share the weight of so many.
+FULL_WORDS = 12
 #: Blocks read in one step over a group of pages.
 STEP_BLOCKS = 8_000
 
@@ -47,7 +47,8 @@ def block_vectors(blocks: list[Block]) -> np.ndarray:
     out = np.zeros((len(blocks), PATH + WORDS + 4), np.float32)
     for k, b in enumerate(blocks):
         out[k, [_place(n, PATH) for n in b.path]] = 1
-        out[k, [PATH + _place(w.lower(), WORDS) for w in b.text[: 12 * READ_WORDS].split(" ")[:READ_WORDS]]] = 0.1
+        words = [_place(w, WORDS) for w in b.text.lower().split(" ")]
+        out[k, PATH : PATH + WORDS] = np.bincount(words, minlength=WORDS) * (0.1 * min(1.0, FULL_WORDS / len(words)))
         out[k, -4:] = np.log1p(len(b.text)) / 5, min(b.linked / len(b.text), 1), b.text[-1] in ".!?", 1
     return out
 
