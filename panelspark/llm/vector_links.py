@@ -8,14 +8,15 @@ are farther apart than the distance sought: a rotation keeps distances, so no li
 remaining pairs of blocks are compared, in double precision, one task holding two blocks at a time.
 
 Equal vectors are one from the start, and a pair of blocks reports link counts and as many links as connect
-its vectors, never all pairs. Nulls and odd rows: vectors that are null, empty, zero or hold null or
-non-finite components link with nothing and form their own component, as do those of another length than
-most; rows with the same id and equal vectors count as one. Other columns are ignored.
+its vectors, never all pairs. Vectors of different length have no angle: each length is joined on its own.
+Nulls and odd rows: vectors that are null, empty, zero or hold null or
+non-finite components link with nothing and form their own component; rows with the same id and equal vectors count as one. Other columns are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -97,20 +98,9 @@ def close_blocks(boxes: DataFrame, distance: float) -> DataFrame:
     return pairs
 
 
-def link_vectors(rows: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) of every row of ``rows(vec_id, embedding)``."""
-    spark = rows.sparkSession
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"))
-    whole = F.forall("v", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
-    usable = F.coalesce((F.size("v") > 0) & whole & F.exists("v", lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
-    length = rows.where(usable).groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    usable = usable & (F.size("v") == (length[0]["n"] if length else 0))
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in batches:
-            yield pd.DataFrame({"vec_id": frame["vec_id"], "packed": [np.asarray(v, np.float64).tobytes() for v in frame["v"]]})
-
-    packed = materialize(rows.where(usable).mapInPandas(pack, "vec_id long, packed binary").distinct(), "vectors")
+def _links_of_length(packed: DataFrame, least: float) -> DataFrame:
+    """(vec_id, n, c): links and component of vectors of one length, given as ``packed(vec_id, packed)``."""
+    spark = packed.sparkSession
     distinct = materialize(packed.groupBy("packed").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
     axes, width = principal_axes(distinct), float(np.sqrt(2 - 2 * least))
 
@@ -139,7 +129,25 @@ def link_vectors(rows: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     classes = distinct.join(counts, "vec_id", "left").join(groups, F.col("vec_id") == F.col("node"), "left").select(
         "packed", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "vec_id").alias("c"))
-    linked = materialize(packed.join(classes, "packed").groupBy("vec_id").agg(F.max("n").alias("n"), F.min("c").alias("c")), "linked-vectors")
+    return packed.join(classes, "packed").groupBy("vec_id").agg(F.max("n").alias("n"), F.min("c").alias("c"))
+
+
+def link_vectors(rows: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
+    """(vec_id, n_links, component_id, kept) of every row of ``rows(vec_id, embedding)``."""
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"))
+    whole = F.forall("v", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
+    usable = F.coalesce((F.size("v") > 0) & whole & F.exists("v", lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in batches:
+            yield pd.DataFrame({"vec_id": frame["vec_id"], "packed": [np.asarray(v, np.float64).tobytes() for v in frame["v"]]})
+
+    packed = materialize(rows.where(usable).mapInPandas(pack, "vec_id long, packed binary").distinct(), "vectors")
+    size = F.octet_length("packed")
+    lengths = sorted(r["bytes"] for r in packed.select(size.alias("bytes")).distinct().collect())  # one for each model, as a rule
+    linked = [_links_of_length(packed.where(size == n), least) for n in lengths] or [packed.select("vec_id", F.lit(0).alias("n"), F.col("vec_id").alias("c"))]
+    linked = reduce(DataFrame.unionByName, linked).groupBy("vec_id").agg(F.max("n").alias("n"), F.min("c").alias("c"))
+    linked = materialize(linked, "linked-vectors")
     component = F.coalesce("c", "vec_id")
     return rows.select("vec_id").join(broadcast_if_small(linked), "vec_id", "left").select(
         "vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))

@@ -110,14 +110,14 @@ def test_vector_links_match_all_pairs(spark):
     draw = np.random.default_rng(5)
     base = draw.normal(size=(40, 16))
     rows = [v + draw.normal(size=16) * s for v in base for s in (0, 0, 0.1, 0.3, 0.5)]
-    rows = [[float(x) for x in v] for v in rows] + [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1e200] * 16, [1e200] * 16, [1.0] * 3]
+    rows = [[float(x) for x in v] for v in rows] + [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1e200] * 16, [1e200] * 16, [1.0] * 3, [1.0, 1.0, 1.1], [1.0] * 4]
     df = spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, links int")
     usable = [i for i, v in enumerate(rows) if v and len(v) == 16 and None not in v and np.isfinite(v).all() and any(v)]
     unit = np.array([rows[i] for i in usable])
     unit /= np.abs(unit).max(1, keepdims=True)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     close = np.triu(unit @ unit.T >= 0.9, 1)
-    links = [(usable[a], usable[b]) for a, b in np.argwhere(close)]
+    links = [(usable[a], usable[b]) for a, b in np.argwhere(close)] + [(len(rows) - 3, len(rows) - 2)]  # of three components both
     got = {r["vec_id"]: r for r in link_vectors(df).collect()}
     assert [got[i]["component_id"] for i in range(len(rows))] == _components(len(rows), links)
     assert [got[i]["n_links"] for i in range(len(rows))] == [sum(i in p for p in links) for i in range(len(rows))]
