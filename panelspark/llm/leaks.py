@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.tables import broadcast_if_small
+from panelspark.llm.tables import broadcast_if_small, clear_of
 from panelspark.llm.words import NOT_ALPHANUMERIC, fold_latin, mix, span_hashes, text_steps, word_spans
 from panelspark.session import materialize, ship_package
 
@@ -228,8 +228,9 @@ def _search(sent):
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
-    found = materialize(find_leaks(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct(), "leaks")
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    found = clear_of(materialize(find_leaks(docs, benchmark).select("doc_id", "text_hash").distinct(), "leaks"), docs.columns)
+    doc_id, text_hash = found.columns
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash))
     return docs.join(broadcast_if_small(found), same, "left_anti").select(*docs.columns)
 
 

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.llm.tables import broadcast_if_small
+from panelspark.llm.tables import broadcast_if_small, clear_of
 from panelspark.llm.words import text_steps, word_spans
 from panelspark.session import materialize, ship_package
 
@@ -140,9 +140,10 @@ def sample_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
     """The documents of the mix with the number of ``copies`` of each (a column of that name is replaced)."""
     mix = materialize(sample_mix(docs, weights).where("copies > 0 and size > 0").groupBy("doc_id", "source", "text_hash").agg(F.max("copies").alias("copies")), "mix")
-    mix = mix.toDF("_id", "_source", "_hash", "_copies")
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")) & F.col("source").eqNullSafe(F.col("_source"))
-    return docs.join(broadcast_if_small(mix), same).select(*(c for c in docs.columns if c != "copies"), F.col("_copies").alias("copies"))
+    mix = clear_of(mix, docs.columns)
+    doc_id, source, text_hash, copies = mix.columns
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash)) & F.col("source").eqNullSafe(F.col(source))
+    return docs.join(broadcast_if_small(mix), same).select(*(c for c in docs.columns if c != "copies"), F.col(copies).alias("copies"))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

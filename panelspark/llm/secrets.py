@@ -4,7 +4,8 @@ Strong matches are reported wherever they occur: assigned secrets (``assign``),
 (``access``) and long hexadecimal tokens (``hex``). Weak parts are account names or ids (``login``), random
 looking tokens (``opaque``) and service addresses (``endpoint``). Each is common in ordinary text, so an
 opaque token is only reported with an access id, a login or an endpoint within ``SCOPE`` characters of the
-same document, and the latter two only with such a token.
+same document, and the latter two only with such a token. An endpoint is an address up to its ``?`` or ``#``; what it
+consists of, such as a long path, is never a token, while a key among its parameters can be one.
 
 All steps are DataFrame functions. Positions count code points; ends are exclusive. The parts of a
 document are joined by a sorted sweep that remembers the nearest complementary part on each side, so a
@@ -21,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.llm.tables import broadcast_if_small
+from panelspark.llm.tables import broadcast_if_small, clear_of
 from panelspark.session import materialize
 
 _VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -31,11 +32,13 @@ STRONG = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
+_ADDRESS = r"\b(?:https?|ftp|ssh|jdbc:\w+|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|redis|amqps?|s3)://[^\s\"'<>?#]+"
+_OPAQUE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{28,}={0,2}"
 #: Weak kinds, reported only with a complementary part in scope.
 WEAK = {
     "login": (r"(?i:\b(user(?:name)?|login|account|(?:client|account|access|key)_?(?:key_?)?id))" + _VALUE, 2, 3),
-    "opaque": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{28,}={0,2}", 0, 28),
-    "endpoint": (r"\b(?:https?|ftp|ssh|jdbc:\w+|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|redis|amqps?|s3)://[^\s\"'<>]+", 0, 10),
+    "opaque": (f"{_ADDRESS}|({_OPAQUE})", 1, 28),  # an address is passed over as a whole
+    "endpoint": (_ADDRESS, 0, 10),
 }
 KINDS = [*STRONG, *WEAK]
 #: Characters between a weak part and its complement, at most.
@@ -99,7 +102,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     strong = F.array_sort(F.concat(*(_spans(text, k, *v) for k, v in STRONG.items())))
     weak = F.concat(*(_spans(text, k, *v) for k, v in WEAK.items()))
-    both = text.rlike(WEAK["opaque"][0]) & (text.rlike(STRONG["access"][0]) | text.rlike(WEAK["login"][0]) | text.rlike(WEAK["endpoint"][0]))
+    both = text.rlike(_OPAQUE) & (text.rlike(STRONG["access"][0]) | text.rlike(WEAK["login"][0]) | text.rlike(WEAK["endpoint"][0]))
     scanned = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), strong.alias("strong"), F.when(both, weak).alias("weak"))
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()), "secrets")
     parts = F.concat("weak", F.filter("strong", lambda s: s["kind"] == KINDS.index("access")))
@@ -111,17 +114,16 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every reported span of ``text`` replaced by ``MASK``; other rows are unchanged."""
     found = materialize(find_secrets(docs).where("size(spans) > 0").groupBy("doc_id", "text_hash").agg(F.first("spans").alias("spans")), "masks")
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    starts = F.transform("_spans", lambda s: s["start"])
-    reached = running(F.transform("_spans", lambda s: s["end"]), lambda a, b: F.greatest(a, b))
-    rows = docs.join(broadcast_if_small(found), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    found = clear_of(found.withColumn("reached", running(F.transform("spans", lambda s: s["end"]), lambda a, b: F.greatest(a, b))), docs.columns)
+    doc_id, text_hash, spans, reached = found.columns
+    starts = F.transform(spans, lambda s: s["start"])
+    rows = docs.join(broadcast_if_small(found), F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash)), "left")
     gaps = F.filter(
-        F.zip_with(F.concat(F.array(F.lit(0).cast("long")), "_reached"), F.concat(starts, F.array(F.char_length("text").cast("long") + 1)),
+        F.zip_with(F.concat(F.array(F.lit(0).cast("long")), reached), F.concat(starts, F.array(F.char_length("text").cast("long") + 1)),
                    lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
         lambda g: (g["a"] < g["b"]) | (g["b"] == 0))
     masked = F.array_join(F.transform(gaps, lambda g: F.substring(F.col("text"), g["a"] + 1, g["b"] - g["a"])), MASK)
-    rows = rows.withColumn("_reached", F.when(F.col("_spans").isNotNull(), reached))
-    return rows.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
+    return rows.withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
 
 
 def secrets_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

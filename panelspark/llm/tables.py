@@ -19,6 +19,14 @@ def broadcast_if_small(written: DataFrame, rows: int = BROADCAST_ROWS) -> DataFr
     return F.broadcast(written) if written.count() <= rows else written
 
 
+def clear_of(table: DataFrame, taken: Sequence[str]) -> DataFrame:
+    """``table`` with an own prefix before its column names, so that none of them equals one of ``taken``."""
+    prefix = "_"
+    while any(name.lower().startswith(prefix) for name in taken):
+        prefix += "_"
+    return table.toDF(*(prefix + name for name in table.columns))
+
+
 def deal_pairs(rows: DataFrame, key: str, member: str, slots: str) -> DataFrame:
     """Deal each group of ``key`` to cells so that every two members meet in at least one cell.
 
