@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.calendar import next_business_day
 from panelspark.operators.ranking import (
-    count_at_or_below, dense_ids, exact_quantiles, with_scalar_row,
+    count_at_or_below, dense_ids, exact_quantiles, grouped_exact_quantiles, with_scalar_row,
 )
 from panelspark.plans.forecasts import EVENT_CTES, EventTables, reported_actuals
 from panelspark.plans.links import LINK_CTES
@@ -52,25 +52,15 @@ def trim_tails(aligned: DataFrame, cols: tuple[str, ...] = ("earn_surp", "AbEvRe
     """Drop rows outside the inclusive ``[lo, hi]`` quantile bounds of any column.
 
     All bounds come from the same pre-trim rows (those with every column present); rows are
-    dropped, never clipped.
+    dropped, never clipped. The columns are stacked and sorted once, and the few bounds become constants of the
+    filter, so later steps that read the trimmed rows do not derive them again.
     """
-    base = aligned
-    for c in cols:
-        base = base.where(F.col(c).isNotNull())
-    bounds = None
-    for c in cols:
-        q = exact_quantiles(base, c, [lo, hi], [f"_lo_{c}", f"_hi_{c}"]).drop("n")
-        bounds = q if bounds is None else _zip_rows(bounds, q)
-    withb = with_scalar_row(base, bounds)
-    keep = F.lit(True)
-    for c in cols:
-        keep = keep & (F.col(c) >= F.col(f"_lo_{c}")) & (F.col(c) <= F.col(f"_hi_{c}"))
-    return withb.where(keep).select(*aligned.columns)
-
-
-def _zip_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Columns of two one-row DataFrames side by side (via a scalar subquery, not a join)."""
-    return with_scalar_row(a, b)
+    base = aligned.where(" AND ".join(f"{c} IS NOT NULL" for c in cols))
+    stacked = base.select(F.explode(F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in cols))).alias("r")).select("r.*")
+    bounds = grouped_exact_quantiles(stacked, ["name"], "value", [lo, hi], ["low", "high"]).collect()  # one row a column
+    for r in bounds:
+        base = base.where(F.col(r["name"]).between(r["low"], r["high"]))
+    return base
 
 
 def number_firms(trimmed: DataFrame) -> DataFrame:
@@ -230,7 +220,6 @@ class SampleTables:
                 self.aligned = spark.read.parquet(aligned_path)
             else:
                 self.aligned = materialize(aligned, "aligned_events")
-        self.trimmed = trim_tails(self.aligned)
         if run and is_complete(spark, sample_path):
             self.sample = spark.read.parquet(sample_path)
         elif run:
@@ -243,6 +232,10 @@ class SampleTables:
     def events(self) -> EventTables:
         return EventTables(self.tables)
 
+    @cached_property
+    def trimmed(self) -> DataFrame:
+        return trim_tails(self.aligned)
+
     @property
     def panel(self) -> DataFrame:
         return add_estimation_columns(self.sample)

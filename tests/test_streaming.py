@@ -9,9 +9,11 @@ import tempfile
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from panelspark.plans import forecasts as fc
 from panelspark.plans import returns as rt
+from panelspark.streaming import jobs
 from panelspark.streaming.consensus import consensus_table, run_streaming_consensus
 from panelspark.streaming.window_returns import run_streaming_window_returns, window_returns_table
 
@@ -72,3 +74,11 @@ def test_streaming_window_returns_equal_batch_with_late_rows(spark, sf0001):
     g = sorted((r["permno"], r["date"], r["ea_match_date"], None if r["ab_ret"] is None else round(r["ab_ret"], 12)) for r in got)
     w = sorted((r["permno"], r["date"], r["ea_match_date"], None if r["ab_ret"] is None else round(r["ab_ret"], 12)) for r in want)
     assert g == w, cols
+
+
+@pytest.mark.parametrize("name", ["consensus", "window_returns"])
+def test_streamed_folder_equals_the_batch_job(spark, sf0001, name):
+    streamed, batch = {"consensus": (jobs.streaming_consensus, fc.consensus_forecasts),
+                       "window_returns": (jobs.streaming_event_window_returns, rt.event_window_returns)}[name]
+    rows = [sorted(str([round(v, 12) if isinstance(v, float) else v for v in r]) for r in job(spark, sf0001).collect()) for job in (streamed, batch)]
+    assert rows[0] == rows[1] and rows[0]
