@@ -13,6 +13,7 @@ smallest id stay; all others are removed, overlaps included.
 
 Records travel packed by bucket; the number of buckets follows the size of the texts. Blocks that documents
 read in one step share are settled there, so a passage that very many documents share sends few records.
+Texts are shuffled by document once, for fetching blocks and for removing spans, at every size.
 Nulls and odd rows: a null text is empty and loses nothing; documents without an id are kept whole and
 remove nothing; rows with the same id count as one document, and spans found in one apply to all of them,
 up to their lengths. Other columns are ignored.
@@ -35,8 +36,8 @@ from panelspark.llm.words import span_hashes, text_steps
 from panelspark.session import materialize, ship_package
 
 LEAST, ANCHOR = 50, 20
-#: Text bytes whose block records share a bucket, and packed bytes of spans sent to every executor at most.
-BUCKET_BYTES, BROADCAST_BYTES = 4 << 20, 32 << 20
+#: Text bytes whose block records share a bucket, and block records that a task collects before it sends them.
+BUCKET_BYTES, SENT_RECORDS = 4 << 20, 1 << 19
 #: Bytes of blocks that are compared in one step; the blocks of one anchor stay together.
 STEP_BYTES = 1 << 18
 
@@ -62,16 +63,23 @@ def text_blocks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _pack(buckets: np.ndarray, columns: dict[str, np.ndarray]) -> pd.DataFrame:
-    """One row a bucket, its records packed by column."""
-    order = np.argsort(buckets, kind="stable")
+    """One row a bucket, its records packed by column in the order of documents.
+
+    First come the lowest bytes of all values, then the next ones, and so on: the high bytes hardly differ, so
+    they compress to almost nothing on their way.
+    """
+    order = np.lexsort([columns["doc"], buckets])
     found, first = np.unique(buckets[order], return_index=True)
     cuts = [*first.tolist(), len(order)]
-    packed = {c: v[order].astype(_RECORD[c]) for c, v in columns.items()}
-    return pd.DataFrame({"bucket": found, **{c: [v[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] for c, v in packed.items()}})
+    packed = {c: v[order].astype(_RECORD[c]).view(np.uint8).reshape(len(order), -1) for c, v in columns.items()}
+    return pd.DataFrame({"bucket": found, **{c: [v[a:b].T.tobytes() for a, b in zip(cuts[:-1], cuts[1:])] for c, v in packed.items()}})
 
 
 def _unpack(rows: pd.DataFrame) -> dict[str, np.ndarray]:
-    return {c: np.frombuffer(b"".join(rows[c]), t) for c, t in _RECORD.items()}
+    def values(packed: bytes, kind: type) -> np.ndarray:
+        return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
+
+    return {c: np.concatenate([values(x, t) for x in rows[c]]) for c, t in _RECORD.items()}
 
 
 def _runs(*keys: np.ndarray) -> np.ndarray:
@@ -95,19 +103,32 @@ def _by_document(r: dict[str, np.ndarray], removed: np.ndarray, buckets: int) ->
 
 
 def _send_blocks(buckets: int):
+    def packed(parts: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
+        r, removed = _settled({c: np.concatenate([p[c] for p in parts]) for c in _RECORD})
+        doc, start, end = merged_spans(r["doc"][removed], r["start"][removed], (r["start"] + r["size"])[removed])
+        settled = _by_document({"key": np.zeros_like(doc), "doc": doc, "start": start, "size": end - start}, np.ones(len(doc), bool), buckets)
+        open_ = _pack(r["key"][~removed] >> 32, {c: v[~removed] for c, v in r.items()})
+        # Settled spans travel in buckets of their own, numbered from -1 down.
+        return pa.RecordBatch.from_pandas(pd.concat([open_, settled.assign(bucket=-1 - settled["bucket"])]), preserve_index=False)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for row, data, offsets in text_steps(batch.column(1)):
-                key, at, start, end = text_blocks(data, offsets)
-                if not len(key):
+                anchor, at, start, end = text_blocks(data, offsets)
+                if not len(anchor):
                     continue
+                # The bucket and half of the fingerprint tell anchors apart; the few that coincide are compared in vain.
+                key = ((anchor >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32)) | (anchor & np.uint64(0xFFFFFFFF))
                 block = span_hashes(data, start, end, fold_case=False)
-                r, removed = _settled({"key": key.view(np.int64), "block": block.view(np.int64), "doc": ids[row + at], "start": start - offsets[at], "size": end - start})
-                settled = _by_document({c: v[removed] for c, v in r.items()}, removed[removed], buckets)
-                open_ = _pack(r["key"][~removed] % buckets, {c: v[~removed] for c, v in r.items()})
-                # Settled spans travel in buckets of their own, numbered from -1 down.
-                yield pa.RecordBatch.from_pandas(pd.concat([open_, settled.assign(bucket=-1 - settled["bucket"])]), preserve_index=False)
+                parts.append({"key": key.view(np.int64), "block": block.view(np.int64), "doc": ids[row + at], "start": start - offsets[at], "size": end - start})
+                held += len(key)
+                if held >= SENT_RECORDS:
+                    yield packed(parts)
+                    parts, held = [], 0
+        if parts:
+            yield packed(parts)
 
     return send
 
@@ -158,7 +179,7 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bytes of the blocks to compare."""
     for batch in batches:
         for doc, text, packed in zip(*batch.columns):
-            raw, blocks = text.as_py().encode(), np.frombuffer(packed.as_py(), np.int64).reshape(-1, 3)
+            raw, blocks = (text.as_py() or "").encode(), np.frombuffer(packed.as_py(), np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(blocks[:, 0]), pa.array(np.full(len(blocks), doc.as_py())), pa.array(blocks[:, 1]), pa.array([raw[a : a + n] for _, a, n in blocks.tolist()], pa.binary())],
                 ["key", "doc_id", "start", "bytes"])
@@ -210,20 +231,17 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"doc_id": d, "start": a, "end": b})
 
 
-def _broadcast_if_small(written: DataFrame, row_bytes: str) -> DataFrame:
-    size = written.agg(F.sum(F.expr(f"32 + {row_bytes}"))).first()[0] or 0
-    return F.broadcast(written) if size <= BROADCAST_BYTES else written
-
-
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans) of documents that lose bytes; spans are packed (start, end) pairs, not yet merged."""
-    docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
+    """(doc_id, spans, pieces) of documents that lose bytes: packed (start, end) pairs and a list of them, not yet merged.
+
+    ``docs(doc_id long, text)`` has no null ids.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
     met = docs.mapInArrow(_send_blocks(buckets), _PACKED).groupBy("bucket").applyInPandas(_meet_blocks(buckets), _PACKED)
     found = materialize(met.groupBy("bucket").applyInPandas(_spans_by_document, "doc_id long, spans binary, blocks binary"), "block-spans")
-    wanted = materialize(found.where("octet_length(blocks) > 0").select("doc_id", "blocks"), "blocks")
-    fetched = docs.join(_broadcast_if_small(wanted, "octet_length(blocks)"), "doc_id").select("doc_id", "text", "blocks").mapInArrow(_fetch, "key long, doc_id long, start long, bytes binary")
+    wanted = found.where("octet_length(blocks) > 0").select("doc_id", "blocks")
+    fetched = docs.join(wanted.hint("merge"), "doc_id").select("doc_id", "text", "blocks").mapInArrow(_fetch, "key long, doc_id long, start long, bytes binary")
     pieces = fetched.repartition("key").sortWithinPartitions("key").mapInPandas(_compare, "doc_id long, start long, end long")
     pieces = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("pieces"))
     return found.where("octet_length(spans) > 0").select("doc_id", "spans").join(pieces, "doc_id", "full")
@@ -260,9 +278,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``kept`` is the remaining text; half a character at the edge of a removed span is left out of it, while
     the hash is over all remaining bytes.
     """
-    spans = materialize(repeated_spans(docs), "repeated-spans")
-    spans = _broadcast_if_small(spans, "coalesce(octet_length(spans), 0) + 32 * coalesce(size(pieces), 0)")
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans", "pieces")
+    # Both joins read one shuffle of the texts; a cast that does nothing would make their plans differ.
+    docs = docs.select("doc_id" if dict(docs.dtypes)["doc_id"] == "bigint" else F.col("doc_id").cast("long"), "text")
+    known = docs.where("doc_id is not null")
+    rows = known.join(repeated_spans(known).hint("merge"), "doc_id", "left").select("doc_id", "text", "spans", "pieces")
+    rows = rows.unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
     return rows.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
 
 
