@@ -27,6 +27,8 @@ MAJOR_EXCHANGE_CODES = (1, 2, 3)
 MAJOR_PRIMARY_EXCHANGES = ("N", "A", "Q")
 #: Excluded industry ranges (inclusive SIC codes): transportation and utilities, and financials.
 EXCLUDED_SIC_RANGES = ((4400, 5500), (6000, 6500))
+#: Securities whose price ever was this low or lower are left out.
+MIN_PRICE = 1.0
 #: Rows in the return window: one business day before the announcement to three after.
 WINDOW_ROWS = 5
 
@@ -73,7 +75,7 @@ def eligible_listings(listings: DataFrame) -> DataFrame:
 
 def screen_universe(
     adjusted: DataFrame, market_index: DataFrame, listings: DataFrame,
-    start: str = SAMPLE_START, end: str = SAMPLE_END, min_price: float = 1.0,
+    start: str = SAMPLE_START, end: str = SAMPLE_END, min_price: float = MIN_PRICE,
 ) -> DataFrame:
     """The screened daily panel: price, market value, market return, listing screens.
 

@@ -10,9 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark.plans import forecasts as fc
 from panelspark.plans import returns as rt
+from panelspark.sources.tables import VendorTables
 from panelspark.streaming import jobs
 from panelspark.streaming.consensus import consensus_table, run_streaming_consensus
 from panelspark.streaming.window_returns import run_streaming_window_returns, window_returns_table
@@ -82,3 +84,28 @@ def test_streamed_folder_equals_the_batch_job(spark, sf0001, name):
                        "window_returns": (jobs.streaming_event_window_returns, rt.event_window_returns)}[name]
     rows = [sorted(str([round(v, 12) if isinstance(v, float) else v for v in r]) for r in job(spark, sf0001).collect()) for job in (streamed, batch)]
     assert rows[0] == rows[1] and rows[0]
+
+
+def test_corrected_rows_and_a_low_price_change_only_their_windows(spark, sf0001):
+    """The corrections are made up: two securities get another return on one day, a third a price below the floor."""
+    tables, folder = VendorTables(spark, sf0001), tempfile.mkdtemp(prefix="run-stream-")
+    before = rt.event_window_returns(spark, sf0001).where("ab_ret is not null").groupBy("permno").agg(F.count("*").alias("n"), F.sort_array(F.collect_list("date"))[50].alias("middle"))
+    picked = before.where("n > 100").orderBy("permno").limit(3).collect()
+    daily = rt.distinct_daily(tables.stock_daily)
+    fixed = None
+    for k, (permno, _, middle) in enumerate(picked):
+        row = daily.where((F.col("permno") == permno) & (F.col("date") == middle))
+        row = row.withColumn("ret", F.lit(0.5)) if k < 2 else row.withColumn("prc", F.lit(0.25))
+        fixed = row if fixed is None else fixed.unionByName(row)
+    fixed = spark.createDataFrame(fixed.collect(), daily.schema)
+    result, checkpoint = os.path.join(folder, "result"), os.path.join(folder, "checkpoint")
+    for name, rows in (("first", daily), ("second", fixed)):
+        rows.coalesce(1).write.parquet(os.path.join(folder, "daily", name))
+        run_streaming_window_returns(spark, sf0001, os.path.join(folder, "daily", "*"), result, checkpoint).awaitTermination()
+    merged = daily.join(fixed, ["permno", "date"], "left_anti").unionByName(fixed)
+    want = rt.window_returns(rt.screen_universe(rt.adjust_delistings(merged, tables.delistings), tables.market_index, tables.listings))
+    got = window_returns_table(spark, result)
+    rounded = [sorted((r[0], r[1], None if r[3] is None else round(r[3], 12)) for r in rows.collect()) for rows in (got, want)]
+    assert rounded[0] == rounded[1] and picked[2]["permno"] not in {r[0] for r in rounded[0]}
+    touched = spark.read.parquet(f"{result}/keys/*").where("_batch = 1 and not _marker").groupBy("permno").count()
+    assert {r["permno"]: r["count"] for r in touched.where(F.col("permno") != picked[2]["permno"]).collect()} == {r["permno"]: 5 for r in picked[:2]}
