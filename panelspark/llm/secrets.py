@@ -134,5 +134,7 @@ def secrets_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     def text(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("strong", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(STRONG)]
-    return found.select("doc_id", *counts, F.sha2(text("strong"), 256).alias("base_sha256"), text("spans").alias("spans"))
+    def count(kind: str) -> Column:
+        return F.size(F.filter("strong", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *(count(k) for k in STRONG), F.sha2(text("strong"), 256).alias("base_sha256"), text("spans").alias("spans"))
