@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.stats import mixture_normal_summary, weighted_quantiles
 from panelspark.operators.bayes import LOG_2PI, _log_cosh, _mvt_logpdf, _mvt_sample, next_proposal
+from panelspark.session import spread
 
 PERIOD_STATS = ["g", "t", "n", "sx", "sy", "sxx", "sxy", "syy"]
 
@@ -72,17 +73,33 @@ def _group_arrays(pdf: pd.DataFrame, m: int):
     return np.asarray(groups), tot, u, zy
 
 
-def _effect_blocks(tot: dict, th: np.ndarray):
-    """Per group for one candidate: B = L A^-1 L' (2 x 2 as three arrays) and log|A|."""
-    t1, t2, r, sig = th[0], th[1], th[2], th[3]
-    l11, l21, l22 = t1, t2 * r, t2 * math.sqrt(max(1.0 - r * r, 0.0))
+#: Firms whose matrices are held in memory at once.
+FIRMS_AT_ONCE = 256
+
+
+def _few_firms(batches, m: int):
+    """The :func:`_group_arrays` of a partition, a few whole firms at a time."""
+    frames = [pdf for pdf in batches if not pdf.empty]
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True).sort_values("g", kind="stable")
+    codes = pd.factorize(pdf["g"])[0]
+    cuts = np.searchsorted(codes, np.arange(0, codes[-1] + 1 + FIRMS_AT_ONCE, FIRMS_AT_ONCE))
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        yield _group_arrays(pdf.iloc[start:end], m)
+
+
+def _effect_blocks(tot: dict, theta: np.ndarray):
+    """Per candidate and group: B = L A^-1 L' (2 x 2 as three arrays) and log|A|."""
+    t1, t2, r, sig = theta[:, :4].T[:, :, None]
+    l11, l21, l22 = t1, t2 * r, t2 * np.sqrt(np.maximum(1.0 - r * r, 0.0))
     n, sx, sxx = tot["n"], tot["sx"], tot["sxx"]
     s2 = sig * sig
-    m11 = n * l11 * l11 + 2.0 * sx * l11 * l21 + sxx * l21 * l21
+    m11 = n * (l11 * l11) + sx * (2.0 * l11 * l21) + sxx * (l21 * l21)
     m12 = l22 * (sx * l11 + sxx * l21)
     m22 = l22 * l22 * sxx
     a11, a12, a22 = 1.0 + m11 / s2, m12 / s2, 1.0 + m22 / s2
-    det = 1.0 + (m11 + m22) / s2 + (l11 * l22) ** 2 * np.maximum(n * sxx - sx * sx, 0.0) / (s2 * s2)
+    det = 1.0 + (m11 + m22) / s2 + ((l11 * l22) ** 2 / (s2 * s2)) * np.maximum(n * sxx - sx * sx, 0.0)
     i11, i12, i22 = a22 / det, -a12 / det, a11 / det
     b11 = l11 * l11 * i11
     b12 = l11 * (i11 * l21 + i12 * l22)
@@ -90,28 +107,35 @@ def _effect_blocks(tot: dict, th: np.ndarray):
     return b11, b12, b22, np.log(det)
 
 
+def _products(u: np.ndarray):
+    """Per group, the upper triangles of u1 u1', u1 u2' + u2 u1' and u2 u2' for the columns u1, u2 of U."""
+    i, j = np.triu_indices(u.shape[1])
+    u1, u2 = u[:, :, 0], u[:, :, 1]
+    return u1[:, i] * u1[:, j], u1[:, i] * u2[:, j] + u2[:, i] * u1[:, j], u2[:, i] * u2[:, j]
+
+
 def _partial_batches(batches, theta: np.ndarray, m: int):
-    """mapInPandas body: per candidate, this partition's sums of U W U', U W h, h'W h, log|A|."""
-    frames = [pdf for pdf in batches if not pdf.empty]
-    size = (m + 1) * (m + 1) + (m + 1) + 2
-    acc = np.zeros((len(theta), size))
-    if frames:
-        pdf = pd.concat(frames, ignore_index=True)
-        _g, tot, u, _zy = _group_arrays(pdf, m)
+    """mapInPandas body: per candidate, this partition's sums of U W U', U W h, h'W h, log|A|.
+
+    The products of U do not depend on the candidate, so the sums over firms are matrix products of the
+    candidates' weights with them.
+    """
+    d = m + 1
+    i, j = np.triu_indices(d)
+    uwu, uwh, rest = np.zeros((len(theta), len(i))), np.zeros((len(theta), d)), np.zeros((len(theta), 2))
+    for _g, tot, u, _zy in _few_firms(batches, m):
+        b11, b12, b22, logdet = _effect_blocks(tot, theta)
+        s4 = theta[:, 3:4] ** 4
+        w11, w12, w22 = b11 / s4, b12 / s4, b22 / s4
+        p11, p12, p22 = _products(u)
+        uwu += w11 @ p11 + w12 @ p12 + w22 @ p22
         h1, h2 = tot["sy"], tot["sxy"]
-        k = u.shape[0]
-        for c, th in enumerate(theta):
-            b11, b12, b22, logdet = _effect_blocks(tot, th)
-            s4 = th[3] ** 4
-            w = np.empty((k, 2, 2))
-            w[:, 0, 0], w[:, 0, 1], w[:, 1, 0], w[:, 1, 1] = b11 / s4, b12 / s4, b12 / s4, b22 / s4
-            uw = np.einsum("gik,gkl->gil", u, w)
-            s1 = uw.transpose(1, 0, 2).reshape(m + 1, 2 * k) @ u.transpose(1, 0, 2).reshape(m + 1, 2 * k).T
-            wh1 = w[:, 0, 0] * h1 + w[:, 0, 1] * h2
-            wh2 = w[:, 1, 0] * h1 + w[:, 1, 1] * h2
-            s2 = (u[:, :, 0] * wh1[:, None] + u[:, :, 1] * wh2[:, None]).sum(axis=0)
-            s3 = float((h1 * wh1 + h2 * wh2).sum())
-            acc[c] = np.concatenate([s1.ravel(), s2, [s3, float(logdet.sum())]])
+        wh1, wh2 = w11 * h1 + w12 * h2, w12 * h1 + w22 * h2
+        uwh += wh1 @ u[:, :, 0] + wh2 @ u[:, :, 1]
+        rest += np.stack([wh1 @ h1 + wh2 @ h2, logdet.sum(axis=1)], axis=1)
+    full = np.zeros((len(theta), d, d))
+    full[:, i, j] = full[:, j, i] = uwu
+    acc = np.concatenate([full.reshape(len(theta), d * d), uwh, rest], axis=1)
     yield pd.DataFrame({"cid": np.arange(len(theta), dtype=np.int64), "part": list(acc)})
 
 
@@ -192,7 +216,7 @@ def candidate_paths(stats: DataFrame, theta: np.ndarray, fixed: dict, m: int, pr
     """One Spark job: per candidate the marginal log-likelihood and the Gaussian of beta."""
     schema = "cid long, loglik double, beta array<double>, cov array<double>"
     # A firm's effect block depends non-linearly on all its years, so whole firms go to one task.
-    parts = stats.select(*PERIOD_STATS).repartition("g").mapInPandas(
+    parts = spread(stats.select(*PERIOD_STATS), "g").mapInPandas(
         lambda it: _partial_batches(it, theta, m), "cid long, part array<double>")
     batch = F.floor(F.col("cid") / CANDIDATE_BATCH)
     done = parts.groupBy(batch).applyInPandas(lambda pdf: _finish_batch(pdf, theta, fixed, m, prior), schema)
@@ -339,33 +363,26 @@ FIRM_SCHEMA = ("g long, k int, posterior_mean double, posterior_sd double, q5 do
 
 def _firm_batches(batches, theta, w, beta, cov, m):
     probs = (0.05, 0.25, 0.75, 0.95)
-    frames = [pdf for pdf in batches if not pdf.empty]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    groups, tot, u, _zy = _group_arrays(pdf, m)
-    k = len(groups)
-    r = len(w)
-    e = np.zeros((k, r, 2))
-    v = np.zeros((k, r, 3))
-    for c in range(r):
-        b11, b12, b22, _ = _effect_blocks(tot, theta[c])
-        s2 = theta[c, 3] ** 2
-        bmat = np.empty((k, 2, 2))
-        bmat[:, 0, 0], bmat[:, 0, 1], bmat[:, 1, 0], bmat[:, 1, 1] = b11, b12, b12, b22
-        # K = E0 - B U' / s2 (2 x (M+1)), E0 picks mu0 into the intercept.
-        kmat = -np.einsum("gij,gtj->git", bmat, u) / s2
-        kmat[:, 0, 0] += 1.0
-        h = np.stack([tot["sy"], tot["sxy"]], -1)
-        mean = kmat @ beta[c] + np.einsum("gij,gj->gi", bmat, h) / s2
-        kv = kmat @ cov[c]
-        full = bmat + np.einsum("git,gjt->gij", kv, kmat)
-        e[:, c, :] = mean
-        v[:, c, 0], v[:, c, 1], v[:, c, 2] = full[:, 0, 0], full[:, 0, 1], full[:, 1, 1]
-    for kk, (mi, vi) in enumerate(((0, 0), (1, 2)), start=1):
-        mm, sd, q = mixture_normal_summary(e[:, :, mi], np.sqrt(np.maximum(v[:, :, vi], 0.0)), w, probs)
-        yield pd.DataFrame({"g": groups.astype(np.int64), "k": np.int32(kk), "posterior_mean": mm, "posterior_sd": sd,
-                            "q5": q[:, 0], "q25": q[:, 1], "q75": q[:, 2], "q95": q[:, 3]})
+    i, j = np.triu_indices(m + 1)
+    packed = cov[:, i, j] * np.where(i == j, 0.5, 1.0)
+    s2 = theta[:, 3:4] ** 2
+    for groups, tot, u, _zy in _few_firms(batches, m):
+        b11, b12, b22, _ = _effect_blocks(tot, theta)
+        u1, u2 = u[:, :, 0].T, u[:, :, 1].T
+        # Effects given beta have mean (mu0, 0) + B (h - U' beta) / s2; beta has covariance V.
+        e1, e2 = (tot["sy"] - beta @ u1) / s2, (tot["sxy"] - beta @ u2) / s2
+        mean1, mean2 = beta[:, :1] + b11 * e1 + b12 * e2, b12 * e1 + b22 * e2
+        # K V K' with K = E0 - B U' / s2, from U'V U (q) and the first row of V times U (f).
+        p11, p12, p22 = _products(u)
+        q11, q12, q22 = 2.0 * packed @ p11.T, packed @ p12.T, 2.0 * packed @ p22.T
+        f1, f2 = cov[:, 0] @ u1, cov[:, 0] @ u2
+        c1, c2, c3 = b11 / s2, b12 / s2, b22 / s2
+        var1 = b11 + cov[:, 0, :1] - 2.0 * (c1 * f1 + c2 * f2) + c1 * c1 * q11 + 2.0 * c1 * c2 * q12 + c2 * c2 * q22
+        var2 = b22 + c2 * c2 * q11 + 2.0 * c2 * c3 * q12 + c3 * c3 * q22
+        for k, (mean, var) in enumerate(((mean1, var1), (mean2, var2)), start=1):
+            mm, sd, q = mixture_normal_summary(mean.T, np.sqrt(np.maximum(var.T, 0.0)), w, probs)
+            yield pd.DataFrame({"g": groups.astype(np.int64), "k": np.int32(k), "posterior_mean": mm, "posterior_sd": sd,
+                                "q5": q[:, 0], "q25": q[:, 1], "q75": q[:, 2], "q95": q[:, 3]})
 
 
 def firm_effects(stats: DataFrame, fit: PathFit, limit: int = 600) -> DataFrame:
@@ -373,5 +390,5 @@ def firm_effects(stats: DataFrame, fit: PathFit, limit: int = 600) -> DataFrame:
     Firm statistics are grouped by firm so that a partition holds whole firms."""
     idx, w = _components(fit, limit)
     theta, beta, cov, m = fit.theta[idx], fit.beta[idx], fit.cov[idx], fit.m
-    return stats.select(*PERIOD_STATS).repartition("g").mapInPandas(
+    return spread(stats.select(*PERIOD_STATS), "g").mapInPandas(
         lambda it: _firm_batches(it, theta, w, beta, cov, m), FIRM_SCHEMA)

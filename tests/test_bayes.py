@@ -9,6 +9,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from panelspark.operators import bayes as B
 from panelspark.operators import bayes_ar1 as P
 
@@ -230,3 +232,11 @@ def test_curves_of_many_groups_in_one_batch_stay_small():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert seen == stats["key"].tolist() and peak < 400e6
+
+
+def test_few_bytes_of_firms_are_dealt_over_several_tasks(spark):
+    stats = spark.range(400).selectExpr("id AS g", "1 + id % 3 AS t", "2D AS n", "0.1D AS sx", "0.2D AS sy", "0.3D AS sxx", "0.1D AS sxy", "0.5D AS syy")
+    theta = np.array([[0.05, 1.0, 0.1, 0.1, 0.4, 1.0]])
+    fit = P.PathFit(theta, theta, np.ones(1), np.ones((1, 4)), np.eye(4)[None], 1.0, 3, 0)
+    effects = P.firm_effects(stats.coalesce(1), fit).withColumn("task", F.spark_partition_id())
+    assert effects.count() == 800 and effects.select("task").distinct().count() > 1
