@@ -8,7 +8,6 @@ import tracemalloc
 import numpy as np
 import pandas as pd
 import pytest
-
 from pyspark.sql import functions as F
 
 from panelspark.operators import bayes as B
@@ -240,3 +239,15 @@ def test_few_bytes_of_firms_are_dealt_over_several_tasks(spark):
     fit = P.PathFit(theta, theta, np.ones(1), np.ones((1, 4)), np.eye(4)[None], 1.0, 3, 0)
     effects = P.firm_effects(stats.coalesce(1), fit).withColumn("task", F.spark_partition_id())
     assert effects.count() == 800 and effects.select("task").distinct().count() > 1
+
+
+def test_mixture_quantiles_take_few_steps(monkeypatch):
+    from panelspark.functions import stats as S
+
+    rng, calls, cdf = np.random.default_rng(4), [], S.norm_cdf_np
+    monkeypatch.setattr(S, "norm_cdf_np", lambda z: calls.append(z.size) or cdf(z))
+    means, sds, w = rng.normal(0, 1, (50, 200)), rng.uniform(0.1, 2.0, (50, 200)), np.full(200, 1 / 200)
+    _, _, q = S.mixture_normal_summary(means, sds, w, (0.05, 0.5, 0.95))
+    for j, p in enumerate((0.05, 0.5, 0.95)):
+        assert np.allclose((w * cdf((q[:, j:j + 1] - means) / sds)).sum(axis=1), p, atol=1e-9)
+    assert sum(calls) <= 15 * 3 * means.size
