@@ -21,7 +21,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from panelspark.plans.forecasts import (
     EVENT_KEY, MIN_ANALYSTS, NEXT_QUARTER, EventTables, _in_window, consensus, drop_stale,
 )
-from panelspark.sources.tables import SCHEMAS, VendorTables, nan_to_null
+from panelspark.session import materialize
+from panelspark.sources.tables import SCHEMAS, VendorTables
+from panelspark.streaming.files import ARRIVAL, file_stream
 from panelspark.streaming.upsert import UpsertTable
 
 LATEST_SCHEMA = T.StructType([
@@ -74,10 +76,7 @@ def keep_latest(key, batches, state):
 
 def filtered_forecast_stream(spark: SparkSession, source: str, link_tickers: DataFrame) -> DataFrame:
     """One-quarter-ahead US EPS forecasts from a folder (or glob) of forecast files, oldest file first."""
-    stream = (spark.readStream.schema(SCHEMAS["forecasts"]).option("maxFilesPerTrigger", 1)
-              .option("latestFirst", False).parquet(source))
-    stream = nan_to_null(stream)
-    return stream.where(
+    return file_stream(spark, SCHEMAS["forecasts"], source).drop(*ARRIVAL).where(
         (F.col("fpi") == NEXT_QUARTER) & (F.col("measure") == "EPS") & (F.col("usfirm") == 1)
         & (F.col("report_curr") == "USD") & (F.col("anndats") < F.col("fpedats")) & _in_window("fpedats")
     ).join(link_tickers, "ticker", "left_semi")
@@ -87,12 +86,13 @@ def run_streaming_consensus(spark: SparkSession, tables_path: str, source: str,
                             checkpoint: str, available_now: bool = True):
     """Start (or resume, from ``checkpoint``) the streaming consensus; returns the started query."""
     static = EventTables(VendorTables(spark, tables_path))
-    actuals_sec = static.actuals_sec
+    actuals_sec = materialize(static.actuals_sec, "stream-actuals")  # every batch reads them
     table = UpsertTable(spark, result_dir, ["ticker", "fpend_date"])
     latest = filtered_forecast_stream(spark, source, static.links.link_tickers()).groupBy("ticker", "fpedats").applyInPandasWithState(
         keep_latest, LATEST_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch, "latest-forecasts")
         sets = batch.withColumn("num_forecasts", F.count(F.lit(1)).over(Window.partitionBy("ticker", "fpedats")))
         touched = batch.select("ticker", F.col("fpedats").alias("fpend_date")).distinct()
         kept = sets.where(F.col("num_forecasts") >= MIN_ANALYSTS).select(
