@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from panelspark.plans.returns import MIN_PRICE, SAMPLE_END, SAMPLE_START, WINDOW_ROWS, adjust_delistings, eligible_listings, window_returns
 from panelspark.session import materialize
 from panelspark.sources.tables import SCHEMAS, VendorTables, nan_to_null
+from panelspark.streaming.files import ARRIVAL, file_stream
 from panelspark.streaming.upsert import UpsertTable
 
 DAILY_SCHEMA = SCHEMAS["stock_daily"]
@@ -28,14 +29,14 @@ CHANGES_SCHEMA = "permno long, date date, ret double, mkt_ret double, changed bo
 
 
 def judged_days(daily: DataFrame, static: VendorTables) -> DataFrame:
-    """(permno, date, price, ret, mkt_ret, listed) of every daily row; ``listed`` days pass the listing screens."""
-    days = adjust_delistings(daily, static.delistings)
+    """(permno, date, price, ret, mkt_ret, listed) of every daily row and its arrival; ``listed`` days pass the listing screens."""
+    days = adjust_delistings(daily, static.delistings, keep=ARRIVAL)
     market = static.market_index.select(F.col("date").alias("_m_date"), F.col("vwretd").alias("mkt_ret"))
     listings = eligible_listings(static.listings)
     days = days.join(F.broadcast(market), F.col("date") == F.col("_m_date"), "left")
     days = days.join(listings, (F.col("permno") == F.col("_l_permno")) & F.col("date").between(F.col("namedt"), F.col("nameendt")), "left")
     listed = F.col("_m_date").isNotNull() & F.col("_l_permno").isNotNull() & F.col("date").between(F.lit(SAMPLE_START).cast("date"), F.lit(SAMPLE_END).cast("date"))
-    return days.select("permno", "date", F.abs("prc").alias("price"), "ret", "mkt_ret", listed.alias("listed"))
+    return days.select("permno", "date", F.abs("prc").alias("price"), "ret", "mkt_ret", listed.alias("listed"), *ARRIVAL)
 
 
 def _clean(v):
@@ -44,16 +45,17 @@ def _clean(v):
 
 def changed_windows(key, batches, state):
     """applyInPandasWithState body: merge new rows into the security's days, emit the windows they change."""
-    days, shown, changed = {}, False, set()
+    days, shown, arrivals = {}, False, {}
     if state.exists:
         shown, dates, *values = state.get
         days = dict(zip(dates, zip(*values)))
+    before = dict(days)
     for rows in batches:
-        for date, price, ret, mkt_ret, listed in rows[["date", "price", "ret", "mkt_ret", "listed"]].itertuples(index=False, name=None):
-            day = (_clean(price), _clean(ret), _clean(mkt_ret), bool(listed))
-            if days.get(date) != day:
-                days[date] = day
-                changed.add(date)
+        for date, price, ret, mkt_ret, listed, *arrival in rows[["date", "price", "ret", "mkt_ret", "listed", *ARRIVAL]].itertuples(index=False, name=None):
+            if date not in arrivals or arrival >= arrivals[date]:
+                arrivals[date] = arrival
+                days[date] = (_clean(price), _clean(ret), _clean(mkt_ret), bool(listed))
+    changed = {date for date in arrivals if days[date] != before.get(date)}
     prices = [price for price, *_ in days.values() if price is not None]
     now_shown = bool(prices) and min(prices) > MIN_PRICE
     if now_shown != shown:
@@ -77,8 +79,7 @@ def run_streaming_window_returns(spark: SparkSession, tables_path: str, source:
     """Start (or resume, from ``checkpoint``) the streaming window returns; returns the started query."""
     static = VendorTables(spark, tables_path)
     table = UpsertTable(spark, result_dir, ["permno", "date"])
-    stream = nan_to_null(spark.readStream.schema(DAILY_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source))
-    changes = judged_days(stream, static).groupBy("permno").applyInPandasWithState(
+    changes = judged_days(file_stream(spark, DAILY_SCHEMA, source), static).groupBy("permno").applyInPandasWithState(
         changed_windows, CHANGES_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

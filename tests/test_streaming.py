@@ -109,3 +109,21 @@ def test_corrected_rows_and_a_low_price_change_only_their_windows(spark, sf0001)
     assert rounded[0] == rounded[1] and picked[2]["permno"] not in {r[0] for r in rounded[0]}
     touched = spark.read.parquet(f"{result}/keys/*").where("_batch = 1 and not _marker").groupBy("permno").count()
     assert {r["permno"]: r["count"] for r in touched.where(F.col("permno") != picked[2]["permno"]).collect()} == {r["permno"]: 5 for r in picked[:2]}
+
+
+def test_many_files_share_a_batch_and_the_latest_row_counts(spark, sf0001):
+    """Twelve files, the last with one made-up return, which replaces the day's earlier row."""
+    folder = tempfile.mkdtemp(prefix="run-stream-")
+    daily = rt.distinct_daily(VendorTables(spark, sf0001).stock_daily)
+    permno, day = rt.event_window_returns(spark, sf0001).where("ab_ret is not null").orderBy("permno", "date").select("permno", "date").first()
+    fixed = spark.createDataFrame(daily.where((F.col("permno") == permno) & (F.col("date") == day)).withColumn("ret", F.lit(0.5)).collect(), daily.schema)
+    daily.repartition(11).write.parquet(os.path.join(folder, "daily", "a"))
+    fixed.coalesce(1).write.parquet(os.path.join(folder, "daily", "b"))
+    result = os.path.join(folder, "result")
+    run_streaming_window_returns(spark, sf0001, os.path.join(folder, "daily", "*"), result, os.path.join(folder, "checkpoint")).awaitTermination()
+    merged = daily.join(fixed, ["permno", "date"], "left_anti").unionByName(fixed)
+    tables = VendorTables(spark, sf0001)
+    want = rt.window_returns(rt.screen_universe(rt.adjust_delistings(merged, tables.delistings), tables.market_index, tables.listings))
+    rounded = [sorted((r[0], r[1], None if r[3] is None else round(r[3], 12)) for r in rows.collect()) for rows in (window_returns_table(spark, result), want)]
+    assert rounded[0] == rounded[1]
+    assert spark.read.parquet(f"{result}/keys/*").select("_batch").distinct().count() == 1
