@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.stats import mixture_normal_summary, weighted_quantiles
-from panelspark.operators.bayes import LOG_2PI, _log_cosh, _mvt_logpdf, _mvt_sample, next_proposal
+from panelspark.operators.bayes import LOG_2PI, _effect_blocks, _log_cosh, _mvt_logpdf, _mvt_sample, next_proposal
 from panelspark.session import spread
 
 PERIOD_STATS = ["g", "t", "n", "sx", "sy", "sxx", "sxy", "syy"]
@@ -89,24 +89,6 @@ def _few_firms(batches, m: int):
         yield _group_arrays(pdf.iloc[start:end], m)
 
 
-def _effect_blocks(tot: dict, theta: np.ndarray):
-    """Per candidate and group: B = L A^-1 L' (2 x 2 as three arrays) and log|A|."""
-    t1, t2, r, sig = theta[:, :4].T[:, :, None]
-    l11, l21, l22 = t1, t2 * r, t2 * np.sqrt(np.maximum(1.0 - r * r, 0.0))
-    n, sx, sxx = tot["n"], tot["sx"], tot["sxx"]
-    s2 = sig * sig
-    m11 = n * (l11 * l11) + sx * (2.0 * l11 * l21) + sxx * (l21 * l21)
-    m12 = l22 * (sx * l11 + sxx * l21)
-    m22 = l22 * l22 * sxx
-    a11, a12, a22 = 1.0 + m11 / s2, m12 / s2, 1.0 + m22 / s2
-    det = 1.0 + (m11 + m22) / s2 + ((l11 * l22) ** 2 / (s2 * s2)) * np.maximum(n * sxx - sx * sx, 0.0)
-    i11, i12, i22 = a22 / det, -a12 / det, a11 / det
-    b11 = l11 * l11 * i11
-    b12 = l11 * (i11 * l21 + i12 * l22)
-    b22 = l21 * l21 * i11 + 2.0 * l21 * l22 * i12 + l22 * l22 * i22
-    return b11, b12, b22, np.log(det)
-
-
 def _products(u: np.ndarray):
     """Per group, the upper triangles of u1 u1', u1 u2' + u2 u1' and u2 u2' for the columns u1, u2 of U."""
     i, j = np.triu_indices(u.shape[1])

@@ -251,3 +251,12 @@ def test_mixture_quantiles_take_few_steps(monkeypatch):
     for j, p in enumerate((0.05, 0.5, 0.95)):
         assert np.allclose((w * cdf((q[:, j:j + 1] - means) / sds)).sum(axis=1), p, atol=1e-9)
     assert sum(calls) <= 15 * 3 * means.size
+
+
+def test_summed_terms_equal_the_sums_of_each_groups_terms():
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(0.0, 0.02, (40, 7)), rng.normal(0.0, 0.08, (40, 7))
+    st = dict(zip(B.GROUP_STATS[1:], (np.full(40, 7.0), *(v.sum(axis=1) for v in (x, y, x * x, x * y, y * y)))))
+    theta = np.array([[0.05, 2.0, 0.3, 0.08], [0.01, 0.5, -0.6, 0.1], [0.2, 10.0, 0.0, 0.05]])
+    each = np.stack([part.sum(axis=0) for part in B._group_terms(st, theta)[:6]], axis=1)
+    np.testing.assert_allclose(B._summed_terms(st, theta), each, rtol=1e-9)
