@@ -9,6 +9,7 @@ is ever deleted.
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 
@@ -104,6 +105,19 @@ SPANS = {"security_names": ("namedt", "nameenddt"), "listings": ("namedt", "name
          "company_links": ("linkdt", "linkenddt")}
 
 
+#: Rows whose distinct values one task counts, so that its memory does not grow with the table.
+ROWS_A_TASK = 500_000
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """The distinct rows of ``df``, dealt by their values over as many tasks as their number asks for.
+
+    Nearly all rows of a vendor table differ, so a task holds all the rows it gets.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / ROWS_A_TASK))
+    return df.repartition(tasks, *df.columns).distinct()
+
+
 def table_checks(name: str, df: DataFrame, known_permnos: DataFrame | None) -> DataFrame:
     """Rule violations of one table: rows, repeated rows, NULL (or NaN) cells per column, broken
     spans and security ids unknown to the name history. Zero counts are reported too."""
@@ -117,10 +131,11 @@ def table_checks(name: str, df: DataFrame, known_permnos: DataFrame | None) -> D
         a, b = SPANS[name]
         aggs.append(F.count(F.when(F.col(b) < F.col(a), 1)).alias("bad_span"))
     base = df.agg(*aggs)
-    distinct_rows = df.distinct().select(F.count(F.lit(1))).scalar()
-    base = base.withColumn("repeated_rows", F.col("rows") - distinct_rows)
+    base = base.withColumn("repeated_rows", F.col("rows") - distinct_rows(df).select(F.count(F.lit(1))).scalar())
     if known_permnos is not None and name in ("stock_daily", "delistings"):
-        unknown = df.join(known_permnos, "permno", "left_anti").select(F.count(F.lit(1))).scalar()
+        # Securities are few next to their days: only their row counts are joined.
+        per_security = df.groupBy("permno").agg(F.count(F.lit(1)).alias("n"))
+        unknown = per_security.join(known_permnos, "permno", "left_anti").select(F.coalesce(F.sum("n"), F.lit(0))).scalar()
         base = base.withColumn("unknown_permno", unknown)
     cols = [c for c in base.columns]
     pairs = [F.struct(F.lit(c).alias("check"), F.col(f"`{c}`").cast("long").alias("violations")) for c in cols]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import panelspark.sources.landing as landing
 from panelspark.sources.landing import land_table, read_landed, snapshot_tables, table_options
 from panelspark.sources.tables import SCHEMAS
 
@@ -23,3 +24,11 @@ def test_empty_tables_land_and_unfinished_snapshots_stay_hidden(spark, tmp_path)
     land_table(frames["delistings"].unionByName(frames["delistings"]), str(tmp_path), "delistings", "99999999T000000-half")
     assert read_landed(spark, str(tmp_path), "delistings").count() == 1
     assert read_landed(spark, str(tmp_path), "listings").count() == 0
+
+
+def test_distinct_rows_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_A_TASK", 10)
+    rows = spark.range(400).selectExpr("id % 300 AS a", "nullif(id % 3, 0) AS b")
+    distinct = landing.distinct_rows(rows)
+    assert distinct.rdd.getNumPartitions() == 40
+    assert distinct.count() == 300
