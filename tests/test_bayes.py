@@ -260,3 +260,16 @@ def test_summed_terms_equal_the_sums_of_each_groups_terms():
     theta = np.array([[0.05, 2.0, 0.3, 0.08], [0.01, 0.5, -0.6, 0.1], [0.2, 10.0, 0.0, 0.05]])
     each = np.stack([part.sum(axis=0) for part in B._group_terms(st, theta)[:6]], axis=1)
     np.testing.assert_allclose(B._summed_terms(st, theta), each, rtol=1e-9)
+
+
+def test_summed_terms_take_few_steps_per_candidate_and_group():
+    import tracemalloc
+
+    stats = np.random.default_rng(5).uniform(1.0, 2.0, (6, 400))
+    st = dict(zip(B.GROUP_STATS[1:], stats))
+    theta = np.tile([[0.05, 2.0, 0.3, 0.08]], (300, 1))
+    tracemalloc.start()
+    B._summed_terms(st, theta)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * 8 * 300 * 400  # bytes of four tables of candidates by groups
